@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcwallet.functions.joins import latest_per_key
+from arcwallet.session import ship_package
 
 GAME_STATUSES = ("ACTIVE", "INACTIVE")
 MAX_GAME_NAME = 100
@@ -165,6 +166,7 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     own group (admin changes per game are few).  Returns the new games
     snapshot and the rejected changes with their errors.
     """
+    ship_package(changes.sparkSession)
     checked = game_change_checks(changes)
     valid = checked.select("change_id", "valid")
     ch = (changes.filter(F.col("game_id").isNotNull())

@@ -1,0 +1,313 @@
+"""Sequential wallet jobs: tap settlement, debits, top-ups, refunds and replay.
+
+Settling taps is inherently sequential per card: with 100 on a card, taps of
+80, 50 and 20 are approved, declined, approved.  ``settle_taps`` still runs it
+in parallel, and exactly, even for a card that holds a large share of all
+taps:
+
+* Only the total ``t = main + bonus`` decides a tap (approve iff
+  ``t >= price``; an approval subtracts the price).  The main balance follows
+  from ``t`` in closed form: after at least one approval,
+  ``main = max(t - bonus0, -1)``.
+* **Fast prefix.**  With non-negative prices, every tap is approved while the
+  opening total covers the running price sum, so that prefix is a running
+  sum (``running_sums``, computed in time blocks).
+* **Bounded tail.**  After the first decline ``t`` is below the highest price
+  ``P`` and never rises again.  For each (card, time block) a pandas task
+  builds the block's transition table over the ``P`` possible states; the
+  small per-block tables are chained per card, and each block is then
+  replayed from its known start state.  No task ever sees more than one
+  block of one card.
+
+Negative prices would break the bounded tail, so readers whose setup has a
+negative price count as unusable (ERROR).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from arcwallet.functions.cards import reader_reply
+from arcwallet.functions.joins import lowest_id_per_key
+from arcwallet.functions.plays import is_live, refundable_play
+from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS, running_sums,
+                                      sized_blocks, time_block)
+from arcwallet.operators.taps import judge_taps
+from arcwallet.session import ship_package
+
+_TABLE = T.StructType([
+    T.StructField("rfid", T.StringType()), T.StructField("blk", T.LongType()),
+    T.StructField("next_state", T.ArrayType(T.IntegerType())),
+    T.StructField("any_approved", T.ArrayType(T.BooleanType())),
+])
+_STARTS = T.StructType([
+    T.StructField("rfid", T.StringType()), T.StructField("blk", T.LongType()),
+    T.StructField("start_state", T.LongType()), T.StructField("start_flag", T.BooleanType()),
+])
+_CARRY = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.StringType()),
+          ("device_mac", T.StringType()), ("customer_id", T.LongType()),
+          ("main0", T.LongType()), ("bonus0", T.LongType()), ("setup_id", T.LongType()),
+          ("price", T.LongType()), ("game_id", T.LongType()), ("game_name", T.StringType())]
+_TAIL_OUT = T.StructType([T.StructField(n, t) for n, t in _CARRY] + [
+    T.StructField("approved", T.BooleanType()),
+    T.StructField("t_before", T.LongType()), T.StructField("t_after", T.LongType()),
+    T.StructField("flag_before", T.BooleanType()), T.StructField("flag_after", T.BooleanType()),
+])
+_SETTLED_COLS = [f.name for f in _TAIL_OUT.fields]
+
+
+def _block_table(n_states: int):
+    """Transition table of one (card, block) over states ``0..n_states-1``."""
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort")
+        state = np.arange(n_states, dtype=np.int64)
+        approved = np.zeros(n_states, dtype=bool)
+        for p in pdf["price"].to_numpy():
+            ok = state >= p
+            state = np.where(ok, state - p, state)
+            approved |= ok
+        return pd.DataFrame({"rfid": [pdf["rfid"].iloc[0]], "blk": [pdf["blk"].iloc[0]],
+                             "next_state": [state.astype(np.int32)],
+                             "any_approved": [approved]})
+    return build
+
+
+def _chain_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Start state of each tail block of one card, from the per-block tables.
+
+    A negative state is absorbing (no price can be covered), so it passes
+    through unchanged.
+    """
+    pdf = pdf.sort_values("blk")
+    state = int(pdf["t_star"].iloc[0])
+    flag = bool(pdf["flag0"].iloc[0])
+    starts, flags = [], []
+    for nxt, app in zip(pdf["next_state"], pdf["any_approved"]):
+        starts.append(state)
+        flags.append(flag)
+        if state >= 0:
+            flag = flag or bool(app[state])
+            state = int(nxt[state])
+    return pd.DataFrame({"rfid": pdf["rfid"].to_numpy(), "blk": pdf["blk"].to_numpy(),
+                         "start_state": starts, "start_flag": flags})
+
+
+def _replay_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decisions of one tail block, in ``(ts, event_id)`` order.
+
+    The start state is given (``start_state``) for blocks of a card cut into
+    several blocks; for a card in one block it is the state at its first
+    decline, read from that tap's running price sum.
+    """
+    pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort").reset_index(drop=True)
+    if pd.notna(pdf["start_state"].iloc[0]):
+        t = int(pdf["start_state"].iloc[0])
+        flag = bool(pdf["start_flag"].iloc[0])
+    else:
+        t = int(pdf["t0"].iloc[0] - pdf["cum"].iloc[0] + pdf["price"].iloc[0])
+        flag = bool(pdf["n_before"].iloc[0] > 0)
+    prices = pdf["price"].to_numpy()
+    n = len(prices)
+    approved = np.zeros(n, dtype=bool)
+    t_before = np.zeros(n, dtype=np.int64)
+    t_after = np.zeros(n, dtype=np.int64)
+    f_before = np.zeros(n, dtype=bool)
+    f_after = np.zeros(n, dtype=bool)
+    for i in range(n):
+        p = int(prices[i])
+        t_before[i], f_before[i] = t, flag
+        if t >= p:
+            approved[i] = True
+            t -= p
+            flag = True
+        t_after[i], f_after[i] = t, flag
+    out = pdf[[name for name, _ in _CARRY]].copy()
+    out["approved"], out["t_before"], out["t_after"] = approved, t_before, t_after
+    out["flag_before"], out["flag_after"] = f_before, f_after
+    return out
+
+
+def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
+                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Judge every tap against the running wallet of its card and debit it.
+
+    Taps of a card apply in ``(ts, event_id)`` order, starting from the
+    lowest-id customer with that card id.  One row per distinct event with
+    ``rfid, device_mac, decision, price, balance_before, main_after,
+    bonus_after, response`` and the reader, customer and balance details
+    needed for billing rows and closing wallets.
+    """
+    ship_package(taps.sparkSession)
+    readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
+    judged = judge_taps(taps, customers, readers)
+    errors = judged.filter(F.col("error"))
+    ok = (judged.filter(~F.col("error"))
+          .withColumn("t0", (F.col("main0") + F.col("bonus0")).cast("bigint"))
+          .select("event_id", "ts", "rfid", "device_mac", "customer_id", "main0", "bonus0",
+                  "t0", "setup_id", "price", "game_id", "game_name"))
+    ok = sized_blocks(ok, ["rfid"], "ts", "blk", block_rows)
+
+    # Fast prefix: approved while the opening total covers the running price sum.
+    scanned = running_sums(ok, ["rfid"], "blk", ["ts", "event_id"],
+                           {"cum": "price", "n_before": F.lit(1)}, inclusive=True)
+    scanned = scanned.withColumn("n_before", F.col("n_before") - 1)
+    fast_ok = F.col("t0") >= F.col("cum")
+    fast = (scanned.filter(fast_ok)
+            .withColumn("approved", F.lit(True))
+            .withColumn("t_before", F.col("t0") - F.col("cum") + F.col("price"))
+            .withColumn("t_after", F.col("t0") - F.col("cum"))
+            .withColumn("flag_before", F.col("n_before") > 0)
+            .withColumn("flag_after", F.lit(True)))
+    tail = scanned.filter(~fast_ok)
+
+    # Tail: one group per card in one block; busy cards cut into several
+    # blocks first chain per-block transition tables to get each block's
+    # start state.
+    carry = [name for name, _ in _CARRY]
+    single = (tail.filter(F.col("n_blocks") == 1)
+              .select(*carry, "blk", "t0", "cum", "n_before",
+                      F.lit(None).cast("bigint").alias("start_state"),
+                      F.lit(None).cast("boolean").alias("start_flag")))
+    multi = tail.filter(F.col("n_blocks") > 1)
+    first = (multi.groupBy("rfid")
+             .agg(F.min_by(F.struct((F.col("t0") - F.col("cum") + F.col("price")).alias("t_star"),
+                                    (F.col("n_before") > 0).alias("flag0")),
+                           F.struct("ts", "event_id")).alias("f"))
+             .select("rfid", "f.t_star", "f.flag0"))
+    n_states = max(_max_price(readers) or 0, 1)
+    tables = (multi.select("rfid", "blk", "ts", "event_id", "price")
+              .groupBy("rfid", "blk").applyInPandas(_block_table(n_states), _TABLE))
+    starts = tables.join(first, "rfid").groupBy("rfid").applyInPandas(_chain_blocks, _STARTS)
+    chained = (multi.join(starts, ["rfid", "blk"])
+               .select(*carry, "blk", "t0", "cum", "n_before", "start_state", "start_flag"))
+    replayed = (single.unionByName(chained)
+                .groupBy("rfid", "blk").applyInPandas(_replay_block, _TAIL_OUT))
+    settled = fast.select(*_SETTLED_COLS).unionByName(replayed.select(*_SETTLED_COLS))
+
+    def main_of(t, flag):
+        return F.when(flag, F.greatest(t - F.col("bonus0"), F.lit(-1))).otherwise(F.col("main0"))
+    main_before = main_of(F.col("t_before"), F.col("flag_before"))
+    main_after = main_of(F.col("t_after"), F.col("flag_after"))
+    decided = (settled
+               .withColumn("decision", F.when(F.col("approved"), "APPROVED").otherwise("DECLINED"))
+               .withColumn("balance_before", F.col("t_before"))
+               .withColumn("main_before", main_before)
+               .withColumn("bonus_before", F.col("t_before") - main_before)
+               .withColumn("main_after", main_after)
+               .withColumn("bonus_after", F.col("t_after") - main_after))
+    err = errors.select(
+        "event_id", "ts", "rfid", "device_mac", "customer_id",
+        F.lit("ERROR").alias("decision"), *[F.lit(None).cast("bigint").alias(c) for c in (
+            "price", "balance_before", "main_before", "bonus_before", "main_after",
+            "bonus_after", "setup_id", "game_id")],
+        F.lit(None).cast("string").alias("game_name"))
+    keep = ["event_id", "ts", "rfid", "device_mac", "customer_id", "decision", "price",
+            "balance_before", "main_before", "bonus_before", "main_after", "bonus_after",
+            "setup_id", "game_id", "game_name"]
+    out = decided.select(*keep).unionByName(err.select(*keep))
+    return out.withColumn("response", reader_reply(F.col("decision"), F.col("balance_before")))
+
+
+def _max_price(readers: DataFrame) -> int | None:
+    """Highest price of a usable reader: one scalar from the small reader map."""
+    row = readers.filter(F.col("device_ok")).agg(F.max("price").alias("p")).first()
+    return None if row is None or row["p"] is None else int(row["p"])
+
+
+def play_billing_rows(settled: DataFrame) -> DataFrame:
+    """One billing row per approved tap, keyed by a hash of its event id.
+
+    Balances before and after are wallet totals; ``amount`` is the price and
+    the true split is in ``main_debited`` and ``bonus_debited``.
+    """
+    a = settled.filter(F.col("decision") == "APPROVED")
+    return a.select(
+        F.abs(F.xxhash64(F.lit("tap"), F.col("event_id"))).alias("id"),
+        F.sha2(F.concat(F.lit("tap:"), F.col("event_id").cast("string")), 256).alias("guid"),
+        "event_id", "rfid", "setup_id", "customer_id",
+        F.col("balance_before").alias("pre_amount"), F.col("price").alias("amount"),
+        (F.col("balance_before") - F.col("price")).alias("post_amount"),
+        F.col("game_name").alias("log_game"),
+        F.col("price").alias("customer_main_amount_used"),
+        F.lit(0).cast("bigint").alias("customer_bonus_amount_used"),
+        (F.col("main_before") - F.col("main_after")).alias("main_debited"),
+        (F.col("bonus_before") - F.col("bonus_after")).alias("bonus_debited"),
+        F.lit("NO").alias("is_deleted"), F.lit("NO").alias("is_refund"),
+        F.col("ts").alias("created_at"), F.unix_seconds("ts").alias("created_at_unix"))
+
+
+def closing_wallets(customers: DataFrame, settled: DataFrame) -> DataFrame:
+    """The customer snapshot with each card's balances after its last tap.
+
+    Only the lowest-id customer of a card holds its wallet; other rows are
+    unchanged.
+    """
+    last = (settled.filter(F.col("decision") != "ERROR")
+            .groupBy("customer_id")
+            .agg(F.max_by(F.struct("main_after", "bonus_after", "ts"),
+                          F.struct("ts", "event_id")).alias("w"))
+            .select(F.col("customer_id").alias("_cid"), "w.*"))
+    j = customers.join(last, customers["id"] == last["_cid"], "left")
+    hit = F.col("_cid").isNotNull()
+    return (j.withColumn("balance_main", F.when(hit, F.col("main_after")).otherwise(F.col("balance_main")))
+            .withColumn("balance_bonus", F.when(hit, F.col("bonus_after")).otherwise(F.col("balance_bonus")))
+            .withColumn("last_activity", F.when(hit, F.col("ts")).otherwise(F.col("last_activity")))
+            .drop("_cid", "main_after", "bonus_after", "ts"))
+
+
+def debit_wallets(plays: DataFrame, customers: DataFrame,
+                  block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+    """Charge approved plays in ``(created_at, id)`` order per customer.
+
+    ``plays`` has ``id, customer_id, price, created_at``.  Each charge sets
+    ``main' = max(main - price, -1)`` and lets the bonus pay the rest.  The
+    whole sequence has a closed form: with ``P`` the running price sum and
+    ``M`` its running maximum, ``main_k = max(main0 - P_k, M_k - P_k - 1)`` and
+    ``bonus_k = main0 + bonus0 - P_k - main_k``, so it is two running sums
+    computed in time blocks (no per-customer sequential pass).  Plays of
+    unknown customers are skipped.
+    """
+    opening = (customers.groupBy("id")
+               .agg(F.min_by(F.struct("balance_main", "balance_bonus"), F.col("id")).alias("c"))
+               .select(F.col("id").alias("customer_id"),
+                       F.col("c.balance_main").alias("main0"),
+                       F.coalesce(F.col("c.balance_bonus"), F.lit(0)).cast("bigint").alias("bonus0")))
+    p = (plays.join(opening, "customer_id", "inner")
+         .withColumn("blk", time_block("created_at", block_seconds)))
+    s = running_sums(p, ["customer_id"], "blk", ["created_at", "id"], {"P": "price"})
+    m = _running_max(s, "P")
+
+    def main_at(total_price, running_max):
+        return F.greatest(F.col("main0") - total_price, running_max - total_price - F.lit(1))
+    prev_P = F.col("P") - F.col("price")
+    out = (m.withColumn("main_after", main_at(F.col("P"), F.col("M")))
+           .withColumn("bonus_after", F.col("main0") + F.col("bonus0") - F.col("P")
+                       - F.col("main_after"))
+           .withColumn("main_before", F.when(F.col("M_prev").isNull(), F.col("main0"))
+                       .otherwise(main_at(prev_P, F.col("M_prev"))))
+           .withColumn("bonus_before", F.col("main0") + F.col("bonus0") - prev_P
+                       - F.col("main_before"))
+           .withColumn("main_debited", F.col("main_before") - F.col("main_after"))
+           .withColumn("bonus_debited", F.col("bonus_before") - F.col("bonus_after")))
+    return out.select("id", "customer_id", "main_before", "bonus_before", "main_debited",
+                      "bonus_debited", "main_after", "bonus_after")
+
+
+def _running_max(df: DataFrame, col: str) -> DataFrame:
+    """Add ``M`` (running max of ``col``, inclusive) and ``M_prev`` (exclusive)
+    per customer, in two levels like ``running_sums``."""
+    keys, block, order = ["customer_id"], "blk", ["created_at", "id"]
+    per_block = df.groupBy(*keys, block).agg(F.max(col).alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, block, F.max("_bm").over(before).alias("_om"))
+    inside = Window.partitionBy(*keys, block).orderBy(*order)
+    j = df.join(offsets, [*keys, block])
+    incl = inside.rowsBetween(Window.unboundedPreceding, 0)
+    excl = inside.rowsBetween(Window.unboundedPreceding, -1)
+    return (j.withColumn("M", F.greatest(F.col("_om"), F.max(col).over(incl)))
+            .withColumn("M_prev", F.greatest(F.col("_om"), F.max(col).over(excl)))
+            .drop("_om"))
