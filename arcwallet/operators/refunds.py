@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwallet.functions.periods import VENUE_TZ, as_date, local_midnight, on_days
-from arcwallet.functions.plays import is_live
+from arcwallet.functions.plays import is_live, refundable_play
+from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, running_sums, sized_blocks
 
 LARGE_REFUND = 1000
 
@@ -40,3 +41,82 @@ def refund_totals(refunds: DataFrame) -> DataFrame:
                        total.alias("total"),
                        F.when(n > 0, total.cast("double") / n.cast("double"))
                        .otherwise(F.lit(0.0)).alias("mean"))
+
+
+def refund_decisions(requests: DataFrame, billing: DataFrame, customers: DataFrame,
+                     block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decide staff refund requests and sequence the credits per customer.
+
+    Only the earliest request per billing id (by ``ts, event_id``) can apply,
+    and only to a live, unrefunded play.  A customer's applied refunds credit
+    the full amount to main in ``(ts, event_id)`` order, starting from the
+    main balance of the lowest customers row with that id (0 if missing).
+    Returns ``(applied, not_applied)``; the latter lists every other request
+    with a reason (``REPEATED``, ``UNKNOWN_BILLING``, ``NOT_REFUNDABLE``).
+    Refunded rows are no longer refundable, so applying the same requests
+    again changes nothing.
+    """
+    first = (requests.groupBy("billing_id")
+             .agg(F.min_by(F.struct("event_id", "ts", "refund_by"),
+                           F.struct("ts", "event_id")).alias("r"))
+             .select("billing_id", "r.*"))
+    repeated = (requests.join(first.select("billing_id", F.col("event_id").alias("_first")),
+                              "billing_id")
+                .filter(F.col("event_id") != F.col("_first")).drop("_first")
+                .withColumn("reason", F.lit("REPEATED")))
+    plays = billing.select(F.col("id").alias("billing_id"), "customer_id", "amount",
+                           (is_live() & (F.col("is_refund") == "NO") & refundable_play())
+                           .alias("_ok"), F.lit(True).alias("_found"))
+    matched = first.join(plays, "billing_id", "left")
+    reason = (F.when(F.col("_found").isNull(), F.lit("UNKNOWN_BILLING"))
+              .when(~F.col("_ok"), F.lit("NOT_REFUNDABLE")))
+    matched = matched.withColumn("reason", reason)
+    not_applied = (matched.filter(F.col("reason").isNotNull())
+                   .select("event_id", "ts", "billing_id", "refund_by", "reason")
+                   .unionByName(repeated.select("event_id", "ts", "billing_id", "refund_by",
+                                                "reason")))
+    good = matched.filter(F.col("reason").isNull()).drop("_ok", "_found", "reason")
+    opening = (customers.groupBy("id")
+               .agg(F.min_by("balance_main", F.col("id")).alias("main0"),
+                    F.min_by("balance_bonus", F.col("id")).alias("bonus0"))
+               .withColumnRenamed("id", "customer_id"))
+    good = good.join(opening, "customer_id", "left")
+    blocked = sized_blocks(good, ["customer_id"], "ts", "blk", block_rows or DEFAULT_BLOCK_ROWS)
+    seq = running_sums(blocked, ["customer_id"], "blk", ["ts", "event_id"],
+                       {"prior": "amount"}, inclusive=False)
+    applied = (seq.withColumn("main_before", (F.coalesce("main0", F.lit(0)) + F.col("prior"))
+                              .cast("bigint"))
+               .withColumn("main_after", (F.col("main_before") + F.col("amount")).cast("bigint"))
+               .select("billing_id", "customer_id", "amount", F.col("ts").alias("refund_at"),
+                       "refund_by", "main_before", "main_after", "bonus0", "event_id"))
+    return applied, not_applied
+
+
+def refunded_billing(billing: DataFrame, applied: DataFrame) -> DataFrame:
+    """Billing rows with applied refunds marked, timed and balanced."""
+    a = applied.select(F.col("billing_id").alias("_bid"), F.col("refund_at").alias("_at"),
+                       F.col("refund_by").alias("_by"), F.col("main_before").alias("_mb"),
+                       F.col("main_after").alias("_ma"), F.col("bonus0").alias("_bonus"))
+    j = billing.join(a, billing["id"] == F.col("_bid"), "left")
+    hit = F.col("_bid").isNotNull()
+    bonus = F.coalesce(F.col("_bonus"), F.lit(0))
+    changed = {"is_refund": F.lit("YES"), "refund_at": F.col("_at"), "refund_by": F.col("_by"),
+               "customer_main_balance_before_refund": F.col("_mb"),
+               "customer_main_balance_after_refund": F.col("_ma"),
+               "customer_bonus_balance_before_refund": bonus,
+               "customer_bonus_balance_after_refund": bonus}
+    return j.select(*[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed
+                      else F.col(c) for c in billing.columns])
+
+
+def refunded_customers(customers: DataFrame, applied: DataFrame) -> DataFrame:
+    """Customer snapshot with each customer's refunds credited to main."""
+    credit = (applied.groupBy("customer_id")
+              .agg(F.sum("amount").cast("bigint").alias("_credit"),
+                   F.max("refund_at").alias("_at")))
+    j = customers.join(credit, customers["id"] == credit["customer_id"], "left")
+    hit = F.col("_credit").isNotNull()
+    return (j.withColumn("balance_main", F.when(hit, F.col("balance_main") + F.col("_credit"))
+                         .otherwise(F.col("balance_main")))
+            .withColumn("updated_at_dt", F.when(hit, F.col("_at")).otherwise(F.col("updated_at_dt")))
+            .select(*customers.columns))

@@ -6,9 +6,11 @@ import pytest
 
 from arcwallet.plans import customers as pc
 from arcwallet.plans import games as pg
+from arcwallet.plans import ledgers as pl
 from arcwallet.plans import masterdata as pm
 from arcwallet.plans import orders as po
 from arcwallet.plans import sales as ps
+from arcwallet.plans import settlement as st
 from arcwallet.plans import taps as pt
 from arcwallet.plans import venues as pv
 from tests.conftest import sample_dir
@@ -126,3 +128,18 @@ CASES = [
 def test_report_matches_sql(spark, duck, name, fn, sql, columns):
     df = fn(spark, sample_dir("sf0.01"))
     assert_same(df, duck, sql, columns)
+
+
+JOB_CASES = [
+    ("recharge_checkout", pl.recharge_checkout, pl.RECHARGE_CHECKOUT_SQL, pl.CHECKOUT_COLUMNS),
+    ("refund_processing", pl.refund_processing, pl.REFUND_PROCESSING_SQL, pl.REFUND_COLUMNS),
+    ("ledger_append", pl.ledger_append, pl.LEDGER_APPEND_SQL,
+     ["id", "guid", "customer_id", "recharge_amount", "created_at", "local_day"]),
+    ("tap_settlement", st.tap_settlement, st.TAP_SETTLEMENT_SQL, st.DECISION_COLUMNS),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql,columns", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_job_matches_sql(spark, duck, name, fn, sql, columns):
+    df = fn(spark, sample_dir("sf0.01"))
+    assert_same(df, duck, sql, columns)
