@@ -33,6 +33,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A file-stream source path for table ``name`` stored as one Parquet file.
+
+    File streams watch a folder or a glob; the one-item glob ``{name.parquet}``
+    names exactly that file.  Landing folders are passed to the readers as is.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def load_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Load one table from Parquet under its fixed schema."""
     return conform(spark.read.parquet(path), name)
