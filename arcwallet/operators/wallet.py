@@ -32,11 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcwallet.functions.cards import reader_reply
-from arcwallet.functions.joins import lowest_id_per_key
-from arcwallet.functions.plays import is_live, refundable_play
+from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS, running_sums,
                                       sized_blocks, time_block)
-from arcwallet.operators.taps import judge_taps
+from arcwallet.operators.taps import distinct_events, judge_taps, opening_wallets, parse_taps
 from arcwallet.session import ship_package
 
 _TABLE = T.StructType([
@@ -311,3 +310,101 @@ def _running_max(df: DataFrame, col: str) -> DataFrame:
     return (j.withColumn("M", F.greatest(F.col("_om"), F.max(col).over(incl)))
             .withColumn("M_prev", F.greatest(F.col("_om"), F.max(col).over(excl)))
             .drop("_om"))
+
+
+# Kinds of wallet events, in the order they apply when they share a time.
+TOPUP, REFUND, TAP = 0, 1, 2
+_REPLAY_FIELDS = [("rfid", T.StringType()), ("kind", T.IntegerType()),
+                  ("event_id", T.LongType()), ("ts", T.TimestampType()),
+                  ("amount", T.LongType()), ("decision", T.StringType()),
+                  ("main_before", T.LongType()), ("bonus_before", T.LongType()),
+                  ("main_after", T.LongType()), ("bonus_after", T.LongType())]
+REPLAY_OUTPUT = T.StructType([T.StructField(n, t) for n, t in _REPLAY_FIELDS])
+
+
+def wallet_events(taps: DataFrame, accepted_topups: DataFrame, applied_refunds: DataFrame,
+                  customers: DataFrame, readers: DataFrame) -> DataFrame:
+    """One table of wallet events keyed by card.
+
+    Columns: ``rfid, kind, event_id, ts, amount`` (credit or price),
+    ``has_wallet``, ``main0, bonus0`` (the opening wallet, if any) and
+    ``usable`` (taps: reader can charge).  Malformed taps are left out: they
+    are errors whatever the wallet holds.
+    """
+    wallets = opening_wallets(customers).select("rfid", "main0", "bonus0")
+    r = broadcast_bounded(readers.select("device_mac", "price", "device_ok"))
+    tap_ev = (parse_taps(distinct_events(taps)).filter(F.col("valid"))
+              .join(r, "device_mac", "left")
+              .select("rfid", F.lit(TAP).alias("kind"), "event_id", "ts",
+                      F.col("price").alias("amount"),
+                      F.coalesce(F.col("device_ok") & (F.col("price") >= 0), F.lit(False))
+                      .alias("usable")))
+    top_ev = accepted_topups.select("rfid", F.lit(TOPUP).alias("kind"), "event_id", "ts",
+                                    F.col("credit").alias("amount"), F.lit(True).alias("usable"))
+    holders = (customers.filter(F.col("rfid").isNotNull()).groupBy("id")
+               .agg(F.min("rfid").alias("rfid")))
+    ref_ev = (applied_refunds.join(holders, applied_refunds["customer_id"] == holders["id"])
+              .select("rfid", F.lit(REFUND).alias("kind"), "event_id",
+                      F.col("refund_at").alias("ts"), "amount", F.lit(True).alias("usable")))
+    events = tap_ev.unionByName(top_ev).unionByName(ref_ev)
+    return (events.join(wallets, "rfid", "left")
+            .withColumn("has_wallet", F.col("main0").isNotNull()))
+
+
+def _replay_partition(batches):
+    """Fold sorted wallet events; the wallet is carried across Arrow batches."""
+    card, main, bonus, exists = None, 0, 0, False
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            if r.rfid != card:
+                card, exists = r.rfid, bool(r.has_wallet)
+                main = int(r.main0) if exists else 0
+                bonus = int(r.bonus0) if exists else 0
+            mb, bb = main, bonus
+            amount = None if pd.isna(r.amount) else int(r.amount)
+            if r.kind == TAP:
+                if not exists or not r.usable or amount is None:
+                    rows.append((r.rfid, r.kind, r.event_id, r.ts, amount, "ERROR",
+                                 None, None, None, None))
+                    continue
+                if main + bonus >= amount:
+                    new_main = max(main - amount, -1)
+                    bonus = main + bonus - amount - new_main
+                    main = new_main
+                    decision = "APPROVED"
+                else:
+                    decision = "DECLINED"
+            else:
+                exists = True
+                main += amount
+                decision = "CREDITED"
+            rows.append((r.rfid, r.kind, r.event_id, r.ts, amount, decision, mb, bb, main, bonus))
+        yield pd.DataFrame(rows, columns=[n for n, _ in _REPLAY_FIELDS])
+
+
+def replay_wallets(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Apply top-ups, refunds and taps in ``(ts, kind, event_id)`` order per card.
+
+    Every event gets a decision (taps: APPROVED, DECLINED or ERROR; credits:
+    CREDITED) with the wallet before and after.  A declined tap changes
+    nothing, so each decision depends on the earlier ones; the fold streams
+    through each partition sorted by card and time, holding one wallet at a
+    time, never a whole card's history.
+    """
+    ship_package(events.sparkSession)
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (events.repartition(n, "rfid")
+               .sortWithinPartitions("rfid", "ts", "kind", "event_id"))
+    return ordered.mapInPandas(_replay_partition, REPLAY_OUTPUT)
+
+
+def replay_closing_wallets(decisions: DataFrame) -> DataFrame:
+    """Closing wallet of each card: the state after its last applied event."""
+    return (decisions.filter(F.col("decision") != "ERROR")
+            .groupBy("rfid")
+            .agg(F.max_by(F.struct("main_after", "bonus_after", "ts"),
+                          F.struct("ts", "kind", "event_id")).alias("w"))
+            .select("rfid", F.col("w.main_after").alias("balance_main"),
+                    F.col("w.bonus_after").alias("balance_bonus"),
+                    F.col("w.ts").alias("last_event_at")))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arcwallet.operators import taps as tp
 from arcwallet.session import fresh_run_dir
 from arcwallet.sources.tables import load, stream_path
+from arcwallet.plans.sales import LOCAL_DAY_SQL
 from arcwallet.plans.settlement import DECISION_COLUMNS
+from arcwallet.plans.taps import DISTINCT_TAPS_SQL, MAC_SQL, RFID_SQL
 from arcwallet.streaming import landing, sales, settlement
 
 
@@ -45,3 +47,18 @@ def tap_stream_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return settlement.read_decisions(spark, f"{run}/out").select(*DECISION_COLUMNS)
+
+
+TAP_LANDING_SQL = f"""
+SELECT event_id, ts, rfid, device_mac, device_ip,
+       CAST((ts AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE AS DATE) AS local_day
+FROM (SELECT event_id, ts, {RFID_SQL} AS rfid, {MAC_SQL} AS device_mac, device_ip
+      FROM {DISTINCT_TAPS_SQL})
+WHERE rfid IS NOT NULL AND device_mac IS NOT NULL
+"""
+
+DAILY_SALES_STREAM_SQL = f"""
+SELECT {LOCAL_DAY_SQL} AS local_day, customer_id, COUNT(*) AS transactions,
+       CAST(SUM(recharge_amount) AS BIGINT) AS sales
+FROM payments WHERE is_deleted = 'NO' GROUP BY 1, 2
+"""
