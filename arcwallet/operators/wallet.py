@@ -36,7 +36,7 @@ from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS, running_sums,
                                       sized_blocks, time_block)
 from arcwallet.operators.taps import distinct_events, judge_taps, opening_wallets, parse_taps
-from arcwallet.session import ship_package
+from arcwallet.session import checkpoint_root, ship_package
 
 _TABLE = T.StructType([
     T.StructField("rfid", T.StringType()), T.StructField("blk", T.LongType()),
@@ -95,39 +95,42 @@ def _chain_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
                          "start_state": starts, "start_flag": flags})
 
 
-def _replay_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decisions of one tail block, in ``(ts, event_id)`` order.
+def _replay_sorted(batches):
+    """Replay taps streamed in ``(rfid, blk, ts, event_id)`` order.
 
-    The start state is given (``start_state``) for blocks of a card cut into
-    several blocks; for a card in one block it is the state at its first
-    decline, read from that tap's running price sum.
+    Each (card, block) starts from its given ``start_state`` (wallet total)
+    and ``start_flag`` (an approval happened before).  Only the current
+    block's state is held, so a partition streams through in Arrow batches.
     """
-    pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort").reset_index(drop=True)
-    if pd.notna(pdf["start_state"].iloc[0]):
-        t = int(pdf["start_state"].iloc[0])
-        flag = bool(pdf["start_flag"].iloc[0])
-    else:
-        t = int(pdf["t0"].iloc[0] - pdf["cum"].iloc[0] + pdf["price"].iloc[0])
-        flag = bool(pdf["n_before"].iloc[0] > 0)
-    prices = pdf["price"].to_numpy()
-    n = len(prices)
-    approved = np.zeros(n, dtype=bool)
-    t_before = np.zeros(n, dtype=np.int64)
-    t_after = np.zeros(n, dtype=np.int64)
-    f_before = np.zeros(n, dtype=bool)
-    f_after = np.zeros(n, dtype=bool)
-    for i in range(n):
-        p = int(prices[i])
-        t_before[i], f_before[i] = t, flag
-        if t >= p:
-            approved[i] = True
-            t -= p
-            flag = True
-        t_after[i], f_after[i] = t, flag
-    out = pdf[[name for name, _ in _CARRY]].copy()
-    out["approved"], out["t_before"], out["t_after"] = approved, t_before, t_after
-    out["flag_before"], out["flag_after"] = f_before, f_after
-    return out
+    key, t, flag = None, 0, False
+    names = [name for name, _ in _CARRY]
+    for pdf in batches:
+        rfid = pdf["rfid"].to_numpy()
+        blk = pdf["blk"].to_numpy()
+        prices = pdf["price"].to_numpy()
+        start = pdf["start_state"].to_numpy()
+        start_flag = pdf["start_flag"].to_numpy()
+        n = len(pdf)
+        approved = np.zeros(n, dtype=bool)
+        t_before = np.zeros(n, dtype=np.int64)
+        t_after = np.zeros(n, dtype=np.int64)
+        f_before = np.zeros(n, dtype=bool)
+        f_after = np.zeros(n, dtype=bool)
+        for i in range(n):
+            k = (rfid[i], blk[i])
+            if k != key:
+                key, t, flag = k, int(start[i]), bool(start_flag[i])
+            p = int(prices[i])
+            t_before[i], f_before[i] = t, flag
+            if t >= p:
+                approved[i] = True
+                t -= p
+                flag = True
+            t_after[i], f_after[i] = t, flag
+        out = pdf[names].copy()
+        out["approved"], out["t_before"], out["t_after"] = approved, t_before, t_after
+        out["flag_before"], out["flag_after"] = f_before, f_after
+        yield out
 
 
 def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
@@ -141,8 +144,9 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     needed for billing rows and closing wallets.
     """
     ship_package(taps.sparkSession)
+    checkpoint_root(taps.sparkSession)
     readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
-    judged = judge_taps(taps, customers, readers)
+    judged = judge_taps(taps, customers, readers).checkpoint(eager=True)
     errors = judged.filter(F.col("error"))
     ok = (judged.filter(~F.col("error"))
           .withColumn("t0", (F.col("main0") + F.col("bonus0")).cast("bigint"))
@@ -150,8 +154,15 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
                   "t0", "setup_id", "price", "game_id", "game_name"))
     ok = sized_blocks(ok, ["rfid"], "ts", "blk", block_rows)
 
-    # Fast prefix: approved while the opening total covers the running price sum.
-    scanned = running_sums(ok, ["rfid"], "blk", ["ts", "event_id"],
+    carry = [name for name, _ in _CARRY]
+    # A card in a single block is folded from its opening wallet directly.
+    single = (ok.filter(F.col("n_blocks") == 1)
+              .select(*carry, "blk", F.col("t0").alias("start_state"),
+                      F.lit(False).alias("start_flag")))
+    # A busy card cut into several blocks: the fast prefix (approved while the
+    # opening total covers the running price sum) is a running sum ...
+    multi = ok.filter(F.col("n_blocks") > 1)
+    scanned = running_sums(multi, ["rfid"], "blk", ["ts", "event_id"],
                            {"cum": "price", "n_before": F.lit(1)}, inclusive=True)
     scanned = scanned.withColumn("n_before", F.col("n_before") - 1)
     fast_ok = F.col("t0") >= F.col("cum")
@@ -161,30 +172,25 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
             .withColumn("t_after", F.col("t0") - F.col("cum"))
             .withColumn("flag_before", F.col("n_before") > 0)
             .withColumn("flag_after", F.lit(True)))
+    # ... and after the first decline, per-block transition tables over the
+    # bounded states are chained to give each block its start state.
     tail = scanned.filter(~fast_ok)
-
-    # Tail: one group per card in one block; busy cards cut into several
-    # blocks first chain per-block transition tables to get each block's
-    # start state.
-    carry = [name for name, _ in _CARRY]
-    single = (tail.filter(F.col("n_blocks") == 1)
-              .select(*carry, "blk", "t0", "cum", "n_before",
-                      F.lit(None).cast("bigint").alias("start_state"),
-                      F.lit(None).cast("boolean").alias("start_flag")))
-    multi = tail.filter(F.col("n_blocks") > 1)
-    first = (multi.groupBy("rfid")
+    first = (tail.groupBy("rfid")
              .agg(F.min_by(F.struct((F.col("t0") - F.col("cum") + F.col("price")).alias("t_star"),
                                     (F.col("n_before") > 0).alias("flag0")),
                            F.struct("ts", "event_id")).alias("f"))
              .select("rfid", "f.t_star", "f.flag0"))
     n_states = max(_max_price(readers) or 0, 1)
-    tables = (multi.select("rfid", "blk", "ts", "event_id", "price")
+    tables = (tail.select("rfid", "blk", "ts", "event_id", "price")
               .groupBy("rfid", "blk").applyInPandas(_block_table(n_states), _TABLE))
     starts = tables.join(first, "rfid").groupBy("rfid").applyInPandas(_chain_blocks, _STARTS)
-    chained = (multi.join(starts, ["rfid", "blk"])
-               .select(*carry, "blk", "t0", "cum", "n_before", "start_state", "start_flag"))
+    chained = (tail.join(starts, ["rfid", "blk"])
+               .select(*carry, "blk", "start_state", "start_flag"))
+    n_parts = int(taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replayed = (single.unionByName(chained)
-                .groupBy("rfid", "blk").applyInPandas(_replay_block, _TAIL_OUT))
+                .repartition(n_parts, "rfid", "blk")
+                .sortWithinPartitions("rfid", "blk", "ts", "event_id")
+                .mapInPandas(_replay_sorted, _TAIL_OUT))
     settled = fast.select(*_SETTLED_COLS).unionByName(replayed.select(*_SETTLED_COLS))
 
     def main_of(t, flag):

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from arcwallet.functions.cards import reader_reply
 from arcwallet.operators.taps import judge_taps
 from arcwallet.operators.wallet import play_billing_rows
-from arcwallet.session import ship_package
+from arcwallet.session import checkpoint_root, ship_package
 from arcwallet.sources.tables import read_tap_stream
 
 _FIELDS = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.StringType()),
@@ -102,6 +102,7 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame) ->
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(batch.sparkSession)
         batch = batch.checkpoint(eager=True)
         applied = (batch.filter(F.col("status") == "APPLIED")
                    .withColumn("response", reader_reply(F.col("decision"), F.col("balance_before"))))
