@@ -65,8 +65,9 @@ def refund_decisions(requests: DataFrame, billing: DataFrame, customers: DataFra
                 .filter(F.col("event_id") != F.col("_first")).drop("_first")
                 .withColumn("reason", F.lit("REPEATED")))
     plays = billing.select(F.col("id").alias("billing_id"), "customer_id", "amount",
-                           (is_live() & (F.col("is_refund") == "NO") & refundable_play())
-                           .alias("_ok"), F.lit(True).alias("_found"))
+                           F.coalesce(is_live() & (F.col("is_refund") == "NO")
+                                      & refundable_play(), F.lit(False)).alias("_ok"),
+                           F.lit(True).alias("_found"))
     matched = first.join(plays, "billing_id", "left")
     reason = (F.when(F.col("_found").isNull(), F.lit("UNKNOWN_BILLING"))
               .when(~F.col("_ok"), F.lit("NOT_REFUNDABLE")))

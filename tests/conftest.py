@@ -45,3 +45,15 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck():
     return duck_views(sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def duck_for():
+    """DuckDB views per sample folder (``sf0.01``, ``odd``, ...), built once each."""
+    cache: dict[str, duckdb.DuckDBPyConnection] = {}
+
+    def get(scale: str) -> duckdb.DuckDBPyConnection:
+        if scale not in cache:
+            cache[scale] = duck_views(sample_dir(scale))
+        return cache[scale]
+    return get

@@ -124,10 +124,15 @@ CASES = [
 ]
 
 
+# ``odd`` is a small copy of the tables with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,fn,sql,columns", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, duck, name, fn, sql, columns):
-    df = fn(spark, sample_dir("sf0.01"))
-    assert_same(df, duck, sql, columns)
+def test_report_matches_sql(spark, duck_for, folder, name, fn, sql, columns):
+    df = fn(spark, sample_dir(folder))
+    assert_same(df, duck_for(folder), sql, columns)
 
 
 JOB_CASES = [
@@ -139,7 +144,8 @@ JOB_CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,fn,sql,columns", JOB_CASES, ids=[c[0] for c in JOB_CASES])
-def test_job_matches_sql(spark, duck, name, fn, sql, columns):
-    df = fn(spark, sample_dir("sf0.01"))
-    assert_same(df, duck, sql, columns)
+def test_job_matches_sql(spark, duck_for, folder, name, fn, sql, columns):
+    df = fn(spark, sample_dir(folder))
+    assert_same(df, duck_for(folder), sql, columns)
