@@ -32,8 +32,12 @@ def _contains_none(col: Column, words, ignore_case: bool) -> Column:
 
 
 def is_live(col: str = "is_deleted") -> Column:
-    """A ledger row that has not been soft-deleted (``'NO'`` exactly)."""
-    return F.coalesce(F.col(col) == F.lit("NO"), F.lit(False))
+    """A ledger row that has not been soft-deleted (``'NO'`` exactly).
+
+    Null for a null flag, which a filter drops; kept as a bare comparison so
+    that Parquet scans can skip row groups on it.
+    """
+    return F.col(col) == F.lit("NO")
 
 
 def rank_play(log_game: str = "log_game") -> Column:
