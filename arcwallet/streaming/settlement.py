@@ -2,12 +2,15 @@
 
 Malformed taps, unknown cards and unusable readers are decided without
 state (they never enter the shuffle by card, so an empty card id is not a hot
-key).  Other taps are grouped by card; ``applyInPandasWithState`` keeps each
-card's wallet (main, bonus) and the position ``(ts, event_id)`` of its last
-applied tap.  Within a micro-batch a card's taps apply in ``(ts, event_id)``
-order; a tap at or before the card's last applied position is not applied
-and goes to the rejected output instead (a resend of the last tap is simply
-dropped).  State never times out.
+key).  Other taps are grouped by a hash bucket of their card;
+``applyInPandasWithState`` keeps, for every card of the bucket, its wallet
+(main, bonus) and the position ``(ts, event_id)`` of its last applied tap.
+Bucketing keeps the number of Python calls per micro-batch at the number of
+buckets instead of the number of active cards; each bucket's state holds its
+cards' wallets (a few numbers per card).  Within a micro-batch a card's taps
+apply in ``(ts, event_id)`` order; a tap at or before the card's last applied
+position is not applied and goes to the rejected output instead (an exact
+resend of the last tap is simply dropped).  State never times out.
 
 Every micro-batch writes decisions, rejected taps and play billing rows to
 folders keyed by its batch id, rewritten in full if the batch is replayed
@@ -16,6 +19,7 @@ after a restart, so a restart neither repeats nor loses a decision.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,52 +40,90 @@ _FIELDS = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.Str
            ("bonus_before", T.LongType()), ("main_after", T.LongType()),
            ("bonus_after", T.LongType()), ("status", T.StringType())]
 OUTPUT = T.StructType([T.StructField(n, t) for n, t in _FIELDS])
-STATE = T.StructType([T.StructField("main", T.LongType()), T.StructField("bonus", T.LongType()),
-                      T.StructField("last_ts", T.TimestampType()),
-                      T.StructField("last_event", T.LongType())])
+STATE = T.StructType([
+    T.StructField("cards", T.ArrayType(T.StringType())),
+    T.StructField("mains", T.ArrayType(T.LongType())),
+    T.StructField("bonuses", T.ArrayType(T.LongType())),
+    T.StructField("last_ts", T.ArrayType(T.LongType())),
+    T.StructField("last_events", T.ArrayType(T.LongType())),
+])
+# Hash buckets of card ids per shuffle partition used as state keys.
+BUCKETS_PER_PARTITION = 4
 COLUMNS = [n for n, _ in _FIELDS]
 
 
-def _fold_card(key, batches, state):
-    """Apply one card's taps of this micro-batch to its wallet."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("event_id").sort_values(["ts", "event_id"], kind="mergesort")
+def _fold_bucket(key, batches, state):
+    """Apply this micro-batch's taps of one bucket of cards to their wallets."""
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    codes, _ = pd.factorize(pdf["rfid"])
+    eids = pdf["event_id"].to_numpy(dtype=np.int64)
+    ts_ns = pdf["ts"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    order = np.lexsort((eids, ts_ns, codes))
+    keep = np.ones(len(order), dtype=bool)
+    oc, oe, ot = codes[order], eids[order], ts_ns[order]
+    keep[1:] = (oc[1:] != oc[:-1]) | (oe[1:] != oe[:-1]) | (ot[1:] != ot[:-1])   # resends
+    order = order[keep]
+    wallets: dict[str, list] = {}
     if state.exists:
-        main, bonus, last_ts, last_event = state.get
-        last = (pd.Timestamp(last_ts), int(last_event))
-    else:
-        main, bonus = int(pdf["main0"].iloc[0]), int(pdf["bonus0"].iloc[0])
-        last = None
-    out = []
-    for r in pdf.itertuples(index=False):
-        pos = (pd.Timestamp(r.ts), int(r.event_id))
-        base = {"event_id": r.event_id, "ts": r.ts, "rfid": r.rfid, "device_mac": r.device_mac,
-                "customer_id": r.customer_id, "setup_id": r.setup_id, "price": r.price,
-                "game_id": r.game_id, "game_name": r.game_name}
-        if last is not None and pos <= last:
-            if pos != last:
-                out.append({**base, "decision": None, "status": "REJECTED"})
+        cards, mains, bonuses, lts, levs = state.get
+        wallets = {c: [int(m), int(b), int(t), int(e)]
+                   for c, m, b, t, e in zip(cards, mains, bonuses, lts, levs)}
+    rfids = pdf["rfid"].to_numpy()
+    prices = pdf["price"].to_numpy()
+    main0, bonus0 = pdf["main0"].to_numpy(), pdf["bonus0"].to_numpy()
+    n = len(order)
+    status = np.empty(n, dtype=object)
+    decision = np.empty(n, dtype=object)
+    nums = np.zeros((n, 5), dtype=np.int64)
+    valid = np.zeros(n, dtype=bool)
+    emit = np.ones(n, dtype=bool)
+    for j, i in enumerate(order):
+        card = rfids[i]
+        w = wallets.get(card)
+        if w is None:
+            w = wallets[card] = [int(main0[i]), int(bonus0[i]), None, None]
+        pos = (int(ts_ns[i]), int(eids[i]))
+        if w[2] is not None and pos <= (w[2], w[3]):
+            emit[j] = pos != (w[2], w[3])      # an exact resend of the last tap is dropped
+            status[j] = "REJECTED"
             continue
-        price = int(r.price)
+        main, bonus = w[0], w[1]
+        price = int(prices[i])
         total = main + bonus
-        row = {**base, "balance_before": total, "main_before": main, "bonus_before": bonus}
         if total >= price:
             new_main = max(main - price, -1)
-            bonus = total - price - new_main
-            main = new_main
-            row["decision"] = "APPROVED"
+            w[1] = total - price - new_main
+            w[0] = new_main
+            decision[j] = "APPROVED"
         else:
-            row["decision"] = "DECLINED"
-        row.update({"main_after": main, "bonus_after": bonus, "status": "APPLIED"})
-        out.append(row)
-        last = pos
-    state.update((main, bonus, last[0].to_pydatetime() if last else None,
-                  last[1] if last else None))
-    yield pd.DataFrame(out, columns=COLUMNS)
-
-
-def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame) -> DataFrame:
-    """Streaming decisions: stateless errors plus the per-card stateful fold."""
+            decision[j] = "DECLINED"
+        nums[j] = (total, main, bonus, w[0], w[1])
+        w[2], w[3] = pos
+        status[j] = "APPLIED"
+        valid[j] = True
+    applied = {c: w for c, w in wallets.items() if w[2] is not None}
+    state.update((list(applied), [w[0] for w in applied.values()],
+                  [w[1] for w in applied.values()], [w[2] for w in applied.values()],
+                  [w[3] for w in applied.values()]))
+    out = pdf.iloc[order][["event_id", "ts", "rfid", "device_mac", "customer_id", "setup_id",
+                           "price", "game_id", "game_name"]].reset_index(drop=True)
+    out["decision"] = decision
+    for k, c in enumerate(("balance_before", "main_before", "bonus_before", "main_after",
+                           "bonus_after")):
+        out[c] = pd.array(np.where(valid, nums[:, k], 0), dtype="Int64")
+        out.loc[~valid, c] = pd.NA
+    out["status"] = status
+    yield out[emit][COLUMNS]
+
+
+def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
+                  buckets: int | None = None) -> DataFrame:
+    """Streaming decisions: stateless errors plus the stateful fold per card.
+
+    ``buckets`` is the number of state keys (hash buckets of card ids); it is
+    fixed by the first run of a checkpoint and must not change afterwards.
+    """
     ship_package(taps.sparkSession)
     readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
     judged = judge_taps(taps, customers, readers)
@@ -91,11 +133,14 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame) ->
         F.lit("ERROR").alias("decision"),
         *[F.lit(None).cast("bigint").alias(n) for n, _ in _FIELDS[10:15]],
         F.lit("APPLIED").alias("status"))
+    buckets = buckets or BUCKETS_PER_PARTITION * int(
+        taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cards = (judged.filter(~F.col("error"))
              .select("event_id", "ts", "rfid", "device_mac", "customer_id", "setup_id", "price",
-                     "game_id", "game_name", "main0", "bonus0")
-             .groupBy("rfid")
-             .applyInPandasWithState(_fold_card, OUTPUT, STATE, "append",
+                     "game_id", "game_name", "main0", "bonus0",
+                     F.pmod(F.xxhash64("rfid"), F.lit(buckets)).alias("bucket"))
+             .groupBy("bucket")
+             .applyInPandasWithState(_fold_bucket, OUTPUT, STATE, "append",
                                      GroupStateTimeout.NoTimeout))
     return cards.unionByName(errors.select(*COLUMNS))
 
