@@ -46,6 +46,14 @@ def rank_play(log_game: str = "log_game") -> Column:
                       F.lit(False))
 
 
+def game_play(log_game: str = "log_game") -> Column:
+    """A non-empty game name without ``recharge`` or ``package`` in any case,
+    whether or not the play was refunded."""
+    c = F.col(log_game)
+    return F.coalesce(c.isNotNull() & (c != F.lit("")) & _contains_none(c, REPORT_EXCLUDED, True),
+                      F.lit(False))
+
+
 def report_play(log_game: str = "log_game", is_refund: str = "is_refund") -> Column:
     c = F.col(log_game)
     return F.coalesce(

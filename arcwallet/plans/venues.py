@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arcwallet.operators import venues
 from arcwallet.plans.games import REPORT_PLAY_SQL
-from arcwallet.plans.sales import LOCAL_DAY_SQL
+from arcwallet.plans.sales import IN_RANGE_SQL, LOCAL_DAY_SQL
+from arcwallet.plans.taps import DISTINCT_TAPS_SQL, MAC_SQL, RFID_SQL
+from arcwallet.plans.window import DEFAULT_WINDOW, ReportWindow
 from arcwallet.sources.tables import load, table_row_counts
 
 
@@ -51,3 +54,73 @@ UNION ALL SELECT 'setups', COUNT(*) FROM setups
 UNION ALL SELECT 'devices', COUNT(*) FROM devices
 UNION ALL SELECT 'packages', COUNT(*) FROM packages
 """
+
+
+def game_refund_rates_report(spark: SparkSession, tables_dir: str,
+                             window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Refund rate per game over the report window, highest rate first."""
+    return (venues.game_refund_rates(load(spark, tables_dir, "billing"), window.start,
+                                     window.end, window.tz)
+            .select("log_game", "plays", "refunded", "refund_rate", "refunded_amount")
+            .orderBy(F.col("refund_rate").desc(), "log_game"))
+
+
+GAME_REFUND_RATES_SQL = f"""
+SELECT log_game, COUNT(*) AS plays, COUNT(*) FILTER (WHERE is_refund = 'YES') AS refunded,
+       (COUNT(*) FILTER (WHERE is_refund = 'YES'))::DOUBLE / COUNT(*) AS refund_rate,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE is_refund = 'YES'), 0) AS BIGINT)
+         AS refunded_amount
+FROM billing
+WHERE is_deleted = 'NO' AND log_game IS NOT NULL AND log_game <> ''
+  AND lower(log_game) NOT LIKE '%recharge%' AND lower(log_game) NOT LIKE '%package%'
+  AND {IN_RANGE_SQL}
+GROUP BY log_game
+"""
+
+
+def dormant_balances_report(spark: SparkSession, tables_dir: str,
+                            window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Outstanding and dormant prepaid balances per venue as of the window's date."""
+    return venues.dormant_balances(load(spark, tables_dir, "customers"),
+                                   load(spark, tables_dir, "billing"),
+                                   load(spark, tables_dir, "payments"), window.as_of, 30,
+                                   window.tz)
+
+
+DORMANT_BALANCES_SQL = """
+WITH w AS (SELECT id, min({'c': center_code, 'm': balance_main, 'b': balance_bonus}) AS c
+           FROM customers GROUP BY id),
+     bal AS (SELECT id, c.c AS center_code, c.m + COALESCE(c.b, 0) AS balance FROM w
+             WHERE c.m + COALESCE(c.b, 0) > 0),
+     act AS (SELECT customer_id, max(created_at) AS last_activity FROM (
+               SELECT customer_id, created_at FROM billing WHERE is_deleted = 'NO'
+               UNION ALL SELECT customer_id, created_at FROM payments WHERE is_deleted = 'NO')
+             WHERE created_at < TIMESTAMPTZ '2024-03-12 18:30:00+00' GROUP BY customer_id)
+SELECT center_code, COUNT(*) AS cards, CAST(SUM(balance) AS BIGINT) AS outstanding,
+       COUNT(*) FILTER (WHERE last_activity IS NULL
+                        OR last_activity < TIMESTAMPTZ '2024-02-11 18:30:00+00') AS dormant_cards,
+       CAST(COALESCE(SUM(balance) FILTER (WHERE last_activity IS NULL
+                        OR last_activity < TIMESTAMPTZ '2024-02-11 18:30:00+00'), 0) AS BIGINT)
+         AS dormant_outstanding
+FROM bal LEFT JOIN act ON act.customer_id = bal.id
+GROUP BY center_code
+"""
+
+
+def hourly_tap_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taps and distinct cards per venue and local hour of day."""
+    return venues.hourly_tap_load(load(spark, tables_dir, "taps"),
+                                  load(spark, tables_dir, "devices"))
+
+
+HOURLY_TAP_LOAD_SQL = f"""
+WITH t AS (SELECT ts, {RFID_SQL} AS rfid, {MAC_SQL} AS device_mac FROM {DISTINCT_TAPS_SQL}),
+     v AS (SELECT * FROM t WHERE rfid IS NOT NULL AND device_mac IS NOT NULL),
+     d AS (SELECT device_mac, arg_min(center_code, id) AS center_code FROM devices
+           WHERE device_mac IS NOT NULL GROUP BY device_mac)
+SELECT COALESCE(d.center_code, 'UNKNOWN') AS center_code,
+       CAST(floor(((CAST(floor(epoch(v.ts)) AS BIGINT) + 19800) % 86400) / 3600) AS INTEGER) AS local_hour,
+       COUNT(*) AS taps, COUNT(DISTINCT v.rfid) AS cards
+FROM v LEFT JOIN d ON d.device_mac = v.device_mac
+GROUP BY 1, 2
+"""

@@ -121,6 +121,12 @@ CASES = [
      ["customers", "vip_customers", "transactions", "total_spent", "mean_spent"]),
     ("game_totals", pg.game_totals_report, pg.GAME_TOTALS_SQL,
      ["games", "sessions", "revenue", "mean_revenue"]),
+    ("game_refund_rates", pv.game_refund_rates_report, pv.GAME_REFUND_RATES_SQL,
+     ["log_game", "plays", "refunded", "refund_rate", "refunded_amount"]),
+    ("dormant_balances", pv.dormant_balances_report, pv.DORMANT_BALANCES_SQL,
+     ["center_code", "cards", "outstanding", "dormant_cards", "dormant_outstanding"]),
+    ("hourly_tap_load", pv.hourly_tap_load_report, pv.HOURLY_TAP_LOAD_SQL,
+     ["center_code", "local_hour", "taps", "cards"]),
 ]
 
 
