@@ -191,27 +191,38 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     return snapshot, rejected
 
 
-def merge_packages(packages: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_packages(packages: DataFrame, changes: DataFrame, at=None,
+                   by: str = "-") -> DataFrame:
     """Add packages and update bonuses, keyed by package amount.
 
     A change whose amount matches existing packages sets the bonus of every
     such row; a change with a new amount adds one package, with an id
-    derived from its amount.  Adds ``is_new``.
+    derived from its amount.  Changed and added rows are stamped with the
+    merge time ``at`` (a UTC datetime) and author ``by``.  Adds ``is_new``.
     """
     ch = (changes.groupBy("amount").agg(F.max("bonus_amount").alias("_bonus"))
           .withColumnRenamed("amount", "_amt"))
     j = packages.join(ch, packages["amount"] == ch["_amt"], "left")
     hit = F.col("_amt").isNotNull()
+    stamp = F.lit(at).cast("timestamp")
     updated = (j.withColumn("bonus_amount", F.when(hit, F.col("_bonus"))
                             .otherwise(F.col("bonus_amount")))
+               .withColumn("updated_at_dt", F.when(hit, stamp).otherwise(F.col("updated_at_dt")))
+               .withColumn("updated_at", F.when(hit, stamp).otherwise(F.col("updated_at")))
+               .withColumn("updated_at_unixtime",
+                           F.when(hit, F.coalesce(F.unix_seconds(stamp), F.lit(0)))
+                           .otherwise(F.col("updated_at_unixtime")))
+               .withColumn("updated_by", F.when(hit, F.lit(by)).otherwise(F.col("updated_by")))
                .drop("_amt", "_bonus").withColumn("is_new", F.lit(False)))
     amounts = packages.select(F.col("amount").alias("_amt")).distinct()
     new = ch.join(amounts, "_amt", "left_anti")
     cols = {f.name: F.lit(None).cast(f.dataType) for f in packages.schema.fields}
     cols.update({"id": F.abs(F.xxhash64(F.lit("package"), F.col("_amt"))),
                  "amount": F.col("_amt"), "bonus_amount": F.col("_bonus"),
-                 "is_sync": F.lit(0), "center_key": F.lit(""), "updated_by": F.lit("-"),
-                 "updated_at_unixtime": F.lit(0), "center_code": F.lit("CENTER_1")})
+                 "is_sync": F.lit(0), "center_key": F.lit(""), "updated_by": F.lit(by),
+                 "created_at": stamp, "updated_at": stamp, "updated_at_dt": stamp,
+                 "updated_at_unixtime": F.coalesce(F.unix_seconds(stamp), F.lit(0)),
+                 "center_code": F.lit("CENTER_1")})
     added = new.select(*[cols[f.name].cast(f.dataType).alias(f.name)
                          for f in packages.schema.fields]).withColumn("is_new", F.lit(True))
     return updated.unionByName(added)

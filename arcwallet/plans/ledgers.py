@@ -15,7 +15,7 @@ from arcwallet.operators import refunds as rf
 from arcwallet.plans.orders import CARD_NUMBER_SQL, DISTINCT_ORDERS_SQL
 from arcwallet.plans.sales import LOCAL_DAY_SQL
 from arcwallet.session import checkpoint_root, fresh_run_dir
-from arcwallet.sources.ledger import append_ledger
+from arcwallet.sources.ledger import append_ledger, write_once
 from arcwallet.sources.tables import load
 
 CHECKOUT_COLUMNS = ["event_id", "rfid", "is_new", "amount", "bonus", "pre_main", "post_main",
@@ -42,12 +42,12 @@ def recharge_checkout_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
     accepted, rejected = _checkout(spark, tables_dir)
     accepted = accepted.checkpoint(eager=True)
     paths = {k: f"{out_dir}/{k}" for k in ("rejected", "billing", "payments", "customers")}
-    rejected.select("event_id", "ts", "card_scan", "rfid", "reason").write.parquet(paths["rejected"])
+    write_once(rejected.select("event_id", "ts", "card_scan", "rfid", "reason"), paths["rejected"])
     for name, rows in (("billing", od.topup_billing_rows(accepted)),
                        ("payments", od.topup_payment_rows(accepted))):
         append_ledger(spark, rows.withColumn("local_day", local_day("created_at")), paths[name])
-    (od.apply_recharges(load(spark, tables_dir, "customers"), accepted)
-     .write.parquet(paths["customers"]))
+    write_once(od.apply_recharges(load(spark, tables_dir, "customers"), accepted),
+               paths["customers"])
     return paths
 
 
@@ -99,11 +99,11 @@ def refund_processing_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
     applied, not_applied = _refunds(spark, tables_dir)
     applied = applied.checkpoint(eager=True)
     paths = {k: f"{out_dir}/{k}" for k in ("refunds", "not_applied", "billing", "customers")}
-    applied.select(*REFUND_COLUMNS).write.parquet(paths["refunds"])
-    not_applied.write.parquet(paths["not_applied"])
-    rf.refunded_billing(load(spark, tables_dir, "billing"), applied).write.parquet(paths["billing"])
-    (rf.refunded_customers(load(spark, tables_dir, "customers"), applied)
-     .write.parquet(paths["customers"]))
+    write_once(applied.select(*REFUND_COLUMNS), paths["refunds"])
+    write_once(not_applied, paths["not_applied"])
+    write_once(rf.refunded_billing(load(spark, tables_dir, "billing"), applied), paths["billing"])
+    write_once(rf.refunded_customers(load(spark, tables_dir, "customers"), applied),
+               paths["customers"])
     return paths
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwallet.operators import masterdata as md
+from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import load
 
 
 def _written(spark: SparkSession, df: DataFrame, out_dir: str | None) -> DataFrame:
     if out_dir is None:
         return df
-    df.write.mode("errorifexists").parquet(out_dir)
+    write_once(df, out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -104,7 +105,7 @@ def game_merge_job(spark: SparkSession, tables_dir: str,
     snap, rejected = md.merge_games(load(spark, tables_dir, "games"),
                                     load(spark, tables_dir, "game_changes"))
     if out_dir is not None:
-        rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+        write_once(rejected, f"{out_dir}/rejected")
         snap = _written(spark, snap, f"{out_dir}/games")
     return snap, rejected
 

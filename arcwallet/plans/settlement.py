@@ -16,6 +16,7 @@ from arcwallet.operators import taps as tp
 from arcwallet.operators import wallet
 from arcwallet.plans.taps import DISTINCT_TAPS_SQL, MAC_SQL, READERS_SQL, RFID_SQL, WALLETS_SQL
 from arcwallet.session import checkpoint_root
+from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import load
 
 DECISION_COLUMNS = ["event_id", "rfid", "device_mac", "decision", "price", "balance_before",
@@ -44,10 +45,10 @@ def tap_settlement_job(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     """Write decisions, play billing rows and closing wallets under ``out_dir``."""
     settled = settle(spark, tables_dir)
     paths = {k: f"{out_dir}/{k}" for k in ("decisions", "billing", "customers")}
-    settled.select(*DECISION_COLUMNS).write.mode("errorifexists").parquet(paths["decisions"])
-    wallet.play_billing_rows(settled).write.mode("errorifexists").parquet(paths["billing"])
-    (wallet.closing_wallets(load(spark, tables_dir, "customers"), settled)
-     .write.mode("errorifexists").parquet(paths["customers"]))
+    write_once(settled.select(*DECISION_COLUMNS), paths["decisions"])
+    write_once(wallet.play_billing_rows(settled), paths["billing"])
+    write_once(wallet.closing_wallets(load(spark, tables_dir, "customers"), settled),
+               paths["customers"])
     return paths
 
 

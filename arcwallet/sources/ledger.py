@@ -51,3 +51,29 @@ def append_ledger(spark: SparkSession, batch: DataFrame, path: str,
     new = new.checkpoint(eager=True)
     new.write.mode("append").partitionBy(partition_col).parquet(path)
     return new
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to ``path`` unless an earlier write there has committed.
+
+    Outputs keyed by a batch id or a run folder are deterministic, so a
+    rerun finds the committed copy and adds nothing.  Nothing is deleted: an
+    attempt that failed before its commit published no data files (Spark's
+    commit protocol moves them into place only at job commit).  Returns
+    whether it wrote.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

@@ -4,9 +4,9 @@ A watermarked, windowed aggregation: one-day tumbling windows aligned to
 local midnight (for ``+05:30`` they start at 18:30 UTC), keyed by customer.
 Rows up to ``late`` behind the newest event time still update their day;
 older state is dropped, so state stays bounded.  In ``update`` mode every
-micro-batch writes the groups it changed to its own folder (rewritten in full
-if the batch is replayed after a restart); the current figures are the
-latest row of each group.
+micro-batch writes the groups it changed to its own folder (a batch replayed
+after a restart finds its committed folder and writes nothing again); the
+current figures are the latest row of each group.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from arcwallet.functions.periods import VENUE_TZ, local_day, offset_seconds
 from arcwallet.functions.plays import is_live
+from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import read_stream
 
 LATE_ARRIVALS = "3 days"
@@ -42,8 +43,8 @@ def daily_customer_sales(payments: DataFrame, tz: str = VENUE_TZ,
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+        write_once(batch.withColumn("batch_id", F.lit(batch_id)),
+                   f"{out_dir}/batch_id={batch_id}")
     return write
 
 

@@ -13,8 +13,9 @@ position is not applied and goes to the rejected output instead (an exact
 resend of the last tap is simply dropped).  State never times out.
 
 Every micro-batch writes decisions, rejected taps and play billing rows to
-folders keyed by its batch id, rewritten in full if the batch is replayed
-after a restart, so a restart neither repeats nor loses a decision.
+folders keyed by its batch id; a batch replayed after a restart finds its
+committed folders and writes nothing again, so a restart neither repeats nor
+loses a decision.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from arcwallet.functions.cards import reader_reply
 from arcwallet.operators.taps import judge_taps
 from arcwallet.operators.wallet import play_billing_rows
 from arcwallet.session import checkpoint_root, ship_package
+from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import read_tap_stream
 
 _FIELDS = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.StringType()),
@@ -151,11 +153,10 @@ def _write_batch(out_dir: str):
         batch = batch.checkpoint(eager=True)
         applied = (batch.filter(F.col("status") == "APPLIED")
                    .withColumn("response", reader_reply(F.col("decision"), F.col("balance_before"))))
-        applied.write.mode("overwrite").parquet(f"{out_dir}/decisions/batch_id={batch_id}")
-        (batch.filter(F.col("status") == "REJECTED")
-         .write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}"))
-        (play_billing_rows(applied)
-         .write.mode("overwrite").parquet(f"{out_dir}/billing/batch_id={batch_id}"))
+        write_once(applied, f"{out_dir}/decisions/batch_id={batch_id}")
+        write_once(batch.filter(F.col("status") == "REJECTED"),
+                   f"{out_dir}/rejected/batch_id={batch_id}")
+        write_once(play_billing_rows(applied), f"{out_dir}/billing/batch_id={batch_id}")
     return write
 
 
