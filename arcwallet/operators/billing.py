@@ -46,7 +46,8 @@ def _live_days(billing: DataFrame, ranges, tz: str) -> DataFrame:
             .withColumn("day", local_day("created_at", tz)))
 
 
-def billing_kpis(billing: DataFrame, as_of, tz: str = BILLING_TZ) -> DataFrame:
+def billing_kpis(billing: DataFrame, as_of, tz: str = BILLING_TZ,
+                 by: list[str] | None = None) -> DataFrame:
     """Billed amounts for the dashboard periods plus the month projection."""
     d = as_date(as_of)
     periods = billing_periods(d)
@@ -58,33 +59,39 @@ def billing_kpis(billing: DataFrame, as_of, tz: str = BILLING_TZ) -> DataFrame:
     mtd = s(_between(day, month_start(d), d))
     projected = (mtd.cast("double") if d.day == 1 else
                  mtd.cast("double") / F.lit(float(d.day)) * F.lit(float(days_in_month(d))))
-    return live.agg(*[s(_between(day, a, b)).alias(n) for n, (a, b) in periods.items()],
-                    projected.alias("projected"))
+    return live.groupBy(*(by or [])).agg(
+        *[s(_between(day, a, b)).alias(n) for n, (a, b) in periods.items()],
+        projected.alias("projected"))
 
 
-def billing_customer_kpis(billing: DataFrame, as_of, tz: str = BILLING_TZ) -> DataFrame:
+def billing_customer_kpis(billing: DataFrame, as_of, tz: str = BILLING_TZ,
+                          by: list[str] | None = None) -> DataFrame:
     """Distinct billed customers today, yesterday, this month and last month."""
     p = billing_periods(as_of)
     names = ["today", "yesterday", "this_month", "last_month"]
     live = _live_days(billing, [p[n] for n in names], tz)
-    per_customer = live.groupBy("customer_id").agg(
+    keys = list(by or [])
+    per_customer = live.groupBy(*keys, "customer_id").agg(
         *[F.max(_between(F.col("day"), *p[n]).cast("int")).alias(n) for n in names])
-    return per_customer.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n)
-                              for n in names])
+    return per_customer.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def billed_by_day(billing: DataFrame, start, end, tz: str = BILLING_TZ) -> DataFrame:
+def billed_by_day(billing: DataFrame, start, end, tz: str = BILLING_TZ,
+                  by: list[str] | None = None) -> DataFrame:
     """Live billed amount per day (top-ups and refunded plays included)."""
     return (billing.filter(on_days("created_at", start, end, tz) & is_live())
-            .groupBy(local_day("created_at", tz).alias("day"))
+            .groupBy(*(by or []), local_day("created_at", tz).alias("day"))
             .agg(F.sum("amount").cast("bigint").alias("billed")))
 
 
-def play_revenue(billing: DataFrame, as_of, tz: str = BILLING_TZ) -> DataFrame:
+def play_revenue(billing: DataFrame, as_of, tz: str = BILLING_TZ,
+                 by: list[str] | None = None) -> DataFrame:
     """Revenue of ranking plays created on ``as_of`` (refunded plays count)."""
     d = as_date(as_of)
     plays = billing.filter(on_days("created_at", d, d, tz) & is_live() & rank_play())
-    return plays.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("revenue"))
+    return plays.groupBy(*(by or [])).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("revenue"))
 
 
 def _ranked_games(billing: DataFrame, since: datetime, k: int, ascending: bool) -> DataFrame:

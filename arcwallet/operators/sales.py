@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwallet.functions.periods import (
-    VENUE_TZ, as_date, day_bounds, days_in_month, local_day, month_start,
+    VENUE_TZ, as_date, days_in_month, local_day, month_start,
     on_days, prev_month_range, week_start)
 from arcwallet.functions.plays import is_live
 
@@ -56,16 +56,22 @@ def _live_window(payments: DataFrame, ranges, tz: str) -> DataFrame:
             .withColumn("local_day", local_day("created_at", tz)))
 
 
-def sales_kpis(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
-    """Sums of ``recharge_amount`` for the seven dashboard periods (one row)."""
+def sales_kpis(payments: DataFrame, as_of, tz: str = VENUE_TZ,
+               by: list[str] | None = None) -> DataFrame:
+    """Sums of ``recharge_amount`` for the seven dashboard periods.
+
+    One row, or one row per ``by`` group (for example per venue).
+    """
     periods = sales_periods(as_of)
     live = _live_window(payments, periods.values(), tz)
     day = F.col("local_day")
-    return live.agg(*[_sum_if(_between(day, a, b), "recharge_amount").alias(name)
-                      for name, (a, b) in periods.items()])
+    return live.groupBy(*(by or [])).agg(
+        *[_sum_if(_between(day, a, b), "recharge_amount").alias(name)
+          for name, (a, b) in periods.items()])
 
 
-def customer_kpis(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
+def customer_kpis(payments: DataFrame, as_of, tz: str = VENUE_TZ,
+                  by: list[str] | None = None) -> DataFrame:
     """Distinct paying customers today, yesterday, month to date, last month.
 
     Computed as per-customer flags first, then sums of the flags: one
@@ -76,18 +82,20 @@ def customer_kpis(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
     names = ["today", "yesterday", "month_to_date", "last_month"]
     live = _live_window(payments, [p[n] for n in names], tz)
     day = F.col("local_day")
-    per_customer = live.groupBy("customer_id").agg(
+    keys = list(by or [])
+    per_customer = live.groupBy(*keys, "customer_id").agg(
         *[F.max(_between(day, *p[n]).cast("int")).alias(n) for n in names])
-    return per_customer.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n)
-                              for n in names])
+    return per_customer.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def projected_sales(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
-    """Month-to-date sales and the month projected from them (one row)."""
+def projected_sales(payments: DataFrame, as_of, tz: str = VENUE_TZ,
+                    by: list[str] | None = None) -> DataFrame:
+    """Month-to-date sales and the month projected from them (one row per group)."""
     d = as_date(as_of)
     live = payments.filter(on_days("created_at", month_start(d), d, tz) & is_live())
     mtd = F.coalesce(F.sum("recharge_amount"), F.lit(0)).cast("bigint")
-    return (live.agg(mtd.alias("month_to_date"))
+    return (live.groupBy(*(by or [])).agg(mtd.alias("month_to_date"))
             .withColumn("projected", _projection(F.col("month_to_date"), d)))
 
 
@@ -98,19 +106,21 @@ def _projection(mtd: Column, as_of) -> Column:
     return mtd.cast("double") / F.lit(float(d.day)) * F.lit(float(days_in_month(d)))
 
 
-def collected_by_day(payments: DataFrame, start, end, tz: str = VENUE_TZ) -> DataFrame:
+def collected_by_day(payments: DataFrame, start, end, tz: str = VENUE_TZ,
+                     by: list[str] | None = None) -> DataFrame:
     """Cash collected (``collect_amount_from_customer``) per local day."""
     return (payments.filter(on_days("created_at", start, end, tz) & is_live())
-            .groupBy(local_day("created_at", tz).alias("local_day"))
+            .groupBy(*(by or []), local_day("created_at", tz).alias("local_day"))
             .agg(F.sum("collect_amount_from_customer").cast("bigint").alias("collected")))
 
 
-def vip_sales(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
+def vip_sales(payments: DataFrame, as_of, tz: str = VENUE_TZ,
+              by: list[str] | None = None) -> DataFrame:
     """Today's VIP revenue and card count (>= 3000) and smaller top-up revenue."""
     d = as_date(as_of)
     live = payments.filter(on_days("created_at", d, d, tz) & is_live())
     amt = F.col("recharge_amount")
-    return live.agg(
+    return live.groupBy(*(by or [])).agg(
         _sum_if(amt >= VIP_MIN_AMOUNT, amt).alias("vip_revenue"),
         F.count(F.when(amt >= VIP_MIN_AMOUNT, F.lit(1))).cast("bigint").alias("vip_cards"),
         _sum_if(amt < VIP_MIN_AMOUNT, amt).alias("other_revenue"))
@@ -204,9 +214,14 @@ def _growth(now: Column, base: Column) -> Column:
                   ).otherwise(F.lit(0)).cast("bigint")
 
 
-def dashboard(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
+def dashboard(payments: DataFrame, as_of, tz: str = VENUE_TZ,
+              by: list[str] | None = None) -> DataFrame:
     """The dashboard row: period sales, customer counts, projection, VIP split,
-    seven growth rates and three averages, from one scan of ``payments``."""
+    seven growth rates and three averages, from one scan of ``payments``.
+
+    One row, or one row per ``by`` group (for example per venue).
+    """
+    keys = list(by or [])
     d = as_date(as_of)
     periods = sales_periods(d)
     cust_names = ["today", "yesterday", "month_to_date", "last_month"]
@@ -214,7 +229,7 @@ def dashboard(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
     day, amt = F.col("local_day"), F.col("recharge_amount")
     today = _between(day, d, d)
     # Stage 1: per customer, sales per period and "paid in period" flags.
-    per_customer = live.groupBy("customer_id").agg(
+    per_customer = live.groupBy(*keys, "customer_id").agg(
         *[_sum_if(_between(day, a, b), amt).alias(f"s_{n}")
           for n, (a, b) in periods.items()],
         *[F.max(_between(day, *periods[n]).cast("int")).alias(f"c_{n}")
@@ -223,7 +238,7 @@ def dashboard(payments: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
         F.count(F.when(today & (amt >= VIP_MIN_AMOUNT), F.lit(1))).alias("vip_cards"),
         _sum_if(today & (amt < VIP_MIN_AMOUNT), amt).alias("other_revenue"))
     # Stage 2: one row.
-    total = per_customer.agg(
+    total = per_customer.groupBy(*keys).agg(
         *[F.coalesce(F.sum(f"s_{n}"), F.lit(0)).cast("bigint").alias(f"{n}_sales")
           for n in periods],
         *[F.coalesce(F.sum(f"c_{n}"), F.lit(0)).cast("bigint").alias(f"{n}_customers")

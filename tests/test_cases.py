@@ -13,6 +13,8 @@ from arcwallet.operators import billing as bill
 from arcwallet.operators import customers as cust
 from arcwallet.operators import games, orders, sales
 from arcwallet.operators.wallet import debit_wallets
+from arcwallet.sources.tables import load
+from tests.conftest import sample_dir
 
 
 def utc(*args):
@@ -146,3 +148,14 @@ def test_debit_rule(spark, main, bonus, price, expect):
     r = debit_wallets(plays, customers).first()
     assert (r.main_after, r.bonus_after) == expect
     assert r.main_debited + r.bonus_debited == price
+
+
+def test_per_venue_figures_add_up_to_the_whole(spark):
+    payments = load(spark, sample_dir("sf0.01"), "payments")
+    whole = sales.sales_kpis(payments, "2024-03-12").first().asDict()
+    per = sales.sales_kpis(payments, "2024-03-12", by=["center_code"]).drop("center_code")
+    summed = per.agg(*[F.sum(c).alias(c) for c in per.columns]).first().asDict()
+    assert summed == whole
+    d = sales.dashboard(payments, "2024-03-12", by=["center_code"])
+    assert d.count() == payments.select("center_code").distinct().count()
+    assert d.agg(F.sum("today_sales")).first()[0] == whole["today"]

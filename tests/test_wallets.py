@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from arcwallet.operators import orders as od
 from arcwallet.operators import refunds as rf
-from arcwallet.operators import taps as tp
 from arcwallet.operators import wallet
 from arcwallet.sources.ledger import append_ledger
 from arcwallet.functions.periods import local_day
