@@ -24,23 +24,27 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def lowest_id_per_key(df: DataFrame, key: str, id_col: str = "id") -> DataFrame:
     """One row per non-null ``key``: the row with the lowest ``id_col``.
 
-    Implemented as ``min_by`` over a struct of all columns, a hash aggregate
-    with map-side partial aggregation, so a popular key costs one partial
-    row per task rather than a window sorted in a single task.
+    Implemented as ``min`` over a struct led by ``id_col`` (ties broken by the
+    other columns, so the choice is deterministic even for repeated ids): a
+    hash aggregate with map-side partial aggregation, so a popular key costs
+    one partial row per task rather than a window sorted in a single task.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (df.filter(F.col(key).isNotNull())
+    others = [c for c in df.columns if c not in (key, id_col)]
+    packed = F.struct(F.col(id_col).alias(id_col), *[F.col(c) for c in others])
+    return (df.filter(F.col(key).isNotNull() & F.col(id_col).isNotNull())
             .groupBy(key)
-            .agg(F.min_by(packed, F.col(id_col)).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+            .agg(F.min(packed).alias("_row"))
+            .select(key, *[F.col(f"_row.{c}").alias(c) for c in [id_col] + others]))
 
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """One row per ``key``: the row that is greatest by ``order_cols``."""
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    order = F.struct(*[F.col(c) for c in order_cols])
+    """One row per ``key``: the row that is greatest by ``order_cols``.
+
+    Ties on ``order_cols`` are broken by the remaining columns, so the result
+    does not depend on task order.
+    """
+    others = [c for c in df.columns if c != key and c not in order_cols]
+    packed = F.struct(*[F.col(c) for c in order_cols + others])
     return (df.groupBy(key)
-            .agg(F.max_by(packed, order).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+            .agg(F.max(packed).alias("_row"))
+            .select(key, *[F.col(f"_row.{c}").alias(c) for c in order_cols + others]))
