@@ -262,3 +262,29 @@ def dashboard(payments: DataFrame, as_of, tz: str = VENUE_TZ,
         F.floor(c("week_to_date_sales") / F.lit(7)).cast("bigint").alias("average_weekly_sales"),
         F.floor(c("month_to_date_sales") / F.lit(d.day)).cast("bigint").alias("average_monthly_sales"),
     )
+
+
+def kpis_from_daily(daily: DataFrame, as_of) -> DataFrame:
+    """Dashboard period sales, customer counts and projection from a
+    per-day, per-customer sales table (``local_day, customer_id,
+    transactions, sales``) such as the one the daily sales stream keeps.
+
+    The table is already aggregated by day and customer, so a dashboard
+    refresh reads it instead of the payment ledger.  Gives the columns of
+    ``sales_kpis``, the four customer counts (``*_customers``) and
+    ``projected``.
+    """
+    d = as_date(as_of)
+    periods = sales_periods(d)
+    cust_names = ["today", "yesterday", "month_to_date", "last_month"]
+    day = F.col("local_day")
+    first = min(r[0] for r in periods.values())
+    rows = daily.filter((day >= F.lit(first)) & (day <= F.lit(d)))
+    per_customer = rows.groupBy("customer_id").agg(
+        *[_sum_if(_between(day, a, b), "sales").alias(n) for n, (a, b) in periods.items()],
+        *[F.max(_between(day, *periods[n]).cast("int")).alias(f"c_{n}") for n in cust_names])
+    out = per_customer.agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in periods],
+        *[F.coalesce(F.sum(f"c_{n}"), F.lit(0)).cast("bigint").alias(f"{n}_customers")
+          for n in cust_names])
+    return out.withColumn("projected", _projection(F.col("month_to_date"), d))

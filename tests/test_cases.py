@@ -159,3 +159,16 @@ def test_per_venue_figures_add_up_to_the_whole(spark):
     d = sales.dashboard(payments, "2024-03-12", by=["center_code"])
     assert d.count() == payments.select("center_code").distinct().count()
     assert d.agg(F.sum("today_sales")).first()[0] == whole["today"]
+
+
+def test_dashboard_figures_from_daily_table(spark):
+    payments = load(spark, sample_dir("sf0.01"), "payments")
+    daily = (payments.filter(F.col("is_deleted") == "NO")
+             .groupBy(local_day("created_at").alias("local_day"), "customer_id")
+             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("recharge_amount").alias("sales")))
+    got = sales.kpis_from_daily(daily, "2024-03-12").first().asDict()
+    kpis = sales.sales_kpis(payments, "2024-03-12").first().asDict()
+    counts = sales.customer_kpis(payments, "2024-03-12").first().asDict()
+    assert {k: got[k] for k in kpis} == kpis
+    assert {k: got[f"{k}_customers"] for k in counts} == counts
+    assert got["projected"] == sales.projected_sales(payments, "2024-03-12").first()["projected"]
