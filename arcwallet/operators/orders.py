@@ -16,8 +16,9 @@ from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, running_sums, sized_blo
 from arcwallet.operators.taps import distinct_events, opening_wallets
 
 GST_RATE_PERCENT = 18
-# White space removed around names before the "name given" check.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# White space (ASCII and Unicode separators) removed around names before the
+# "name given" check.
+_EDGE_SPACE = r"^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$"
 
 
 def normalize_cards(scans: DataFrame, col: str = "card_scan") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arcwallet.functions.periods import local_day
 from arcwallet.operators import orders as od
 from arcwallet.operators import refunds as rf
-from arcwallet.plans.orders import CARD_NUMBER_SQL, DISTINCT_ORDERS_SQL
+from arcwallet.plans.orders import CARD_NUMBER_SQL, DISTINCT_ORDERS_SQL, NAME_EDGE_SPACE_SQL
 from arcwallet.plans.sales import LOCAL_DAY_SQL
 from arcwallet.session import checkpoint_root, fresh_run_dir
 from arcwallet.sources.ledger import append_ledger, write_once
@@ -55,7 +55,7 @@ RECHARGE_CHECKOUT_SQL = f"""
 WITH n AS (SELECT *, {CARD_NUMBER_SQL} AS num FROM {DISTINCT_ORDERS_SQL}),
      v AS (SELECT *, '{{' || upper(hex(num)) || '}}' AS rfid FROM n
            WHERE num IS NOT NULL AND name IS NOT NULL
-             AND regexp_replace(name, '^\\s+|\\s+$', '', 'g') <> ''
+             AND regexp_replace(name, {NAME_EDGE_SPACE_SQL}, '', 'g') <> ''
              AND (package_amount IS NOT NULL OR amount > 0)),
      p AS (SELECT amount, arg_min(bonus_amount, id) AS bonus FROM packages GROUP BY amount),
      pr AS (SELECT v.event_id, v.ts, v.rfid,

@@ -11,6 +11,8 @@ from arcwallet.sources.tables import load
 DISTINCT_ORDERS_SQL = "(SELECT DISTINCT ON (event_id) * FROM recharge_orders ORDER BY event_id)"
 # Card number from scanner digits, in SQL.
 CARD_NUMBER_SQL = "TRY_CAST(NULLIF(regexp_replace(card_scan, '[^0-9]', '', 'g'), '') AS BIGINT)"
+# White space (ASCII and Unicode separators) at either end of a name, in SQL.
+NAME_EDGE_SPACE_SQL = r"'^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$'"
 
 
 def _orders(spark, tables_dir):
@@ -51,7 +53,7 @@ VALIDATE_RECHARGES_SQL = f"""
 SELECT event_id, reason IS NULL AS accepted, reason FROM (
   SELECT event_id,
          CASE WHEN {CARD_NUMBER_SQL} IS NULL THEN 'NO_CARD'
-              WHEN name IS NULL OR regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN 'NO_NAME'
+              WHEN name IS NULL OR regexp_replace(name, {NAME_EDGE_SPACE_SQL}, '', 'g') = '' THEN 'NO_NAME'
               WHEN package_amount IS NULL AND COALESCE(amount <= 0, TRUE) THEN 'NO_AMOUNT'
          END AS reason
   FROM {DISTINCT_ORDERS_SQL})

@@ -172,3 +172,13 @@ def test_dashboard_figures_from_daily_table(spark):
     assert {k: got[k] for k in kpis} == kpis
     assert {k: got[f"{k}_customers"] for k in counts} == counts
     assert got["projected"] == sales.projected_sales(payments, "2024-03-12").first()["projected"]
+
+
+def test_order_checks_treat_unicode_spaces_as_blank(spark):
+    # Made-up till orders for the test.
+    rows = [(1, "12", " ", None, 100), (2, "12", "\t", None, 100), (3, "12", " x ", None, 100),
+            (4, "", "A", 500, None), (5, "12", "A", None, 0), (6, "12", "A", 0, None)]
+    df = spark.createDataFrame(rows, "event_id long, card_scan string, name string, "
+                                     "package_amount long, amount long")
+    got = {r.event_id: r.reason for r in orders.validate_recharges(df).collect()}
+    assert got == {1: "NO_NAME", 2: "NO_NAME", 3: None, 4: "NO_CARD", 5: "NO_AMOUNT", 6: None}
