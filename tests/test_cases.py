@@ -176,7 +176,7 @@ def test_dashboard_figures_from_daily_table(spark):
 
 def test_order_checks_treat_unicode_spaces_as_blank(spark):
     # Made-up till orders for the test.
-    rows = [(1, "12", " ", None, 100), (2, "12", "\t", None, 100), (3, "12", " x ", None, 100),
+    rows = [(1, "12", "\u00a0\u2003", None, 100), (2, "12", "\t", None, 100), (3, "12", " x ", None, 100),
             (4, "", "A", 500, None), (5, "12", "A", None, 0), (6, "12", "A", 0, None)]
     df = spark.createDataFrame(rows, "event_id long, card_scan string, name string, "
                                      "package_amount long, amount long")
