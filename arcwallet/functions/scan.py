@@ -79,3 +79,35 @@ def sized_blocks(df: DataFrame, keys: list[str], ts: str, block: str = "blk",
     return (df.join(stats, on=keys, how="inner")
             .withColumn(block, F.floor((sec - F.col("_t0")) / F.col("_w")).cast("bigint"))
             .drop("_t0", "_w"))
+
+
+def running_sum_and_max(df: DataFrame, keys: list[str], block: str, order: list[str],
+                        value: str, sum_out: str, max_out: str, prev_max_out: str) -> DataFrame:
+    """Running sum ``P`` of ``value`` per key, and the running maximum of ``P``.
+
+    Adds ``sum_out`` (``P_k``, inclusive), ``max_out`` (max of ``P_j`` for
+    ``j <= k``) and ``prev_max_out`` (for ``j < k``; null on a key's first
+    row), all in one blocked pass: each block contributes its sum and its
+    largest inner prefix, a window over the small per-block table turns those
+    into offsets, and windows inside each block finish the job.
+    """
+    inside = Window.partitionBy(*keys, block).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = inside.rowsBetween(Window.unboundedPreceding, -1)
+    local = (df.withColumn("_v", F.coalesce(F.col(value), F.lit(0)))
+             .withColumn("_l", F.sum("_v").over(upto)))
+    per_block = local.groupBy(*keys, block).agg(F.sum("_v").alias("_s"), F.max("_l").alias("_x"))
+    earlier = (Window.partitionBy(*keys).orderBy(block)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (per_block
+               .withColumn("_off", F.coalesce(F.sum("_s").over(earlier), F.lit(0)))
+               .withColumn("_mprev", F.max(F.col("_off") + F.col("_x")).over(earlier))
+               .select(*keys, block, "_off", "_mprev"))
+    joined = local.join(offsets, on=[*keys, block], how="inner")
+    return (joined
+            .withColumn(sum_out, F.col("_off") + F.col("_l"))
+            .withColumn("_lm", F.max("_l").over(upto))
+            .withColumn("_lmp", F.max("_l").over(before_row))
+            .withColumn(max_out, F.greatest(F.col("_mprev"), F.col("_off") + F.col("_lm")))
+            .withColumn(prev_max_out, F.greatest(F.col("_mprev"), F.col("_off") + F.col("_lmp")))
+            .drop("_v", "_l", "_off", "_mprev", "_lm", "_lmp"))

@@ -27,14 +27,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcwallet.functions.cards import reader_reply
 from arcwallet.functions.joins import broadcast_bounded
-from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS, running_sums,
-                                      sized_blocks, time_block)
+from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS,
+                                      running_sum_and_max, running_sums, sized_blocks,
+                                      time_block)
 from arcwallet.operators.taps import distinct_events, judge_taps, opening_wallets, parse_taps
 from arcwallet.session import checkpoint_root, ship_package
 
@@ -272,9 +273,9 @@ def debit_wallets(plays: DataFrame, customers: DataFrame,
     ``main' = max(main - price, -1)`` and lets the bonus pay the rest.  The
     whole sequence has a closed form: with ``P`` the running price sum and
     ``M`` its running maximum, ``main_k = max(main0 - P_k, M_k - P_k - 1)`` and
-    ``bonus_k = main0 + bonus0 - P_k - main_k``, so it is two running sums
-    computed in time blocks (no per-customer sequential pass).  Plays of
-    unknown customers are skipped.
+    ``bonus_k = main0 + bonus0 - P_k - main_k``, so it is a running sum and
+    a running maximum computed in time blocks (no per-customer sequential
+    pass).  Plays of unknown customers are skipped.
     """
     opening = (customers.groupBy("id")
                .agg(F.min_by(F.struct("balance_main", "balance_bonus"), F.col("id")).alias("c"))
@@ -283,8 +284,8 @@ def debit_wallets(plays: DataFrame, customers: DataFrame,
                        F.coalesce(F.col("c.balance_bonus"), F.lit(0)).cast("bigint").alias("bonus0")))
     p = (plays.join(opening, "customer_id", "inner")
          .withColumn("blk", time_block("created_at", block_seconds)))
-    s = running_sums(p, ["customer_id"], "blk", ["created_at", "id"], {"P": "price"})
-    m = _running_max(s, "P")
+    m = running_sum_and_max(p, ["customer_id"], "blk", ["created_at", "id"], "price",
+                            "P", "M", "M_prev")
 
     def main_at(total_price, running_max):
         return F.greatest(F.col("main0") - total_price, running_max - total_price - F.lit(1))
@@ -302,22 +303,6 @@ def debit_wallets(plays: DataFrame, customers: DataFrame,
                       "bonus_debited", "main_after", "bonus_after")
 
 
-def _running_max(df: DataFrame, col: str) -> DataFrame:
-    """Add ``M`` (running max of ``col``, inclusive) and ``M_prev`` (exclusive)
-    per customer, in two levels like ``running_sums``."""
-    keys, block, order = ["customer_id"], "blk", ["created_at", "id"]
-    per_block = df.groupBy(*keys, block).agg(F.max(col).alias("_bm"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(*keys, block, F.max("_bm").over(before).alias("_om"))
-    inside = Window.partitionBy(*keys, block).orderBy(*order)
-    j = df.join(offsets, [*keys, block])
-    incl = inside.rowsBetween(Window.unboundedPreceding, 0)
-    excl = inside.rowsBetween(Window.unboundedPreceding, -1)
-    return (j.withColumn("M", F.greatest(F.col("_om"), F.max(col).over(incl)))
-            .withColumn("M_prev", F.greatest(F.col("_om"), F.max(col).over(excl)))
-            .drop("_om"))
-
-
 # Kinds of wallet events, in the order they apply when they share a time.
 TOPUP, REFUND, TAP = 0, 1, 2
 _REPLAY_FIELDS = [("rfid", T.StringType()), ("kind", T.IntegerType()),

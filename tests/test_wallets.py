@@ -129,7 +129,7 @@ def test_debit_wallets_matches_fold(spark):
     plays, main0 = [], {1: -5, 2: 30, 3: 0, 4: 1000}
     for i in range(400):
         cust = 1 if rng.random() < 0.4 else rng.choice([1, 2, 3, 4, 5])
-        plays.append((i, cust, rng.choice([0, 10, 50, 120]),
+        plays.append((i, cust, rng.choice([0, 10, 50, 120, -30]),
                       T0 + timedelta(seconds=rng.randrange(0, 3 * 86400))))
     pdf = spark.createDataFrame(plays, "id long, customer_id long, price long, "
                                        "created_at timestamp")
