@@ -77,13 +77,16 @@ def opening_wallets(customers: DataFrame) -> DataFrame:
                         F.coalesce("balance_bonus", F.lit(0)).cast("bigint").alias("bonus0"))
 
 
-def judge_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame) -> DataFrame:
+def screen_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
+                dedupe: bool = True) -> DataFrame:
     """Parse taps once per event and attach the wallet and the reader.
 
     Adds ``rfid, device_mac, customer_id, main0, bonus0, setup_id, price,
     game_name`` and ``error`` (malformed, unknown card, unusable reader).
+    ``dedupe=False`` leaves resends in (streams drop them in their state
+    instead of keeping every event id seen).
     """
-    parsed = parse_taps(distinct_events(taps))
+    parsed = parse_taps(distinct_events(taps) if dedupe else taps)
     wallets = opening_wallets(customers)
     readers = broadcast_bounded(readers)
     joined = (parsed.join(wallets, "rfid", "left")
@@ -94,13 +97,13 @@ def judge_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame) -> Dat
 
 
 def authorize_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame) -> DataFrame:
-    """Judge each tap against the opening wallet alone.
+    """Decide each tap against the opening wallet alone.
 
     ERROR when malformed, the card is unknown or the reader cannot charge;
     APPROVED when main + bonus covers the price; DECLINED otherwise.  Earlier
     taps do not change the wallet here (see ``settle_taps`` for that).
     """
-    j = judge_taps(taps, customers, readers)
+    j = screen_taps(taps, customers, readers)
     balance = (F.col("main0") + F.col("bonus0")).cast("bigint")
     decision = (F.when(F.col("error"), F.lit("ERROR"))
                 .when(balance >= F.col("price"), F.lit("APPROVED"))

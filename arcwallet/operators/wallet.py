@@ -36,7 +36,7 @@ from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.functions.scan import (DEFAULT_BLOCK_ROWS, DEFAULT_BLOCK_SECONDS,
                                       running_sum_and_max, running_sums, sized_blocks,
                                       time_block)
-from arcwallet.operators.taps import distinct_events, judge_taps, opening_wallets, parse_taps
+from arcwallet.operators.taps import distinct_events, screen_taps, opening_wallets, parse_taps
 from arcwallet.session import checkpoint_root, ship_package
 
 _TABLE = T.StructType([
@@ -136,7 +136,7 @@ def _replay_sorted(batches):
 
 def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Judge every tap against the running wallet of its card and debit it.
+    """Decide every tap against the running wallet of its card and debit it.
 
     Taps of a card apply in ``(ts, event_id)`` order, starting from the
     lowest-id customer with that card id.  One row per distinct event with
@@ -147,9 +147,9 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     ship_package(taps.sparkSession)
     checkpoint_root(taps.sparkSession)
     readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
-    judged = judge_taps(taps, customers, readers).checkpoint(eager=True)
-    errors = judged.filter(F.col("error"))
-    ok = (judged.filter(~F.col("error"))
+    screened = screen_taps(taps, customers, readers).checkpoint(eager=True)
+    errors = screened.filter(F.col("error"))
+    ok = (screened.filter(~F.col("error"))
           .withColumn("t0", (F.col("main0") + F.col("bonus0")).cast("bigint"))
           .select("event_id", "ts", "rfid", "device_mac", "customer_id", "main0", "bonus0",
                   "t0", "setup_id", "price", "game_id", "game_name"))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arcwallet.functions.cards import reader_reply
-from arcwallet.operators.taps import judge_taps
+from arcwallet.operators.taps import screen_taps
 from arcwallet.operators.wallet import play_billing_rows
 from arcwallet.session import checkpoint_root, ship_package
 from arcwallet.sources.ledger import write_once
@@ -128,8 +128,8 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     """
     ship_package(taps.sparkSession)
     readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
-    judged = judge_taps(taps, customers, readers)
-    errors = judged.filter(F.col("error")).select(
+    screened = screen_taps(taps, customers, readers, dedupe=False)
+    errors = screened.filter(F.col("error")).select(
         "event_id", "ts", "rfid", "device_mac", "customer_id",
         *[F.lit(None).cast(t).alias(n) for n, t in _FIELDS[5:9]],
         F.lit("ERROR").alias("decision"),
@@ -137,7 +137,7 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
         F.lit("APPLIED").alias("status"))
     buckets = buckets or BUCKETS_PER_PARTITION * int(
         taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cards = (judged.filter(~F.col("error"))
+    cards = (screened.filter(~F.col("error"))
              .select("event_id", "ts", "rfid", "device_mac", "customer_id", "setup_id", "price",
                      "game_id", "game_name", "main0", "bonus0",
                      F.pmod(F.xxhash64("rfid"), F.lit(buckets)).alias("bucket"))
