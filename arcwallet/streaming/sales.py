@@ -60,11 +60,78 @@ def start_daily_sales(spark: SparkSession, source: str, out_dir: str, checkpoint
     return writer.start()
 
 
-def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest figures of each (local day, customer) written by the stream."""
-    rows = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch_id=*")
+def _child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers N of the committed sub-folders ``<prefix>N`` of ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("local_day", "customer_id")
             .agg(F.max_by(F.struct("transactions", "sales"), F.col("batch_id")).alias("r"))
             .select(F.col("local_day").cast("date").alias("local_day"), "customer_id",
                     F.col("r.transactions").alias("transactions"),
                     F.col("r.sales").alias("sales")))
+
+
+def _rows_since(spark: SparkSession, out_dir: str, after: int) -> DataFrame | None:
+    """Batch rows with a batch id above ``after``, plus the newest snapshot."""
+    ids = [i for i in _child_ids(spark, out_dir, "batch_id=") if i > after]
+    parts = []
+    if ids:
+        parts.append(spark.read.parquet(*[f"{out_dir}/batch_id={i}" for i in ids])
+                     .select("local_day", "customer_id", "transactions", "sales", "batch_id"))
+    if after >= 0:
+        parts.append(spark.read.parquet(f"{out_dir}/snapshots/upto={after}")
+                     .withColumn("batch_id", F.lit(after).cast("bigint"))
+                     .select("local_day", "customer_id", "transactions", "sales", "batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest figures of each (local day, customer) written by the stream.
+
+    Reads the newest compacted snapshot and only the batches written after
+    it, so the read does not grow with the age of the stream.
+    """
+    snaps = _child_ids(spark, f"{out_dir}/snapshots", "upto=")
+    rows = _rows_since(spark, out_dir, snaps[-1] if snaps else -1)
+    if rows is None:
+        return spark.createDataFrame([], "local_day date, customer_id bigint, "
+                                         "transactions bigint, sales bigint")
+    return _latest(rows)
+
+
+def compact_daily_sales(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold all committed batches into a new snapshot ``snapshots/upto=N``.
+
+    Safe to run while the stream is writing (later batches stay outside the
+    snapshot) and to rerun; nothing is deleted.  Returns N, or None when
+    there is nothing to compact.
+    """
+    ids = _child_ids(spark, out_dir, "batch_id=")
+    if not ids:
+        return None
+    snaps = _child_ids(spark, f"{out_dir}/snapshots", "upto=")
+    last = ids[-1]
+    if snaps and snaps[-1] >= last:
+        return snaps[-1]
+    rows = _rows_since(spark, out_dir, snaps[-1] if snaps else -1)
+    rows = rows.filter(F.col("batch_id") <= last)
+    write_once(_latest(rows), f"{out_dir}/snapshots/upto={last}")
+    return last

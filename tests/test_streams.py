@@ -99,10 +99,14 @@ def test_late_tap_goes_to_rejected_output(spark, tmp_path):
 def test_daily_sales_stream_equals_batch(spark, tmp_path):
     folder = sample_dir("sf0.001")
     src = str(tmp_path / "src")
-    _split_by_time(os.path.join(folder, "payments.parquet"), "created_at", src, 3)
+    table = os.path.join(folder, "payments.parquet")
+    _split_by_time(table, "created_at", src, 3, order=[0, 1])
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     sales.start_daily_sales(spark, src, out, cp, processing_time=None,
                             max_files_per_trigger=1).awaitTermination()
+    assert sales.compact_daily_sales(spark, out) is not None
+    _split_by_time(table, "created_at", src, 3, order=[2])      # arrives after compaction
+    sales.start_daily_sales(spark, src, out, cp, processing_time=None).awaitTermination()
     sales.start_daily_sales(spark, src, out, cp, processing_time=None).awaitTermination()
     got = sorted(map(tuple, sales.current_daily_sales(spark, out).collect()))
     want = (load(spark, folder, "payments").filter(is_live())
