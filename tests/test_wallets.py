@@ -242,3 +242,40 @@ def test_replay_conserves_money(spark):
         charges = sum(r.amount for r in rows if r.rfid == card and r.decision == "APPROVED")
         assert total == opening.get(card, 0) + credits - charges
     assert closing["{NEW}"] == 100
+
+
+def _made_up_events(seed: int, n: int = 700):
+    """Made-up wallet events: a hot card with a third of them, top-ups and refunds
+    mixed in, a card without a wallet, a negative opening balance, unusable readers."""
+    rng = random.Random(seed)
+    cards = ["{HOT}", "{A}", "{B}", "{NEW}", "{NEG}"]
+    opening = {"{HOT}": (900, 80), "{A}": (0, 0), "{B}": (5000, 10), "{NEG}": (-50, 20)}
+    rows = []
+    for eid in range(1, n + 1):
+        card = "{HOT}" if rng.random() < 0.34 else rng.choice(cards)
+        ts = T0 + timedelta(seconds=rng.randrange(0, 86400 * 4))
+        r = rng.random()
+        if r < 0.08:
+            kind, amount, usable = wallet.TOPUP, rng.choice([300, 1120, 3550, 13000]), True
+        elif r < 0.12:
+            kind, amount, usable = wallet.REFUND, rng.choice([50, 120]), True
+        else:
+            kind, amount = wallet.TAP, rng.choice([0, 50, 120, 250, None])
+            usable = amount is not None and rng.random() > 0.05
+        main0, bonus0 = opening.get(card, (None, None))
+        rows.append((card, kind, eid, ts, amount, usable, main0, bonus0, card in opening))
+    return rows
+
+
+@pytest.mark.parametrize("seed,block_rows,n_states", [(5, 50_000, 16384), (6, 9, 16384),
+                                                      (7, 11, 300), (9, 9, 60)])
+def test_parallel_replay_equals_serial_fold(spark, seed, block_rows, n_states):
+    rows = _made_up_events(seed)
+    ev = spark.createDataFrame(rows, "rfid string, kind int, event_id long, ts timestamp, "
+                                     "amount long, usable boolean, main0 long, bonus0 long, "
+                                     "has_wallet boolean")
+    got = sorted(tuple(r) for r in wallet.replay_wallets(ev, block_rows=block_rows,
+                                                         n_states=n_states).collect())
+    want = sorted(tuple(r) for r in wallet.replay_wallets_serial(ev).collect())
+    assert got == want
+    assert len(got) == len(rows)
