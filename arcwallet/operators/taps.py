@@ -77,17 +77,19 @@ def opening_wallets(customers: DataFrame) -> DataFrame:
                         F.coalesce("balance_bonus", F.lit(0)).cast("bigint").alias("bonus0"))
 
 
-def screen_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
-                dedupe: bool = True) -> DataFrame:
+def screen_taps(taps: DataFrame, customers: DataFrame | None, readers: DataFrame,
+                dedupe: bool = True, wallets: DataFrame | None = None) -> DataFrame:
     """Parse taps once per event and attach the wallet and the reader.
 
     Adds ``rfid, device_mac, customer_id, main0, bonus0, setup_id, price,
     game_name`` and ``error`` (malformed, unknown card, unusable reader).
     ``dedupe=False`` leaves resends in (streams drop them in their state
-    instead of keeping every event id seen).
+    instead of keeping every event id seen).  ``wallets`` may pass opening
+    wallets computed once (see ``opening_wallets``) instead of ``customers``.
     """
     parsed = parse_taps(distinct_events(taps) if dedupe else taps)
-    wallets = opening_wallets(customers)
+    if wallets is None:
+        wallets = opening_wallets(customers)
     readers = broadcast_bounded(readers)
     joined = (parsed.join(wallets, "rfid", "left")
               .join(readers, "device_mac", "left"))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arcwallet.functions.cards import reader_reply
-from arcwallet.operators.taps import screen_taps
+from arcwallet.operators.taps import opening_wallets, screen_taps
 from arcwallet.operators.wallet import play_billing_rows
 from arcwallet.session import checkpoint_root, ship_package
 from arcwallet.sources.ledger import write_once
@@ -128,7 +128,11 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     """
     ship_package(taps.sparkSession)
     readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
-    screened = screen_taps(taps, customers, readers, dedupe=False)
+    # The static sides are fixed for the life of the stream: compute the
+    # opening wallets once instead of re-aggregating customers every trigger.
+    checkpoint_root(taps.sparkSession)
+    wallets = opening_wallets(customers).checkpoint(eager=True)
+    screened = screen_taps(taps, None, readers, dedupe=False, wallets=wallets)
     errors = screened.filter(F.col("error")).select(
         "event_id", "ts", "rfid", "device_mac", "customer_id",
         *[F.lit(None).cast(t).alias(n) for n, t in _FIELDS[5:9]],
