@@ -182,3 +182,31 @@ def test_order_checks_treat_unicode_spaces_as_blank(spark):
                                      "package_amount long, amount long")
     got = {r.event_id: r.reason for r in orders.validate_recharges(df).collect()}
     assert got == {1: "NO_NAME", 2: "NO_NAME", 3: None, 4: "NO_CARD", 5: "NO_AMOUNT", 6: None}
+
+
+def test_approximate_daily_customers_stay_within_bounds(spark):
+    from arcwallet.operators.venues import approx_daily_customers
+    payments = load(spark, sample_dir("sf0.1"), "payments")
+    approx = approx_daily_customers(payments)
+    exact = (payments.filter(F.col("is_deleted") == "NO")
+             .groupBy("center_code", local_day("created_at").alias("local_day"))
+             .agg(F.countDistinct("customer_id").alias("exact")))
+    rows = approx.join(exact, ["center_code", "local_day"], "full_outer").collect()
+    assert rows and all(r.customers is not None and r.exact is not None for r in rows)
+    for r in rows:
+        if r.exact <= 100:
+            assert r.customers == r.exact
+        else:
+            assert abs(r.customers - r.exact) <= 0.05 * r.exact
+
+
+def test_approximate_daily_customers_on_large_groups(spark):
+    from arcwallet.operators.venues import approx_daily_customers
+    n = 50_000
+    big = (spark.range(n).select(F.col("id").alias("customer_id"))
+           .withColumn("center_code", F.when(F.col("customer_id") % 5 == 0, "C2").otherwise("C1"))
+           .withColumn("created_at", F.lit(utc(2024, 3, 1, 6)).cast("timestamp"))
+           .withColumn("is_deleted", F.lit("NO")))
+    got = {r.center_code: r.customers for r in approx_daily_customers(big).collect()}
+    for center, exact in (("C1", n * 4 // 5), ("C2", n // 5)):
+        assert abs(got[center] - exact) <= 0.05 * exact
