@@ -125,7 +125,8 @@ _GAME_STATE = T.StructType([
 
 def _fold_game(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one game's changes in order, starting from its current row."""
-    base = pdf[pdf["kind"] == 0]
+    base = pdf[pdf["kind"] == 0].sort_values(["game_name", "status", "updated_by"],
+                                             na_position="first", kind="mergesort")
     exists = len(base) > 0
     if exists:
         row = base.iloc[0]
