@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwallet.functions.joins import broadcast_bounded, lowest_id_per_key
@@ -141,3 +141,32 @@ def hourly_tap_load(taps: DataFrame, devices: DataFrame, tz: str = VENUE_TZ) ->
             .groupBy("center_code", "local_hour")
             .agg(F.count(F.lit(1)).cast("bigint").alias("taps"),
                  F.countDistinct("rfid").cast("bigint").alias("cards")))
+
+
+def refunds_by_staff(billing: DataFrame, start, end, tz: str = VENUE_TZ) -> DataFrame:
+    """Refund audit: per staff member, refunds granted, amount and customers.
+
+    Counts live refunded rows whose refund time falls on a local day of the
+    range; ``refund_by`` is compared exactly (null is its own group).
+    """
+    rows = billing.filter(is_live() & (F.col("is_refund") == "YES")
+                          & on_days("refund_at", start, end, tz))
+    return rows.groupBy("refund_by").agg(
+        F.count(F.lit(1)).cast("bigint").alias("refunds"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"),
+        F.countDistinct("customer_id").cast("bigint").alias("customers"))
+
+
+def package_mix(payments: DataFrame, start, end, tz: str = VENUE_TZ) -> DataFrame:
+    """Top-up mix per venue: count and revenue per top-up amount, and its share
+    of the venue's top-up revenue over local days ``start``..``end``.
+
+    The share is a window over the small per-(venue, amount) aggregate.
+    """
+    live = payments.filter(on_days("created_at", start, end, tz) & is_live()
+                           & F.col("recharge_amount").isNotNull())
+    per = (live.groupBy("center_code", F.col("recharge_amount").alias("amount"))
+           .agg(F.count(F.lit(1)).cast("bigint").alias("topups"),
+                F.sum("recharge_amount").cast("bigint").alias("revenue")))
+    total = F.sum("revenue").over(Window.partitionBy("center_code"))
+    return per.withColumn("share", F.when(total > 0, F.col("revenue") / total * 100.0))

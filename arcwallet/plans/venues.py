@@ -124,3 +124,43 @@ SELECT COALESCE(d.center_code, 'UNKNOWN') AS center_code,
 FROM v LEFT JOIN d ON d.device_mac = v.device_mac
 GROUP BY 1, 2
 """
+
+
+def refunds_by_staff_report(spark: SparkSession, tables_dir: str,
+                            window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Refunds granted per staff member over the report window."""
+    return (venues.refunds_by_staff(load(spark, tables_dir, "billing"), window.start, window.end,
+                                    window.tz)
+            .orderBy(F.col("amount").desc(), "refund_by"))
+
+
+REFUNDS_BY_STAFF_SQL = """
+SELECT refund_by, COUNT(*) AS refunds, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS amount,
+       COUNT(DISTINCT customer_id) AS customers
+FROM billing
+WHERE is_deleted = 'NO' AND is_refund = 'YES'
+  AND refund_at >= TIMESTAMPTZ '2024-01-31 18:30:00+00'
+  AND refund_at < TIMESTAMPTZ '2024-03-31 18:30:00+00'
+GROUP BY refund_by
+"""
+
+
+def package_mix_report(spark: SparkSession, tables_dir: str,
+                       window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Top-up count, revenue and revenue share per venue and amount."""
+    return (venues.package_mix(load(spark, tables_dir, "payments"), window.start, window.end,
+                               window.tz)
+            .orderBy("center_code", F.col("revenue").desc(), "amount"))
+
+
+PACKAGE_MIX_SQL = f"""
+WITH per AS (SELECT center_code, recharge_amount AS amount, COUNT(*) AS topups,
+                    CAST(SUM(recharge_amount) AS BIGINT) AS revenue
+             FROM payments
+             WHERE is_deleted = 'NO' AND recharge_amount IS NOT NULL AND {IN_RANGE_SQL}
+             GROUP BY 1, 2)
+SELECT center_code, amount, topups, revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY center_code) > 0
+            THEN revenue::DOUBLE / SUM(revenue) OVER (PARTITION BY center_code) * 100 END AS share
+FROM per
+"""

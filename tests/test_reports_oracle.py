@@ -127,6 +127,10 @@ CASES = [
      ["center_code", "cards", "outstanding", "dormant_cards", "dormant_outstanding"]),
     ("hourly_tap_load", pv.hourly_tap_load_report, pv.HOURLY_TAP_LOAD_SQL,
      ["center_code", "local_hour", "taps", "cards"]),
+    ("refunds_by_staff", pv.refunds_by_staff_report, pv.REFUNDS_BY_STAFF_SQL,
+     ["refund_by", "refunds", "amount", "customers"]),
+    ("package_mix", pv.package_mix_report, pv.PACKAGE_MIX_SQL,
+     ["center_code", "amount", "topups", "revenue", "share"]),
 ]
 
 
