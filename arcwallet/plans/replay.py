@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arcwallet.operators import orders as od
 from arcwallet.operators import refunds as rf
 from arcwallet.operators import taps as tp
-from arcwallet.operators import wallet
+from arcwallet.operators import replay as rp
 from arcwallet.sources.tables import load
 
 
@@ -20,19 +20,19 @@ def replay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      load(spark, tables_dir, "billing"), customers)
     readers = tp.reader_map(load(spark, tables_dir, "devices"), load(spark, tables_dir, "setups"),
                             load(spark, tables_dir, "games"))
-    return wallet.wallet_events(load(spark, tables_dir, "taps"), accepted, applied, customers,
+    return rp.wallet_events(load(spark, tables_dir, "taps"), accepted, applied, customers,
                                 readers)
 
 
 def replay_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wallet event with its decision and the wallet before and after."""
-    kind = (F.when(F.col("kind") == wallet.TOPUP, "TOPUP")
-            .when(F.col("kind") == wallet.REFUND, "REFUND").otherwise("TAP"))
-    return (wallet.replay_wallets(replay_events(spark, tables_dir))
+    kind = (F.when(F.col("kind") == rp.TOPUP, "TOPUP")
+            .when(F.col("kind") == rp.REFUND, "REFUND").otherwise("TAP"))
+    return (rp.replay_wallets(replay_events(spark, tables_dir))
             .withColumn("kind", kind))
 
 
 def replay_closing_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing wallet of every card after the replay."""
-    return wallet.replay_closing_wallets(
-        wallet.replay_wallets(replay_events(spark, tables_dir)))
+    return rp.replay_closing_wallets(
+        rp.replay_wallets(replay_events(spark, tables_dir)))

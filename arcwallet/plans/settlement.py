@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcwallet.operators import taps as tp
-from arcwallet.operators import wallet
+from arcwallet.operators.settlement import closing_wallets, play_billing_rows, settle_taps
 from arcwallet.plans.taps import DISTINCT_TAPS_SQL, MAC_SQL, READERS_SQL, RFID_SQL, WALLETS_SQL
 from arcwallet.session import checkpoint_root
 from arcwallet.sources.ledger import write_once
@@ -31,7 +31,7 @@ def _readers(spark, tables_dir):
 def settle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settled taps (checkpointed): decisions plus balances and reader details."""
     checkpoint_root(spark)
-    settled = wallet.settle_taps(load(spark, tables_dir, "taps"),
+    settled = settle_taps(load(spark, tables_dir, "taps"),
                                  load(spark, tables_dir, "customers"), _readers(spark, tables_dir))
     return settled.checkpoint(eager=True)
 
@@ -46,8 +46,8 @@ def tap_settlement_job(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     settled = settle(spark, tables_dir)
     paths = {k: f"{out_dir}/{k}" for k in ("decisions", "billing", "customers")}
     write_once(settled.select(*DECISION_COLUMNS), paths["decisions"])
-    write_once(wallet.play_billing_rows(settled), paths["billing"])
-    write_once(wallet.closing_wallets(load(spark, tables_dir, "customers"), settled),
+    write_once(play_billing_rows(settled), paths["billing"])
+    write_once(closing_wallets(load(spark, tables_dir, "customers"), settled),
                paths["customers"])
     return paths
 

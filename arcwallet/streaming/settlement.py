@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arcwallet.functions.cards import reader_reply
 from arcwallet.operators.taps import opening_wallets, screen_taps
-from arcwallet.operators.wallet import play_billing_rows
+from arcwallet.operators.settlement import play_billing_rows
 from arcwallet.session import checkpoint_root, ship_package
 from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import read_tap_stream

@@ -12,7 +12,7 @@ from arcwallet.functions.periods import local_day
 from arcwallet.operators import billing as bill
 from arcwallet.operators import customers as cust
 from arcwallet.operators import games, orders, sales
-from arcwallet.operators.wallet import debit_wallets
+from arcwallet.operators.debits import debit_wallets
 from arcwallet.sources.tables import load
 from tests.conftest import sample_dir
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arcwallet.functions.periods import local_day
 from arcwallet.functions.plays import is_live
 from arcwallet.operators import taps as tp
-from arcwallet.operators import wallet
+from arcwallet.operators.settlement import settle_taps
 from arcwallet.sources.tables import load
 from arcwallet.streaming import landing, sales, settlement
 from tests.conftest import sample_dir
@@ -74,7 +74,7 @@ def test_settlement_stream_equals_batch_and_restarts(spark, tmp_path):
     cols = ["event_id", "decision", "price", "balance_before", "main_after", "bonus_after",
             "response"]
     got = sorted(map(tuple, settlement.read_decisions(spark, out).select(*cols).collect()))
-    batch = wallet.settle_taps(spark.read.parquet(*files), customers, readers)
+    batch = settle_taps(spark.read.parquet(*files), customers, readers)
     assert got == sorted(map(tuple, batch.select(*cols).collect()))
     billing = spark.read.parquet(f"{out}/billing/batch_id=*")
     assert billing.count() == billing.select("id").distinct().count()

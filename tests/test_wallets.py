@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from arcwallet.operators import orders as od
 from arcwallet.operators import refunds as rf
-from arcwallet.operators import wallet
+from arcwallet.operators import replay
+from arcwallet.operators.debits import debit_wallets
+from arcwallet.operators.settlement import settle_taps
 from arcwallet.sources.ledger import append_ledger
 from arcwallet.functions.periods import local_day
 
@@ -87,7 +89,7 @@ def test_settle_taps_matches_sequential_fold(spark, seed, block_rows):
     cdf = spark.createDataFrame(customers, "id long, rfid string, balance_main long, "
                                            "balance_bonus long")
     got = {r.event_id: (r.decision, r.main_after, r.bonus_after)
-           for r in wallet.settle_taps(tdf, cdf, _readers(spark), block_rows=block_rows).collect()}
+           for r in settle_taps(tdf, cdf, _readers(spark), block_rows=block_rows).collect()}
     assert got == _fold(taps, customers)
 
 
@@ -102,7 +104,7 @@ def test_settlement_does_not_depend_on_partitioning(spark):
         results = []
         for n in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append(sorted(tuple(r) for r in wallet.settle_taps(
+            results.append(sorted(tuple(r) for r in settle_taps(
                 tdf, cdf, _readers(spark), block_rows=9).drop("ts").collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
@@ -120,7 +122,7 @@ def test_sequential_approval_example(spark):
     tdf = spark.createDataFrame(taps, "event_id long, ts timestamp, message string, "
                                       "device_ip string")
     got = [(r.decision, r.main_after) for r in
-           wallet.settle_taps(tdf, cdf, readers).orderBy("event_id").collect()]
+           settle_taps(tdf, cdf, readers).orderBy("event_id").collect()]
     assert got == [("APPROVED", 20), ("DECLINED", 20), ("APPROVED", 0)]
 
 
@@ -136,7 +138,7 @@ def test_debit_wallets_matches_fold(spark):
     cdf = spark.createDataFrame([(k, v, 40) for k, v in main0.items()],
                                 "id long, balance_main long, balance_bonus long")
     got = {r.id: (r.main_after, r.bonus_after, r.main_debited, r.bonus_debited)
-           for r in wallet.debit_wallets(pdf, cdf, block_seconds=3600).collect()}
+           for r in debit_wallets(pdf, cdf, block_seconds=3600).collect()}
     want, state = {}, {k: [v, 40] for k, v in main0.items()}
     for pid, cust, price, _ts in sorted(plays, key=lambda r: (r[3], r[0])):
         if cust not in state:
@@ -229,10 +231,10 @@ def test_replay_conserves_money(spark):
     refunds = spark.createDataFrame([(1, 9003, T0 + timedelta(days=2), 50)],
                                     "customer_id long, event_id long, refund_at timestamp, "
                                     "amount long")
-    events = wallet.wallet_events(tdf, topups, refunds, cdf, _readers(spark))
-    decisions = wallet.replay_wallets(events)
+    events = replay.wallet_events(tdf, topups, refunds, cdf, _readers(spark))
+    decisions = replay.replay_wallets(events)
     closing = {r.rfid: r.balance_main + r.balance_bonus
-               for r in wallet.replay_closing_wallets(decisions).collect()}
+               for r in replay.replay_closing_wallets(decisions).collect()}
     rows = decisions.collect()
     opening = {}
     for cid, rfid, main, bonus in sorted(customers):
@@ -256,11 +258,11 @@ def _made_up_events(seed: int, n: int = 700):
         ts = T0 + timedelta(seconds=rng.randrange(0, 86400 * 4))
         r = rng.random()
         if r < 0.08:
-            kind, amount, usable = wallet.TOPUP, rng.choice([300, 1120, 3550, 13000]), True
+            kind, amount, usable = replay.TOPUP, rng.choice([300, 1120, 3550, 13000]), True
         elif r < 0.12:
-            kind, amount, usable = wallet.REFUND, rng.choice([50, 120]), True
+            kind, amount, usable = replay.REFUND, rng.choice([50, 120]), True
         else:
-            kind, amount = wallet.TAP, rng.choice([0, 50, 120, 250, None])
+            kind, amount = replay.TAP, rng.choice([0, 50, 120, 250, None])
             usable = amount is not None and rng.random() > 0.05
         main0, bonus0 = opening.get(card, (None, None))
         rows.append((card, kind, eid, ts, amount, usable, main0, bonus0, card in opening))
@@ -274,8 +276,8 @@ def test_parallel_replay_equals_serial_fold(spark, seed, block_rows, n_states):
     ev = spark.createDataFrame(rows, "rfid string, kind int, event_id long, ts timestamp, "
                                      "amount long, usable boolean, main0 long, bonus0 long, "
                                      "has_wallet boolean")
-    got = sorted(tuple(r) for r in wallet.replay_wallets(ev, block_rows=block_rows,
+    got = sorted(tuple(r) for r in replay.replay_wallets(ev, block_rows=block_rows,
                                                          n_states=n_states).collect())
-    want = sorted(tuple(r) for r in wallet.replay_wallets_serial(ev).collect())
+    want = sorted(tuple(r) for r in replay.replay_wallets_serial(ev).collect())
     assert got == want
     assert len(got) == len(rows)
