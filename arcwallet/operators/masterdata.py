@@ -123,38 +123,54 @@ _GAME_STATE = T.StructType([
 ])
 
 
-def _fold_game(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one game's changes in order, starting from its current row."""
-    base = pdf[pdf["kind"] == 0].sort_values(["game_name", "status", "updated_by"],
-                                             na_position="first", kind="mergesort")
-    exists = len(base) > 0
-    if exists:
-        row = base.iloc[0]
-        name, status, by, at = row["game_name"], row["status"], row["updated_by"], row["ts"]
-    else:
-        name = status = by = at = None
-    applied = 0
-    ch = pdf[pdf["kind"] == 1].sort_values(["ts", "change_id"], kind="mergesort")
-    for r in ch.itertuples(index=False):
-        if r.action == "CREATE":
-            if r.valid and not exists:
-                exists, name, status, by, at = True, r.game_name.strip(" "), r.status, r.updated_by, r.ts
-                applied += 1
-        elif not exists:
-            continue
-        elif r.action == "UPDATE":
-            if r.valid:
-                name, status, by, at = r.game_name.strip(" "), r.status, r.updated_by, r.ts
-                applied += 1
-        elif r.action == "TOGGLE":
-            status = "INACTIVE" if status == "ACTIVE" else "ACTIVE"
-            by, at = r.updated_by, r.ts
-            applied += 1
-        elif r.action == "DELETE":
-            exists, applied = False, applied + 1
-    gid = pdf["gid"].iloc[0]
-    return pd.DataFrame([{"id": gid, "game_name": name, "status": status, "updated_by": by,
-                          "updated_at_dt": at, "exists": exists, "applied": applied}])
+def _fold_games(batches):
+    """Apply each game's changes in order, streaming games sorted by id.
+
+    Rows arrive sorted by ``(gid, kind, ts, change_id)``: the current game
+    row (kind 0, the first of repeated rows by name, status and author) and
+    then its changes (kind 1).  Only the current game's state is held.
+    """
+    names = [f.name for f in _GAME_STATE.fields]
+    out: list[tuple] = []
+    cur = None
+    state: list = []
+
+    def emit():
+        if cur is not None:
+            out.append((cur, *state))
+
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if r.gid != cur:
+                emit()
+                cur = r.gid
+                if r.kind == 0:
+                    state = [r.game_name, r.status, r.updated_by, r.ts, True, 0]
+                    continue
+                state = [None, None, None, None, False, 0]
+            if r.kind == 0:
+                continue
+            name, status, by, at, exists, applied = state
+            if r.action == "CREATE":
+                if r.valid and not exists:
+                    state = [r.game_name.strip(" "), r.status, r.updated_by, r.ts, True,
+                             applied + 1]
+            elif not exists:
+                continue
+            elif r.action == "UPDATE":
+                if r.valid:
+                    state = [r.game_name.strip(" "), r.status, r.updated_by, r.ts, True,
+                             applied + 1]
+            elif r.action == "TOGGLE":
+                state = [name, "INACTIVE" if status == "ACTIVE" else "ACTIVE", r.updated_by,
+                         r.ts, True, applied + 1]
+            elif r.action == "DELETE":
+                state = [name, status, by, at, False, applied + 1]
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=names)
+            out = []
+    emit()
+    yield pd.DataFrame(out, columns=names)
 
 
 def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,9 +179,10 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     CREATE and UPDATE must pass ``game_change_checks``; CREATE inserts an id
     that does not exist, UPDATE renames and sets the status, TOGGLE flips
     ACTIVE to INACTIVE (anything else to ACTIVE), DELETE removes the row.
-    Changes to absent ids do nothing.  Each game's history is folded in its
-    own group (admin changes per game are few).  Returns the new games
-    snapshot and the rejected changes with their errors.
+    Changes to absent ids do nothing.  Games are hash-partitioned by id and
+    each partition is folded in one sorted pass, holding one game's state at a
+    time.  Returns the new games snapshot and the rejected changes with their
+    errors.
     """
     ship_package(changes.sparkSession)
     checked = game_change_checks(changes)
@@ -180,7 +197,14 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
                         F.col("updated_at_dt").alias("ts"),
                         F.lit(None).cast("string").alias("action"), "game_name", "status",
                         "updated_by", F.lit(True).alias("valid"))
-    folded = (base.unionByName(ch).groupBy("gid").applyInPandas(_fold_game, _GAME_STATE)
+    n_parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order_ts = F.when(F.col("kind") == 1, F.col("ts"))
+    folded = (base.unionByName(ch).withColumn("o_ts", order_ts)
+              .repartition(n_parts, "gid")
+              .sortWithinPartitions("gid", "kind", "o_ts", "change_id", "game_name", "status",
+                                    "updated_by")
+              .drop("o_ts")
+              .mapInPandas(_fold_games, _GAME_STATE)
               .filter(F.col("exists")))
     old = games.drop("game_name", "status", "updated_by", "updated_at_dt")
     snapshot = (folded.drop("exists", "applied").join(old, "id", "left")
