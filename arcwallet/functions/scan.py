@@ -111,3 +111,23 @@ def running_sum_and_max(df: DataFrame, keys: list[str], block: str, order: list[
             .withColumn(max_out, F.greatest(F.col("_mprev"), F.col("_off") + F.col("_lm")))
             .withColumn(prev_max_out, F.greatest(F.col("_mprev"), F.col("_off") + F.col("_lmp")))
             .drop("_v", "_l", "_off", "_mprev", "_lm", "_lmp"))
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest group of ``keys`` (0 when empty): one small job."""
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
+
+def blocks_for(df: DataFrame, keys: list[str], ts: str, block: str = "blk",
+               target_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, bool]:
+    """Block numbers for ``df`` and whether any key spans several blocks.
+
+    When no key has more than ``target_rows`` rows every key is one block
+    (number 0) and no per-key statistics are joined back; otherwise this is
+    ``sized_blocks``.
+    """
+    if largest_group(df, keys) <= target_rows:
+        return (df.withColumn(block, F.lit(0).cast("bigint"))
+                .withColumn("n_blocks", F.lit(1).cast("bigint")), False)
+    return sized_blocks(df, keys, ts, block, target_rows), True

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcwallet.functions.joins import broadcast_bounded
-from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, sized_blocks
+from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, blocks_for
 from arcwallet.operators.taps import distinct_events, opening_wallets, parse_taps
 from arcwallet.session import checkpoint_root, ship_package
 
@@ -271,10 +271,13 @@ def replay_wallets(events: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
             .withColumn("t0", F.coalesce(F.col("main0") + F.col("bonus0"), F.lit(0)))
             .withColumn("m0", F.coalesce(F.col("main0"), F.lit(0)))
             .select("rfid", "kind", "event_id", "ts", "amount", "t0", "m0"))
-    live = sized_blocks(live, ["rfid"], "ts", "blk", block_rows)
+    live, split = blocks_for(live, ["rfid"], "ts", "blk", block_rows)
     cols = ["rfid", "kind", "event_id", "ts", "amount", "blk"]
     single = (live.filter(F.col("n_blocks") == 1)
               .select(*cols, F.col("t0").alias("start_t"), F.col("m0").alias("start_m")))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not split:
+        return _fold_from_starts(single, n_parts).unionByName(errors)
     multi = live.filter(F.col("n_blocks") > 1)
     tables = (multi.select("rfid", "blk", "kind", "event_id", "ts", "amount")
               .groupBy("rfid", "blk").applyInPandas(_replay_table(n_states), _REPLAY_TABLE))
@@ -287,14 +290,16 @@ def replay_wallets(events: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
     serial = (multi.filter(F.col("fallback"))
               .select("rfid", "kind", "event_id", "ts", "amount", F.lit(0).cast("bigint")
                       .alias("blk"), F.col("t0").alias("start_t"), F.col("m0").alias("start_m")))
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    replayed = (single.unionByName(chained).unionByName(serial)
-                .repartition(n_parts, "rfid", "blk")
-                .sortWithinPartitions("rfid", "blk", "ts", "kind", "event_id")
-                .mapInPandas(_replay_from_starts, REPLAY_OUTPUT))
+    replayed = _fold_from_starts(single.unionByName(chained).unionByName(serial), n_parts)
     return replayed.unionByName(errors)
 
 
+def _fold_from_starts(rows: DataFrame, n_parts: int) -> DataFrame:
+    return (rows.repartition(n_parts, "rfid", "blk")
+            .sortWithinPartitions("rfid", "blk", "ts", "kind", "event_id")
+            .mapInPandas(_replay_from_starts, REPLAY_OUTPUT))
+
+
 def replay_closing_wallets(decisions: DataFrame) -> DataFrame:
     """Closing wallet of each card: the state after its last applied event."""
     return (decisions.filter(F.col("decision") != "ERROR")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arcwallet.functions.cards import reader_reply
-from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, running_sums, sized_blocks
+from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, blocks_for, running_sums
 from arcwallet.operators.taps import screen_taps
 from arcwallet.session import checkpoint_root, ship_package
 
@@ -150,13 +150,30 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
           .withColumn("t0", (F.col("main0") + F.col("bonus0")).cast("bigint"))
           .select("event_id", "ts", "rfid", "device_mac", "customer_id", "main0", "bonus0",
                   "t0", "setup_id", "price", "game_id", "game_name"))
-    ok = sized_blocks(ok, ["rfid"], "ts", "blk", block_rows)
+    ok, split = blocks_for(ok, ["rfid"], "ts", "blk", block_rows)
 
     carry = [name for name, _ in _CARRY]
     # A card in a single block is folded from its opening wallet directly.
     single = (ok.filter(F.col("n_blocks") == 1)
               .select(*carry, "blk", F.col("t0").alias("start_state"),
                       F.lit(False).alias("start_flag")))
+    n_parts = int(taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if split:
+        settled = _settle_split_cards(ok, single, readers, carry, n_parts)
+    else:
+        settled = _fold_blocks(single, n_parts).select(*_SETTLED_COLS)
+    return _finish_settlement(settled, errors)
+
+
+def _fold_blocks(rows: DataFrame, n_parts: int) -> DataFrame:
+    return (rows.repartition(n_parts, "rfid", "blk")
+            .sortWithinPartitions("rfid", "blk", "ts", "event_id")
+            .mapInPandas(_replay_sorted, _TAIL_OUT))
+
+
+def _settle_split_cards(ok: DataFrame, single: DataFrame, readers: DataFrame,
+                        carry: list[str], n_parts: int) -> DataFrame:
+    """Settle when some cards span several blocks (see the module notes)."""
     # A busy card cut into several blocks: the fast prefix (approved while the
     # opening total covers the running price sum) is a running sum ...
     multi = ok.filter(F.col("n_blocks") > 1)
@@ -184,13 +201,12 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     starts = tables.join(first, "rfid").groupBy("rfid").applyInPandas(_chain_blocks, _STARTS)
     chained = (tail.join(starts, ["rfid", "blk"])
                .select(*carry, "blk", "start_state", "start_flag"))
-    n_parts = int(taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replayed = (single.unionByName(chained)
-                .repartition(n_parts, "rfid", "blk")
-                .sortWithinPartitions("rfid", "blk", "ts", "event_id")
-                .mapInPandas(_replay_sorted, _TAIL_OUT))
-    settled = fast.select(*_SETTLED_COLS).unionByName(replayed.select(*_SETTLED_COLS))
+    replayed = _fold_blocks(single.unionByName(chained), n_parts)
+    return fast.select(*_SETTLED_COLS).unionByName(replayed.select(*_SETTLED_COLS))
+
 
+def _finish_settlement(settled: DataFrame, errors: DataFrame) -> DataFrame:
+    """Decisions, balances and replies from the settled totals and the errors."""
     def main_of(t, flag):
         return F.when(flag, F.greatest(t - F.col("bonus0"), F.lit(-1))).otherwise(F.col("main0"))
     main_before = main_of(F.col("t_before"), F.col("flag_before"))
