@@ -32,23 +32,30 @@ def time_block(ts: str | Column, block_seconds: int = DEFAULT_BLOCK_SECONDS) ->
 
 
 def running_sums(df: DataFrame, keys: list[str], block: str, order: list[str],
-                 sums: dict[str, str | Column], inclusive: bool = True) -> DataFrame:
+                 sums: dict[str, str | Column], inclusive: bool = True,
+                 one_block: bool = False) -> DataFrame:
     """Add running sums per ``keys`` in ``(block, *order)`` order.
 
     ``sums`` maps an output column to the value summed.  ``block`` must be
     non-decreasing along ``order`` within a key (a time bucket of the first
     order column).  With ``inclusive=False`` a row's own value is left out.
-    Null values count as 0.
+    Null values count as 0.  ``one_block=True`` (every key is a single
+    block, see ``blocks_for``) skips the block offsets.
     """
     vals = {out: (F.col(v) if isinstance(v, str) else v) for out, v in sums.items()}
     base = df.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{o}") for o, c in vals.items()])
-    per_block = base.groupBy(*keys, block).agg(
-        *[F.sum(f"_v_{o}").alias(f"_b_{o}") for o in vals])
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *keys, block,
-        *[F.coalesce(F.sum(f"_b_{o}").over(before), F.lit(0)).alias(f"_o_{o}") for o in vals])
-    joined = base.join(offsets, on=[*keys, block], how="inner")
+    if one_block:
+        joined = base.select("*", *[F.lit(0).cast("bigint").alias(f"_o_{o}") for o in vals])
+    else:
+        per_block = base.groupBy(*keys, block).agg(
+            *[F.sum(f"_v_{o}").alias(f"_b_{o}") for o in vals])
+        before = (Window.partitionBy(*keys).orderBy(block)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = per_block.select(
+            *keys, block,
+            *[F.coalesce(F.sum(f"_b_{o}").over(before), F.lit(0)).alias(f"_o_{o}")
+              for o in vals])
+        joined = base.join(offsets, on=[*keys, block], how="inner")
     upto = 0 if inclusive else -1
     inside = (Window.partitionBy(*keys, block).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, upto))

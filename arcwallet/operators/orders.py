@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arcwallet.functions.cards import card_key, card_low32, card_number
 from arcwallet.functions.joins import broadcast_bounded, lowest_id_per_key
-from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, running_sums, sized_blocks
+from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, blocks_for, running_sums
 from arcwallet.operators.taps import distinct_events, opening_wallets
 
 GST_RATE_PERCENT = 18
@@ -120,9 +120,10 @@ def recharge_credits(orders: DataFrame, customers: DataFrame, packages: DataFram
     priced = price_orders(checked.filter(F.col("accepted")), packages)
     wallets = opening_wallets(customers).select("rfid", "customer_id", "main0")
     joined = priced.join(wallets, "rfid", "left")
-    blocked = sized_blocks(joined, ["rfid"], "ts", "blk", block_rows or DEFAULT_BLOCK_ROWS)
+    blocked, split = blocks_for(joined, ["rfid"], "ts", "blk", block_rows or DEFAULT_BLOCK_ROWS)
     seq = running_sums(blocked, ["rfid"], "blk", ["ts", "event_id"],
-                       {"prior_credit": "credit", "prior_orders": F.lit(1)}, inclusive=False)
+                       {"prior_credit": "credit", "prior_orders": F.lit(1)}, inclusive=False,
+                       one_block=not split)
     tax = tax_columns(F.col("amount"))
     accepted = (seq
                 .withColumn("is_new", F.col("customer_id").isNull() & (F.col("prior_orders") == 0))

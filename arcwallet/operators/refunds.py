@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arcwallet.functions.periods import VENUE_TZ, as_date, local_midnight, on_days
 from arcwallet.functions.plays import is_live, refundable_play
-from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, running_sums, sized_blocks
+from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, blocks_for, running_sums
 
 LARGE_REFUND = 1000
 
@@ -82,9 +82,10 @@ def refund_decisions(requests: DataFrame, billing: DataFrame, customers: DataFra
                     F.min_by("balance_bonus", F.col("id")).alias("bonus0"))
                .withColumnRenamed("id", "customer_id"))
     good = good.join(opening, "customer_id", "left")
-    blocked = sized_blocks(good, ["customer_id"], "ts", "blk", block_rows or DEFAULT_BLOCK_ROWS)
+    blocked, split = blocks_for(good, ["customer_id"], "ts", "blk",
+                                block_rows or DEFAULT_BLOCK_ROWS)
     seq = running_sums(blocked, ["customer_id"], "blk", ["ts", "event_id"],
-                       {"prior": "amount"}, inclusive=False)
+                       {"prior": "amount"}, inclusive=False, one_block=not split)
     applied = (seq.withColumn("main_before", (F.coalesce("main0", F.lit(0)) + F.col("prior"))
                               .cast("bigint"))
                .withColumn("main_after", (F.col("main_before") + F.col("amount")).cast("bigint"))

@@ -14,6 +14,8 @@ from arcwallet.operators import replay
 from arcwallet.operators.debits import debit_wallets
 from arcwallet.operators.settlement import settle_taps
 from arcwallet.sources.ledger import append_ledger
+from arcwallet.sources.tables import load
+from tests.conftest import sample_dir
 from arcwallet.functions.periods import local_day
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -281,3 +283,22 @@ def test_parallel_replay_equals_serial_fold(spark, seed, block_rows, n_states):
     want = sorted(tuple(r) for r in replay.replay_wallets_serial(ev).collect())
     assert got == want
     assert len(got) == len(rows)
+
+
+def test_running_balances_do_not_depend_on_block_size(spark):
+    folder = sample_dir("sf0.01")
+    customers = load(spark, folder, "customers")
+    orders, packages = load(spark, folder, "recharge_orders"), load(spark, folder, "packages")
+    requests, billing = load(spark, folder, "refund_requests"), load(spark, folder, "billing")
+    cols = ["event_id", "rfid", "is_new", "pre_main", "post_main"]
+    whole = sorted(map(tuple, od.recharge_credits(orders, customers, packages)[0]
+                       .select(*cols).collect()))
+    split = sorted(map(tuple, od.recharge_credits(orders, customers, packages, block_rows=2)[0]
+                       .select(*cols).collect()))
+    assert whole == split
+    rcols = ["billing_id", "main_before", "main_after"]
+    whole = sorted(map(tuple, rf.refund_decisions(requests, billing, customers)[0]
+                       .select(*rcols).collect()))
+    split = sorted(map(tuple, rf.refund_decisions(requests, billing, customers, block_rows=1)[0]
+                       .select(*rcols).collect()))
+    assert whole == split
