@@ -90,7 +90,7 @@ def _replay_partition(batches):
 
 
 def replay_wallets_serial(events: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Reference replay: one sorted fold per card (see ``replay_wallets``).
+    """Plain replay: one sorted fold per card, the baseline for ``replay_wallets``.
 
     Every event gets a decision (taps: APPROVED, DECLINED or ERROR; credits:
     CREDITED) with the wallet before and after.  A declined tap changes

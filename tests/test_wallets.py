@@ -54,7 +54,7 @@ def _made_up_taps(seed: int, n: int = 600):
 
 
 def _fold(taps, customers):
-    """Sequential reference: one wallet per card, taps in (ts, event_id) order."""
+    """Expected results from a plain loop: one wallet per card, taps in (ts, event_id) order."""
     wallets = {}
     for cid, rfid, main, bonus in sorted(customers):
         wallets.setdefault(rfid, [main, bonus or 0])
