@@ -49,7 +49,8 @@ def append_ledger(spark: SparkSession, batch: DataFrame, path: str,
                    .join(touched.select(guid).filter(F.col(guid).isNotNull()), guid, "left_anti"))
     checkpoint_root(spark)
     new = new.checkpoint(eager=True)
-    new.write.mode("append").partitionBy(partition_col).parquet(path)
+    (new.hint("rebalance", partition_col)
+     .write.mode("append").partitionBy(partition_col).parquet(path))
     return new
 
 

@@ -43,7 +43,10 @@ def land_batch(batch: DataFrame, out_dir: str, tz: str = VENUE_TZ) -> None:
                              ("quarantine", ~F.col("valid"), QUARANTINE_COLUMNS)):
         path = f"{out_dir}/{name}"
         rows = _new_only(spark, parsed.filter(cond).select(*cols), path, span["lo"], span["hi"])
-        rows.write.mode("append").partitionBy("local_day").parquet(path)
+        # Rebalance by day: each day folder gets few, well-sized files, and
+        # adaptive execution splits a very busy day across tasks.
+        (rows.hint("rebalance", "local_day")
+         .write.mode("append").partitionBy("local_day").parquet(path))
 
 
 def read_landed(spark: SparkSession, out_dir: str, name: str = "clean") -> DataFrame:
