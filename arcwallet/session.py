@@ -41,9 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     reach.  Only a local-mode session without the setting gets a fresh
     folder of its own, which is then recorded in the session.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
