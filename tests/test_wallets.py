@@ -302,3 +302,14 @@ def test_running_balances_do_not_depend_on_block_size(spark):
     split = sorted(map(tuple, rf.refund_decisions(requests, billing, customers, block_rows=1)[0]
                        .select(*rcols).collect()))
     assert whole == split
+
+
+def test_write_once_skips_committed_outputs(spark, tmp_path):
+    from arcwallet.sources.ledger import committed, write_once
+    path = str(tmp_path / "batch_id=7")
+    df = spark.range(5)
+    assert not committed(spark, path)
+    assert write_once(df, path) is True
+    assert committed(spark, path)
+    assert write_once(spark.range(50), path) is False
+    assert spark.read.parquet(path).count() == 5
