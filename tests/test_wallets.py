@@ -13,7 +13,7 @@ from arcwallet.operators import refunds as rf
 from arcwallet.operators import replay
 from arcwallet.operators.debits import debit_wallets
 from arcwallet.operators.settlement import settle_taps
-from arcwallet.sources.ledger import append_ledger
+from arcwallet.sources.ledger import append_ledger, committed, write_once
 from arcwallet.sources.tables import load
 from tests.conftest import sample_dir
 from arcwallet.functions.periods import local_day
@@ -305,7 +305,6 @@ def test_running_balances_do_not_depend_on_block_size(spark):
 
 
 def test_write_once_skips_committed_outputs(spark, tmp_path):
-    from arcwallet.sources.ledger import committed, write_once
     path = str(tmp_path / "batch_id=7")
     df = spark.range(5)
     assert not committed(spark, path)
