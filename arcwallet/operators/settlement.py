@@ -18,6 +18,8 @@ taps:
   small per-block tables are chained per card, and each block is then
   replayed from its known start state.  No task ever sees more than one
   block of one card.
+* When no card has more than ``block_rows`` taps (found by one small
+  aggregate), every card is a single block and only the sorted fold runs.
 
 Negative prices would break the bounded tail, so readers whose setup has a
 negative price count as unusable (ERROR).
