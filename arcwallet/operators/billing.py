@@ -94,13 +94,20 @@ def play_revenue(billing: DataFrame, as_of, tz: str = BILLING_TZ,
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("revenue"))
 
 
-def _ranked_games(billing: DataFrame, since: datetime, k: int, ascending: bool) -> DataFrame:
+def _ranked_games(billing: DataFrame, since: datetime, k: int, ascending: bool,
+                  by: list[str] | None = None) -> DataFrame:
+    keys = list(by or [])
     revenue = (billing.filter((F.col("created_at") >= F.lit(since)) & is_live() & rank_play())
-               .groupBy("log_game")
+               .groupBy(*keys, "log_game")
                .agg(F.sum("amount").cast("bigint").alias("revenue"))
                .filter(F.col("revenue") > 0))
     order = [F.col("revenue").asc() if ascending else F.col("revenue").desc(),
              F.col("log_game").asc()]
+    if keys:
+        # One ranking per venue: a window over the small (venue, game) aggregate.
+        ranked = revenue.withColumn(
+            "rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.filter(F.col("rank") <= k).select(*keys, "rank", "log_game", "revenue")
     top = revenue.orderBy(*order).limit(k)
     # ``top`` holds at most k rows, so an unpartitioned window over it is cheap.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -108,17 +115,19 @@ def _ranked_games(billing: DataFrame, since: datetime, k: int, ascending: bool)
 
 
 def top_games(billing: DataFrame, as_of, days: int = 1, k: int = 5,
-              tz: str = BILLING_TZ) -> DataFrame:
-    """The ``k`` highest-revenue games since midnight of ``as_of - days``."""
+              tz: str = BILLING_TZ, by: list[str] | None = None) -> DataFrame:
+    """The ``k`` highest-revenue games since midnight of ``as_of - days``
+    (per ``by`` group, for example per venue, when given)."""
     since = local_midnight(as_date(as_of) - timedelta(days=days), tz)
-    return _ranked_games(billing, since, k, ascending=False)
+    return _ranked_games(billing, since, k, ascending=False, by=by)
 
 
 def lowest_games(billing: DataFrame, as_of, days: int = 30, k: int = 5,
-                 tz: str = BILLING_TZ) -> DataFrame:
-    """The ``k`` lowest-revenue games played since midnight of ``as_of - days``."""
+                 tz: str = BILLING_TZ, by: list[str] | None = None) -> DataFrame:
+    """The ``k`` lowest-revenue games played since midnight of ``as_of - days``
+    (per ``by`` group when given)."""
     since = local_midnight(as_date(as_of) - timedelta(days=days), tz)
-    return _ranked_games(billing, since, k, ascending=True)
+    return _ranked_games(billing, since, k, ascending=True, by=by)
 
 
 def recent_billing(billing: DataFrame, n: int = 50) -> DataFrame:

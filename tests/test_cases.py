@@ -210,3 +210,15 @@ def test_approximate_daily_customers_on_large_groups(spark):
     got = {r.center_code: r.customers for r in approx_daily_customers(big).collect()}
     for center, exact in (("C1", n * 4 // 5), ("C2", n // 5)):
         assert abs(got[center] - exact) <= 0.05 * exact
+
+
+def test_top_games_per_venue(spark):
+    billing = load(spark, sample_dir("sf0.01"), "billing")
+    per = bill.top_games(billing, "2024-03-12", k=3, by=["center_code"]).collect()
+    assert per and all(1 <= r["rank"] <= 3 for r in per)
+    for center in {r.center_code for r in per}:
+        mine = sorted((r["rank"], -r.revenue, r.log_game) for r in per if r.center_code == center)
+        assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
+        assert [m[1] for m in mine] == sorted(m[1] for m in mine)
+    whole = bill.top_games(billing, "2024-03-12", k=5).collect()
+    assert [r["rank"] for r in whole] == list(range(1, len(whole) + 1))
