@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcwallet.functions.cards import mac_of, reader_reply, rfid_of
-from arcwallet.functions.periods import local_day
+from arcwallet.functions.periods import in_period, local_day
 from arcwallet.operators import billing as bill
 from arcwallet.operators import customers as cust
 from arcwallet.operators import games, orders, sales
 from arcwallet.operators.debits import debit_wallets
+from arcwallet.operators.venues import approx_daily_customers
 from arcwallet.sources.tables import load
 from tests.conftest import sample_dir
 
@@ -185,7 +186,6 @@ def test_order_checks_treat_unicode_spaces_as_blank(spark):
 
 
 def test_approximate_daily_customers_stay_within_bounds(spark):
-    from arcwallet.operators.venues import approx_daily_customers
     payments = load(spark, sample_dir("sf0.1"), "payments")
     approx = approx_daily_customers(payments)
     exact = (payments.filter(F.col("is_deleted") == "NO")
@@ -201,7 +201,6 @@ def test_approximate_daily_customers_stay_within_bounds(spark):
 
 
 def test_approximate_daily_customers_on_large_groups(spark):
-    from arcwallet.operators.venues import approx_daily_customers
     n = 50_000
     big = (spark.range(n).select(F.col("id").alias("customer_id"))
            .withColumn("center_code", F.when(F.col("customer_id") % 5 == 0, "C2").otherwise("C1"))
@@ -222,3 +221,20 @@ def test_top_games_per_venue(spark):
         assert [m[1] for m in mine] == sorted(m[1] for m in mine)
     whole = bill.top_games(billing, "2024-03-12", k=5).collect()
     assert [r["rank"] for r in whole] == list(range(1, len(whole) + 1))
+
+
+def test_period_presets(spark):
+    # Instants around local midnights at +05:30 (18:30 UTC the day before).
+    rows = [(1, utc(2024, 3, 11, 18, 29, 59)), (2, utc(2024, 3, 11, 18, 30)),
+            (3, utc(2024, 3, 10, 18, 30)), (4, utc(2024, 2, 29, 18, 29)),
+            (5, utc(2024, 1, 31, 18, 30)), (6, utc(2024, 3, 12, 18, 30))]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp")
+
+    def ids(period, **kw):
+        return sorted(r.id for r in in_period(df, period, as_of="2024-03-12", **kw).collect())
+    assert ids("today") == [2]
+    assert ids("yesterday") == [1, 3]
+    assert ids("this_month") == [1, 2, 3]
+    assert ids("last_month") == [4, 5]
+    assert ids("custom", start="2024-02-29", end="2024-03-12") == [1, 2, 3, 4]
+    assert ids("today", tz="UTC") == [6]
