@@ -238,3 +238,18 @@ def test_period_presets(spark):
     assert ids("last_month") == [4, 5]
     assert ids("custom", start="2024-02-29", end="2024-03-12") == [1, 2, 3, 4]
     assert ids("today", tz="UTC") == [6]
+
+
+def test_per_venue_billing_figures_add_up(spark):
+    billing = load(spark, sample_dir("sf0.01"), "billing")
+    whole = bill.billing_kpis(billing, "2024-03-12").first().asDict()
+    per = bill.billing_kpis(billing, "2024-03-12", by=["center_code"]).drop("center_code")
+    summed = per.agg(*[F.sum(c).alias(c) for c in per.columns]).first().asDict()
+    for k in whole:
+        if k == "projected":
+            assert abs(summed[k] - whole[k]) < 1e-6 * max(1.0, abs(whole[k]))
+        else:
+            assert summed[k] == whole[k]
+    revenue = bill.play_revenue(billing, "2024-03-12", by=["center_code"])
+    assert (revenue.agg(F.sum("revenue")).first()[0]
+            == bill.play_revenue(billing, "2024-03-12").first()["revenue"])
