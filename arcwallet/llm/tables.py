@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +37,21 @@ def file_text(path: str) -> str:
     """A vocabulary file, read where the job is planned and sent along with it."""
     with open(path, encoding="utf-8") as f:
         return f.read()
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def regroup(df: DataFrame, partitions: int, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+            schema: str) -> DataFrame:
+    """Send every row to the task that its column ``to`` names, and run ``fn`` once per task."""
+    return map_batches(df.repartitionById(partitions, "to"), fn, schema)
+
+
+def packets(to: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Split parallel arrays by receiver, so that one row carries all that goes to it."""
+    order = np.argsort(to, kind="stable")
+    receivers, at = np.unique(to[order], return_index=True)
+    for receiver, lo, hi in zip(receivers.tolist(), at.tolist(), [*at[1:].tolist(), len(to)], strict=True):
+        yield receiver, [c[order[lo:hi]] for c in columns]

@@ -120,7 +120,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         if span > size:
             return mix(total + np.uint64(size))
         half = span // 2
-        power = mix(power[:-half]) * _MUL + power[half:]
+        power = mix(mix(power[:-half]) * _MUL + power[half:])
 
 
 def windows_inside(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
