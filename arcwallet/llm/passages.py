@@ -34,7 +34,7 @@ from arcwallet.llm.words import Words, find_words, text_slices, window_hashes, w
 
 WINDOW = 20
 PHRASE = 8
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 10_000_000
 _PACKET = "to int, sender int, payload binary"
 
 
