@@ -32,6 +32,7 @@ SHINGLE = 5
 COMMON_SHARE = 0.001
 CHUNK_BYTES = 24_000_000
 LONGEST = 4             # largest number of matches asked for
+KEPT = 5                # bytes kept of each shingle hash while two sets are compared
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
 
 
@@ -167,57 +168,77 @@ def shared_entries(texts: DataFrame, common) -> DataFrame:
     return written(regroup(map_batches(texts.select("text", "doc_id"), send, "to int, payload binary"), n, meet, _SHARED), "shared")
 
 
+def _widened(rows: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(rows), 8), np.uint8)
+    out[:, :KEPT] = rows
+    return out.view(np.uint64).ravel()
+
+
 def _alike(size_a: str, size_b: str) -> str:
     return f"4 * least({size_a}, {size_b}) >= 3 * greatest({size_a}, {size_b})"
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set names that are similar enough, by their whole sets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> DataFrame:
+    """Pairs (a, b) of set names that are similar enough, by their whole sets.
+
+    ``first`` names one document for each set; only those in a pair are read again.
+    """
+    pairs = written(pairs, "pairs")
+    wanted = written(pairs.select(F.col("a").alias("name")).unionAll(pairs.select("b")).distinct().join(first, "name").select("doc_id"), "wanted")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in text_slices(batch.column(0)):
+                bounds, h = shingle_sets(data, offsets, *common.value)
+                kept = np.ascontiguousarray(h.view(np.uint8).reshape(-1, 8)[:, :KEPT])
+                rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), hi - lo,
+                                                        [None, pa.py_buffer(KEPT * bounds.astype(np.int64)), pa.py_buffer(kept)])
+                yield pa.RecordBatch.from_arrays([pa.array(set_names(bounds, h)), rows.cast(pa.binary())], ["name", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                both = int((y[at] == x).sum())
+                x, y = (np.frombuffer(v.as_buffer(), np.uint8).reshape(-1, KEPT) for v in (x, y))
+                both = len(x) + len(y) - len(np.unique(_widened(np.concatenate([x, y]))))
                 ok.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(ok, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
+    sets = written(map_batches(texts.join(wanted, "doc_id", "left_semi").select("text"), build, "name long, shingles binary"), "sets")
     full = (pairs.join(sets.select(F.col("name").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("name").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    return written(map_batches(full, run, "a long, b long"), "links")
+    return written(map_batches(full, compare, "a long, b long"), "links")
+
+
+def _demanded(x: str, y: str) -> str:
+    """Matches that two similar sets have in their prefixes.
+
+    They share 3/7 of their summed sizes at least, and what is not in both
+    prefixes lies behind one of them.
+    """
+    behind = ", ".join(f"ceil(3 * {s}.size / 4) - {s}.matches" for s in (x, y))
+    return f"ceil(3 * ({x}.size + {y}.size) / 7) - greatest({behind}, 0)"
 
 
 def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
     """Links that connect every two sets joined by a chain of similar sets."""
     shared = shared_entries(texts, common)
-    wanted = shared.select("name").distinct().join(names.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "name")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(0)):
-                bounds, h = shingle_sets(data, offsets, *common.value)
-                rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), hi - lo, [None, pa.py_buffer(8 * bounds.astype(np.int64)), pa.py_buffer(h)])
-                yield pa.RecordBatch.from_arrays([pa.array(set_names(bounds, h)), rows.cast(pa.binary())], ["name", "shingles"])
-
-    sets = written(map_batches(texts.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text"), run, "name long, shingles binary"), "sets")
-    hubs = (shared.where("name != hub").where(_alike("size", "hub_size"))
+    first = names.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    hubs = (shared.where("name != hub").where(_alike("size", "hub_size")).groupBy("name", "hub").agg(F.count("*").alias("n"))
+            .groupBy("name").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))      # the hub met most often
             .select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct())
-    links = verified(hubs, sets)
+    links = verified(hubs, texts, first, common)
     labels = components(links)
-    e = (shared.drop("hub", "hub_size").join(labels.withColumnRenamed("node", "name"), "name", "left")
-         .withColumn("label", F.coalesce("label", "name")))
-    e = written(e, "labelled")
+    e = written(shared.drop("hub", "hub_size").join(labels.withColumnRenamed("node", "name"), "name", "left")
+                .withColumn("label", F.coalesce("label", "name")), "labelled")
     mixed = (e.groupBy("h", "label").agg(F.count("*").alias("n")).groupBy("h")
              .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("h", "main"))
     mixed = written(e.join(mixed, "h"), "mixed")
     x, y = mixed.where("label != main").alias("x"), mixed.alias("y")
-    overlap, matches = "ceil(3 * (x.size + y.size) / 7)", "least(x.matches, y.matches)"
-    met = x.join(y, F.expr(f"x.h = y.h and x.label != y.label and (y.label = y.main or x.name < y.name) and {_alike('x.size', 'y.size')} "
-                           f"and x.place < x.size - {overlap} + {matches} and y.place < y.size - {overlap} + {matches}"))
-    pairs = (met.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"), F.expr(matches).alias("m"))
+    met = x.join(y, F.expr(f"x.h = y.h and x.label != y.label and (y.label = y.main or x.name < y.name) and {_alike('x.size', 'y.size')}"))
+    pairs = (met.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"), F.expr(_demanded("x", "y")).alias("m"))
              .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("m").alias("m")).where("n >= m").select("a", "b"))
-    return links.unionAll(verified(pairs, sets))
+    return links.unionAll(verified(pairs, texts, first, common))
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -247,6 +268,15 @@ def group_similar(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, the one with the smallest doc_id.
+
+    Rows with the same doc_id count as one document; rows without one stay.
+    """
+    others = written(group_similar(docs).where("component_id != doc_id").select("doc_id").distinct(), "copies")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents in the ``documents`` table."""
     return group_similar(read_table(spark, folder, "documents"))
