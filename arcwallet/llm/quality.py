@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwallet.llm.boosting import Trees, train
-from arcwallet.llm.tables import map_batches, read_table, written
+from arcwallet.llm.tables import filter_batches, map_batches, read_table, written
 from arcwallet.llm.textstats import FEATURES, features
 from arcwallet.llm.words import text_slices
 
@@ -76,6 +76,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
                        "doc_id long, held_out boolean, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score ``threshold`` or more."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(written(document_features(docs), "document-features"), labels))
+    return filter_batches(docs, lambda batch: np.concatenate(
+        [model.value.score(features(data, offsets)) >= threshold for _, _, data, offsets in text_slices(batch.column("text"))]))
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of the ``documents`` table, learnt from ``labels``."""
     return score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

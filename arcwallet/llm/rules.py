@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arcwallet.llm.tables import map_batches, read_table, written
+from arcwallet.llm.tables import filter_batches, map_batches, read_table, written
 from arcwallet.llm.textstats import N_CLASSES, base_counts, class_counts
 from arcwallet.llm.words import find_words, text_slices
 
@@ -112,6 +112,33 @@ def references(counts: DataFrame) -> dict[str, dict[str, np.ndarray]]:
     return found
 
 
+def verdicts(known: dict[str, dict[str, np.ndarray]], lang: np.ndarray, data: np.ndarray,
+             offsets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Base counts, base verdict, final verdict, and both distances of a slice of documents."""
+    n, classes = len(lang), class_counts(data, offsets)
+    base = base_counts(find_words(data, offsets), classes)
+    w = find_words(data, offsets, lower=True)
+    bucket, doc = _word_buckets(w.hashes), np.repeat(np.arange(n), np.diff(w.first))
+    far = np.full((2, n), np.inf)
+    strange = ~np.isin(lang, list(known))
+    for name, ref in known.items():
+        mine = (lang == name) | strange
+        if mine.any():
+            width = len(ref["counts"])
+            common = np.bincount(doc * width + ref["column"][bucket], minlength=n * width).reshape(-1, width)
+            pair = np.stack([jensen_shannon(classes, ref["classes"]), jensen_shannon(common, ref["counts"])])
+            far = np.where(mine & (pair.sum(axis=0) < far.sum(axis=0)), pair, far)
+    far[np.isinf(far)] = 0
+    failed, chars, words = base_failed(base), classes.sum(axis=1), base["n_words"]
+    kept = (~failed & ((chars < MIN_CHARS) | (far[0] <= allowed(MAX_CLASS_DISTANCE, chars)))
+            & ((words < MIN_COMMON_WORDS) | (far[1] <= allowed(MAX_WORD_DISTANCE, words))))
+    return base, failed, kept, far
+
+
+def _languages(column: pa.Array) -> np.ndarray:
+    return np.array(column.cast(pa.string()).fill_null("").to_pylist(), object)
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Base counts, distances and the verdict for every document.
 
@@ -119,33 +146,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     are empty and fail the base rules; a null or rare language is compared with
     the nearest reference; repeated rows each get a row.
     """
-    spark = docs.sparkSession
-    refs = spark.sparkContext.broadcast(references(written(language_counts(docs), "language-counts")))
+    refs = docs.sparkSession.sparkContext.broadcast(references(written(language_counts(docs), "language-counts")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = refs.value
         for batch in batches:
-            langs = np.array(batch.column(2).fill_null("").to_pylist(), object)
+            langs = _languages(batch.column(2))
             for lo, hi, data, offsets in text_slices(batch.column(1)):
-                lang = langs[lo:hi]
-                classes = class_counts(data, offsets)
-                base = base_counts(find_words(data, offsets), classes)
-                w = find_words(data, offsets, lower=True)
-                bucket, doc = _word_buckets(w.hashes), np.repeat(np.arange(hi - lo), np.diff(w.first))
-                far = np.full((2, hi - lo), np.inf)
-                strange = ~np.isin(lang, list(known))
-                for name, ref in known.items():
-                    mine = (lang == name) | strange
-                    if mine.any():
-                        width = len(ref["counts"])
-                        common = np.bincount(doc * width + ref["column"][bucket], minlength=(hi - lo) * width).reshape(-1, width)
-                        pair = np.stack([jensen_shannon(classes, ref["classes"]), jensen_shannon(common, ref["counts"])])
-                        far = np.where(mine & (pair.sum(axis=0) < far.sum(axis=0)), pair, far)
-                far[np.isinf(far)] = 0
-                failed = base_failed(base)
-                chars, words = classes.sum(axis=1), base["n_words"]
-                kept = (~failed & ((chars < MIN_CHARS) | (far[0] <= allowed(MAX_CLASS_DISTANCE, chars)))
-                        & ((words < MIN_COMMON_WORDS) | (far[1] <= allowed(MAX_WORD_DISTANCE, words))))
+                base, failed, kept, far = verdicts(refs.value, langs[lo:hi], data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), *(pa.array(base[c].astype(np.int64)) for c in BASE), pa.array(failed),
                      pa.array(kept), pa.array(far[0]), pa.array(far[1])],
@@ -156,6 +163,17 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                        "base_failed boolean, kept boolean, class_distance double, word_distance double")
 
 
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
+    refs = docs.sparkSession.sparkContext.broadcast(references(written(language_counts(docs), "language-counts")))
+
+    def keep(batch: pa.RecordBatch) -> np.ndarray:
+        langs = _languages(batch.column("lang"))
+        return np.concatenate([verdicts(refs.value, langs[lo:hi], data, offsets)[2] for lo, hi, data, offsets in text_slices(batch.column("text"))])
+
+    return filter_batches(docs, keep)
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution verdicts for the ``documents`` table."""
     return judge_documents(read_table(spark, folder, "documents"))

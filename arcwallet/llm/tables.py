@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from arcwallet.session import fresh_run_dir, ship_package
 
@@ -22,6 +24,15 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(fn, schema)
 
 
+def filter_batches(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Rows, with all columns, for which ``keep`` gives true."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(keep(batch)))
+    return map_batches(df, run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema))
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -55,3 +66,31 @@ def packets(to: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np
     receivers, at = np.unique(to[order], return_index=True)
     for receiver, lo, hi in zip(receivers.tolist(), at.tolist(), [*at[1:].tolist(), len(to)], strict=True):
         yield receiver, [c[order[lo:hi]] for c in columns]
+
+
+def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a number, gapless from 0, to the rows of each value of the integer column ``key``.
+
+    Every task numbers its own rows; the counts of the tasks before it are added
+    afterwards, so no task sees all rows of a value.
+    """
+    at, fields = df.columns.index(key), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(0, np.int64)
+        for batch in batches:
+            keys = batch.column(at).to_numpy()
+            counts = np.bincount(keys, minlength=len(seen))
+            seen = np.pad(seen, (0, len(counts) - len(seen)))
+            order = np.argsort(keys, kind="stable")
+            rank = np.empty(len(keys), np.int64)
+            rank[order] = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+            seen = seen + counts
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(keys), part, np.int32)), pa.array(rank)],
+                                             [*batch.schema.names, "_part", "_rank"])
+
+    rows = written(map_batches(df, run, f"{fields}, _part int, _rank long"), "numbered")
+    counts = rows.groupBy("_part", key).agg(F.count("*").alias("_n"))
+    upto = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    before = counts.select("_part", key, (F.sum("_n").over(upto) - F.col("_n")).alias("_before"))
+    return (rows.join(before, ["_part", key]).withColumn(name, F.col("_before") + F.col("_rank")).select(*df.columns, name))
