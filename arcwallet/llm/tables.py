@@ -62,6 +62,8 @@ def regroup(df: DataFrame, partitions: int, fn: Callable[[Iterator[pa.RecordBatc
 
 def packets(to: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Split parallel arrays by receiver, so that one row carries all that goes to it."""
+    if not len(to):
+        return
     order = np.argsort(to, kind="stable")
     receivers, at = np.unique(to[order], return_index=True)
     for receiver, lo, hi in zip(receivers.tolist(), at.tolist(), [*at[1:].tolist(), len(to)], strict=True):
