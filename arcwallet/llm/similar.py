@@ -11,6 +11,10 @@ earliest serves as hub, and all others are first compared with the hub alone.
 That joins large families of near copies by one link a member.  Pairs are then
 only formed between different groups, so no link between groups is missed and
 no family is expanded into all its pairs.
+
+Two cheap tests that no similar pair fails come before the exact comparison: a
+shared shingle must leave enough of both sets behind it, and short parity
+bitmaps of the sets must not differ in more places than similar sets can.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ CHUNK_BYTES = 24_000_000
 LONGEST = 4             # largest number of matches asked for
 KEPT = 5                # bytes kept of each shingle hash while two sets are compared
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
+BITMAP = [f"bits{k}" for k in range(8)]     # 64 bits each
 
 
 def raw_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +78,18 @@ def set_names(bounds: np.ndarray, h: np.ndarray) -> np.ndarray:
     return mix(np.diff(total) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parity_bitmaps(bounds: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Per set, whether an odd number of its shingles falls on each bit, as 64-bit numbers.
+
+    A shingle in only one of two sets changes one bit, so bitmaps differ in no
+    more places than sets do.
+    """
+    sets, bits = len(bounds) - 1, 64 * len(BITMAP)
+    at = np.repeat(np.arange(sets), np.diff(bounds)) * bits + (h % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(at, minlength=sets * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(sets, bits), axis=1).view(np.int64)
+
+
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of common shingles, sorted, and how common each is on a scale of 1 to 255.
 
@@ -126,7 +143,20 @@ def prefixes(bounds: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 _ENTRY = np.dtype([("h", "<u8"), ("name", "<i8"), ("size", "<i4"), ("place", "<i4"), ("matches", "<i4")])
-_SHARED = "h long, name long, size int, place int, matches int, hub long, hub_size int"
+_SHARED = "h long, name long, size int, place int, matches int, hub long, hub_size int, hub_place int"
+
+
+def _packed(entries: np.ndarray) -> bytes:
+    """Field after field, which compresses well: a document's entries follow each other."""
+    return b"".join(np.ascontiguousarray(entries[c]).tobytes() for c in _ENTRY.names)
+
+
+def _unpacked(payload: pa.Buffer) -> np.ndarray:
+    out, at = np.empty(payload.size // _ENTRY.itemsize, _ENTRY), 0
+    for c in _ENTRY.names:
+        out[c] = np.frombuffer(payload, _ENTRY[c], len(out), at)
+        at += out[c].nbytes
+    return out
 
 
 def shared_entries(texts: DataFrame, common) -> DataFrame:
@@ -144,10 +174,10 @@ def shared_entries(texts: DataFrame, common) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, _ in _chunks(batches, entries):
             for to, (some,) in packets((mix(found["h"]) % np.uint64(n)).astype(np.int32), found):
-                yield pa.RecordBatch.from_arrays([pa.array([to], pa.int32()), pa.array([some.tobytes()], pa.binary())], ["to", "payload"])
+                yield pa.RecordBatch.from_arrays([pa.array([to], pa.int32()), pa.array([_packed(some)], pa.binary())], ["to", "payload"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [np.frombuffer(x.as_buffer(), _ENTRY) for batch in batches for x in batch.column(1)]
+        got = [_unpacked(x.as_buffer()) for batch in batches for x in batch.column(1)]
         if not got:
             return
         e = np.concatenate(got)
@@ -162,8 +192,8 @@ def shared_entries(texts: DataFrame, common) -> DataFrame:
         e, hub = e[many], e[hub[many]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(e["h"].view(np.int64) if e["h"].flags.c_contiguous else e["h"].copy().view(np.int64)),
-             *(pa.array(e[c].copy()) for c in ("name", "size", "place", "matches")), pa.array(hub["name"].copy()), pa.array(hub["size"].copy())],
-            ["h", "name", "size", "place", "matches", "hub", "hub_size"])
+             *(pa.array(e[c].copy()) for c in ("name", "size", "place", "matches")), *(pa.array(hub[c].copy()) for c in ("name", "size", "place"))],
+            ["h", "name", "size", "place", "matches", "hub", "hub_size", "hub_place"])
 
     return written(regroup(map_batches(texts.select("text", "doc_id"), send, "to int, payload binary"), n, meet, _SHARED), "shared")
 
@@ -174,10 +204,6 @@ def _widened(rows: np.ndarray) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _alike(size_a: str, size_b: str) -> str:
-    return f"4 * least({size_a}, {size_b}) >= 3 * greatest({size_a}, {size_b})"
-
-
 def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> DataFrame:
     """Pairs (a, b) of set names that are similar enough, by their whole sets.
 
@@ -210,34 +236,36 @@ def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> Da
     return written(map_batches(full, compare, "a long, b long"), "links")
 
 
-def _demanded(x: str, y: str) -> str:
-    """Matches that two similar sets have in their prefixes.
+def _enough_left(size_a: str, place_a: str, size_b: str, place_b: str, matches: str) -> str:
+    """Holds for the first ``matches`` shingles that two similar sets share.
 
-    They share 3/7 of their summed sizes at least, and what is not in both
-    prefixes lies behind one of them.
+    Similar sets share 3/7 of their summed sizes at least, and all that they share
+    from the k-th one on stands at or behind its place in both.
     """
-    behind = ", ".join(f"ceil(3 * {s}.size / 4) - {s}.matches" for s in (x, y))
-    return f"ceil(3 * ({x}.size + {y}.size) / 7) - greatest({behind}, 0)"
+    return f"least({size_a} - {place_a}, {size_b} - {place_b}) >= ceil(3 * ({size_a} + {size_b}) / 7) - {matches} + 1"
 
 
 def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
     """Links that connect every two sets joined by a chain of similar sets."""
     shared = shared_entries(texts, common)
-    first = names.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    hubs = (shared.where("name != hub").where(_alike("size", "hub_size")).groupBy("name", "hub").agg(F.count("*").alias("n"))
+    first = written(names.groupBy("name").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in BITMAP)), "sets-named")
+    hubs = (shared.where("name != hub").where(_enough_left("size", "place", "hub_size", "hub_place", "1")).groupBy("name", "hub").agg(F.count("*").alias("n"))
             .groupBy("name").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))      # the hub met most often
             .select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct())
     links = verified(hubs, texts, first, common)
     labels = components(links)
-    e = written(shared.drop("hub", "hub_size").join(labels.withColumnRenamed("node", "name"), "name", "left")
+    e = written(shared.drop("hub", "hub_size", "hub_place").join(labels.withColumnRenamed("node", "name"), "name", "left")
                 .withColumn("label", F.coalesce("label", "name")), "labelled")
     mixed = (e.groupBy("h", "label").agg(F.count("*").alias("n")).groupBy("h")
              .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("h", "main"))
-    mixed = written(e.join(mixed, "h"), "mixed")
+    mixed = written(e.join(mixed, "h").join(first.drop("doc_id"), "name"), "mixed")
     x, y = mixed.where("label != main").alias("x"), mixed.alias("y")
-    met = x.join(y, F.expr(f"x.h = y.h and x.label != y.label and (y.label = y.main or x.name < y.name) and {_alike('x.size', 'y.size')}"))
-    pairs = (met.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"), F.expr(_demanded("x", "y")).alias("m"))
-             .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("m").alias("m")).where("n >= m").select("a", "b"))
+    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in BITMAP)
+    met = x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (y.label = y.main or x.name < y.name)
+        and {_enough_left("x.size", "x.place", "y.size", "y.place", "least(x.matches, y.matches)")}
+        and 7 * ({differ}) <= x.size + y.size"""))
+    pairs = (met.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
+             .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("m")).where("n >= m").select("a", "b"))
     return links.unionAll(verified(pairs, texts, first, common))
 
 
@@ -255,10 +283,12 @@ def group_similar(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1)):
                 bounds, h = shingle_sets(data, offsets, *common.value)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), pa.array(set_names(bounds, h))],
-                                                 ["doc_id", "n_shingles", "name"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), pa.array(set_names(bounds, h)),
+                                                  *(pa.array(c) for c in parity_bitmaps(bounds, h).T.copy())],
+                                                 ["doc_id", "n_shingles", "name", *BITMAP])
 
-    names = written(map_batches(texts, run, "doc_id long, n_shingles long, name long"), "set-names")
+    fields = ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "name", *BITMAP])
+    names = written(map_batches(texts, run, fields), "set-names")
     full = names.where("n_shingles > 0")
     labels = written(full.groupBy("name").agg(F.min("doc_id").alias("least"))
                      .join(components(link_sets(texts, full, common)).withColumnRenamed("node", "name"), "name", "left")
