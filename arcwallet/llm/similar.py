@@ -204,10 +204,27 @@ def _widened(rows: np.ndarray) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def long_bitmap(h: np.ndarray) -> bytes:
+    """Parity bitmap as ``parity_bitmaps``, with about a bit for each shingle: sharp for long texts too."""
+    bits = 1 << max(9, int(len(h)).bit_length())
+    return np.packbits(np.bincount((h % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def may_be_alike(x: np.ndarray, y: np.ndarray, sizes: int) -> bool:
+    """False only if the bitmaps rule out that sets with ``sizes`` shingles in sum are similar."""
+    while len(x) != len(y):     # halves of the longer one, put together, are the bitmap of half the length
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return 7 * int(np.bitwise_count(x ^ y).sum()) <= sizes
+
+
 def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> DataFrame:
     """Pairs (a, b) of set names that are similar enough, by their whole sets.
 
     ``first`` names one document for each set; only those in a pair are read again.
+    Bitmaps are compared first, so whole sets only travel for pairs that are
+    similar or nearly so.  The set of ``a`` travels to ``b``.
     """
     pairs = written(pairs, "pairs")
     wanted = written(pairs.select(F.col("a").alias("name")).unionAll(pairs.select("b")).distinct().join(first, "name").select("doc_id"), "wanted")
@@ -219,7 +236,15 @@ def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> Da
                 kept = np.ascontiguousarray(h.view(np.uint8).reshape(-1, 8)[:, :KEPT])
                 rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), hi - lo,
                                                         [None, pa.py_buffer(KEPT * bounds.astype(np.int64)), pa.py_buffer(kept)])
-                yield pa.RecordBatch.from_arrays([pa.array(set_names(bounds, h)), rows.cast(pa.binary())], ["name", "shingles"])
+                bitmaps = [long_bitmap(h[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(set_names(bounds, h)), pa.array(np.diff(bounds)), pa.array(bitmaps, pa.binary()),
+                                                  rows.cast(pa.binary())], ["name", "size", "bitmap", "shingles"])
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = [may_be_alike(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), n)
+                  for x, y, n in zip(*batch.columns[2:4], batch.column(4).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(ok, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,10 +255,15 @@ def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> Da
                 ok.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(ok, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    sets = written(map_batches(texts.join(wanted, "doc_id", "left_semi").select("text"), build, "name long, shingles binary"), "sets")
-    full = (pairs.join(sets.select(F.col("name").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("name").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    return written(map_batches(full, compare, "a long, b long"), "links")
+    sets = written(map_batches(texts.join(wanted, "doc_id", "left_semi").select("text"), build,
+                               "name long, size long, bitmap binary, shingles binary"), "sets")
+
+    def both(pairs: DataFrame, column: str) -> DataFrame:
+        x, y = (sets.select(F.col("name").alias(k), F.col(column).alias(v), F.col("size").alias(f"size_{k}")) for k, v in (("a", "x"), ("b", "y")))
+        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+
+    near = written(map_batches(both(pairs, "bitmap"), screen, "a long, b long"), "near")
+    return written(map_batches(both(near, "shingles"), compare, "a long, b long"), "links")
 
 
 def _enough_left(size_a: str, place_a: str, size_b: str, place_b: str, matches: str) -> str:
@@ -251,7 +281,7 @@ def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
     first = written(names.groupBy("name").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in BITMAP)), "sets-named")
     hubs = (shared.where("name != hub").where(_enough_left("size", "place", "hub_size", "hub_place", "1")).groupBy("name", "hub").agg(F.count("*").alias("n"))
             .groupBy("name").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))      # the hub met most often
-            .select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct())
+            .select(F.col("name").alias("a"), F.col("hub").alias("b")))      # a hub's set stays, its many partners come
     links = verified(hubs, texts, first, common)
     labels = components(links)
     e = written(shared.drop("hub", "hub_size", "hub_place").join(labels.withColumnRenamed("node", "name"), "name", "left")
