@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from arcwallet.functions.joins import latest_per_key
 from arcwallet.session import ship_package
+from arcwallet.sources.schemas import model_defaults
 
 GAME_STATUSES = ("ACTIVE", "INACTIVE")
 MAX_GAME_NAME = 100
@@ -54,7 +55,8 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     updated = joined.select(*[pick(c) for c in customers.columns])
     ids = customers.select(F.col("id").alias("ch_customer_id")).distinct()
     new = ch.join(ids, "ch_customer_id", "left_anti")
-    defaults = {f.name: F.lit(None).cast(f.dataType) for f in customers.schema.fields}
+    model = model_defaults("customers")
+    defaults = {f.name: F.lit(model.get(f.name)).cast(f.dataType) for f in customers.schema.fields}
     defaults.update({
         "id": F.col("ch_customer_id"), "rfid": F.col("ch_rfid"),
         "balance_main": F.coalesce(F.col("ch_balance_main"), F.lit(0)).cast("bigint"),
@@ -206,8 +208,13 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
               .drop("o_ts")
               .mapInPandas(_fold_games, _GAME_STATE)
               .filter(F.col("exists")))
-    old = games.drop("game_name", "status", "updated_by", "updated_at_dt")
+    old = (games.drop("game_name", "status", "updated_by", "updated_at_dt")
+           .withColumn("_old", F.lit(True)))
+    model = {c: F.when(F.col("_old").isNull(), F.lit(v)).otherwise(F.col(c))
+             for c, v in model_defaults("games").items()
+             if c in old.columns and c != "updated_at_unixtime"}
     snapshot = (folded.drop("exists", "applied").join(old, "id", "left")
+                .withColumns(model).drop("_old")
                 .withColumn("updated_at", F.col("updated_at_dt"))
                 .withColumn("updated_at_unixtime", F.unix_seconds("updated_at_dt"))
                 .withColumn("created_at", F.coalesce("created_at", "updated_at_dt")))

@@ -3,8 +3,9 @@
 A retried insert repeats a row under a new ``id`` with the same ``guid``.  An
 append keeps, within the batch, the lowest id of each guid (rows without a
 guid are all kept) and skips rows whose id or guid the ledger already holds,
-so appending the same batch again adds nothing.  Only the ledger partitions
-(local days) that the batch touches are read for that check.
+so appending the same batch again adds nothing.  A retry may carry another day
+than the first attempt, so the check covers the whole ledger, but it reads only
+the id and guid columns.
 """
 
 from __future__ import annotations
@@ -42,11 +43,8 @@ def append_ledger(spark: SparkSession, batch: DataFrame, path: str,
     new = drop_retries(batch, key, guid)
     existing = read_ledger(spark, path)
     if existing is not None:
-        span = batch.agg(F.min(partition_col).alias("lo"), F.max(partition_col).alias("hi")).first()
-        if span is not None and span["lo"] is not None:
-            touched = existing.filter(F.col(partition_col).between(span["lo"], span["hi"]))
-            new = (new.join(touched.select(key), key, "left_anti")
-                   .join(touched.select(guid).filter(F.col(guid).isNotNull()), guid, "left_anti"))
+        new = (new.join(existing.select(key), key, "left_anti")
+               .join(existing.select(guid).filter(F.col(guid).isNotNull()), guid, "left_anti"))
     checkpoint_root(spark)
     new = new.checkpoint(eager=True)
     (new.hint("rebalance", partition_col)

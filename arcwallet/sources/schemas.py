@@ -138,3 +138,8 @@ def schema_of(name: str) -> T.StructType:
     """The ``StructType`` of a table; every field is nullable on read."""
     return T.StructType([T.StructField(c.name, c.dtype, True)
                          for c in TABLE_COLUMNS[name]])
+
+
+def model_defaults(name: str) -> dict[str, Any]:
+    """Default of every column of table ``name`` that has one."""
+    return {c.name: c.default for c in TABLE_COLUMNS[name] if c.default is not None}

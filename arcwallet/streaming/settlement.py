@@ -50,7 +50,8 @@ STATE = T.StructType([
     T.StructField("last_events", T.ArrayType(T.LongType())),
 ])
 # Hash buckets of card ids per shuffle partition used as state keys.
-BUCKETS_PER_PARTITION = 4
+#: State keys of a stream. Fixed, so that a restart under other session settings finds its wallets.
+BUCKETS = 128
 COLUMNS = [n for n, _ in _FIELDS]
 
 
@@ -120,7 +121,7 @@ def _fold_bucket(key, batches, state):
 
 
 def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int = BUCKETS) -> DataFrame:
     """Streaming decisions: stateless errors plus the stateful fold per card.
 
     ``buckets`` is the number of state keys (hash buckets of card ids); it is
@@ -139,8 +140,6 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
         F.lit("ERROR").alias("decision"),
         *[F.lit(None).cast("bigint").alias(n) for n, _ in _FIELDS[10:15]],
         F.lit("APPLIED").alias("status"))
-    buckets = buckets or BUCKETS_PER_PARTITION * int(
-        taps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cards = (screened.filter(~F.col("error"))
              .select("event_id", "ts", "rfid", "device_mac", "customer_id", "setup_id", "price",
                      "game_id", "game_name", "main0", "bonus0",

@@ -60,3 +60,12 @@ def test_game_merge_matches_replay_by_hand(spark, scale):
     assert got == _merge_games_by_hand(_rows(folder, "games"), _rows(folder, "game_changes"))
     for r in rejected.collect():
         assert r.errors
+
+
+def test_created_rows_take_model_defaults(spark):
+    folder = sample_dir("sf0.001")
+    games, _ = md.merge_games(load(spark, folder, "games"), load(spark, folder, "game_changes"))
+    customers = md.upsert_customers(load(spark, folder, "customers"),
+                                    load(spark, folder, "customer_updates"))
+    for snapshot in (games, customers):
+        assert snapshot.filter("center_code is null or is_sync is null or center_key is null").isEmpty()

@@ -80,6 +80,25 @@ def test_settlement_stream_equals_batch_and_restarts(spark, tmp_path):
     assert billing.count() == billing.select("id").distinct().count()
 
 
+def test_settlement_wallets_survive_another_partition_setting(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    src, table = str(tmp_path / "src"), os.path.join(folder, "taps.parquet")
+    customers, readers = load(spark, folder, "customers"), _readers(spark, folder)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for part, partitions in ((0, "4"), (1, "7")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            _split_by_time(table, "ts", src, 2, order=[part])
+            settlement.start_tap_settlement(spark, src, customers, readers, out, cp).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cols = ["event_id", "decision", "main_after", "bonus_after"]
+    got = sorted(map(tuple, settlement.read_decisions(spark, out).select(*cols).collect()), key=str)
+    batch = settle_taps(spark.read.parquet(table), customers, readers).select(*cols)
+    assert got == sorted(map(tuple, batch.collect()), key=str)
+
+
 def test_late_tap_goes_to_rejected_output(spark, tmp_path):
     folder = sample_dir("sf0.001")
     src = str(tmp_path / "src")

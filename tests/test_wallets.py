@@ -219,6 +219,9 @@ def test_ledger_append_is_idempotent(spark, tmp_path):
     append_ledger(spark, rows, path)
     append_ledger(spark, rows, path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 3, 4, 5]
+    retried = spark.createDataFrame([(6, "g1", 5, T0 + timedelta(days=9))], rows.drop("local_day").schema)
+    append_ledger(spark, retried.withColumn("local_day", local_day("created_at")), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 3, 4, 5]
 
 
 def test_replay_conserves_money(spark):
