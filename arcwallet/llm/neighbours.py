@@ -1,6 +1,6 @@
 """Nearest neighbours by largest inner product, with a forest of random-projection trees.
 
-Trees are grown on a bounded sample and every vector is indexed.  Each split is
+Trees are grown on a bounded sample of different vectors and every vector is indexed.  Each split is
 the direction between two sampled vectors, cut at the median.  A query walks all
 trees through one priority queue, always opening the branch whose splits it
 misses by least, until it has seen enough leaves; the vectors in them are then
@@ -47,7 +47,9 @@ class Forest:
                     a, b = x[rng.choice(rows, 2, replace=False)]
                     self.normal[tree, node] = (a - b) / max(float(np.linalg.norm(a - b)), 1e-12)
                 side = x[rows] @ self.normal[tree, node]
-                self.cut[tree, node] = np.median(side) if len(rows) else 0
+                self.cut[tree, node] = np.median(side) if len(rows) else np.inf
+                if not (side > self.cut[tree, node]).any():
+                    self.cut[tree, node] = np.inf       # nothing to split: the right side stays shut for vectors and queries
                 inside[2 * node + 1], inside[2 * node + 2] = rows[side <= self.cut[tree, node]], rows[side > self.cut[tree, node]]
 
     def lifted(self, x: np.ndarray) -> np.ndarray:
@@ -77,7 +79,8 @@ class Forest:
                 while node < splits:
                     m = margin[tree][node]
                     near, far = (2 * node + 2, 2 * node + 1) if m > 0 else (2 * node + 1, 2 * node + 2)
-                    heapq.heappush(queue, (max(missed, abs(m)), tree, far))
+                    if m > -np.inf:
+                        heapq.heappush(queue, (max(missed, abs(m)), tree, far))
                     node = near
                 found.append(node - splits + tree * 2 ** self.depth)
             yield found
@@ -105,9 +108,11 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     # of equal vectors only the k + 1 smallest vec_ids can be among anyone's nearest
     for keys in (["v", F.pmod(F.xxhash64("vec_id"), F.lit(64))], ["v"]):
         kept = (rows if len(keys) == 2 else kept).withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("vec_id"))).where(f"copy <= {k + 1}")
+    kept = written(kept, "kept-vectors")
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     longest = rows.agg(F.max(length)).first()[0] or 1.0
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()["v"].to_pylist()
+    # one of each: a split between two equal vectors would part nothing
+    sample = kept.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()["v"].to_pylist()
     forest = vectors.sparkSession.sparkContext.broadcast(Forest(np.array(sample, float).reshape(len(sample), width.n if width else 1), longest))
 
     def matrix(column: pa.Array) -> np.ndarray:
