@@ -104,7 +104,8 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """
     rows = usable(vectors)
     width = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = written(rows.where(F.size("v") == (width.n if width else 0)), "vectors")
+    # repeated rows would crowd other vec_ids out of the limits below
+    rows = written(rows.where(F.size("v") == (width.n if width else 0)).dropDuplicates(["vec_id", "v"]), "vectors")
     # of equal vectors only the k + 1 smallest vec_ids can be among anyone's nearest
     for keys in (["v", F.pmod(F.xxhash64("vec_id"), F.lit(64))], ["v"]):
         kept = (rows if len(keys) == 2 else kept).withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("vec_id"))).where(f"copy <= {k + 1}")
@@ -140,7 +141,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
             ids, x = found["vec_id"].to_numpy(), matrix(found["v"].combine_chunks())
             for query, q in zip(queries["vec_id"].to_numpy(), matrix(queries["v"].combine_chunks()), strict=True):
                 score = (x * q).sum(axis=1)
-                best = np.argsort(-score, kind="stable")[:k + 1]
+                best = np.argsort(-score, kind="stable")
                 best = best[ids[best] != query][:k]
                 for column, values in zip(out, (np.full(len(best), query), ids[best], score[best]), strict=True):
                     column.append(values)

@@ -228,6 +228,12 @@ def test_neighbours_are_found_among_many_equal_vectors(spark):
     assert len(hit & want) > 0.95 * len(want)
 
 
+def test_repeated_rows_do_not_hide_other_neighbours(spark):
+    rows = [(1, [1.0, 2.0])] * 30 + [(20, [1.0, 2.0]), (21, [1.0, 2.0]), (22, [0.5, 0.5])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=20, k=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(20, 1, 1), (20, 2, 21), (20, 3, 22)]
+
+
 def test_forest_opens_only_leaves_that_hold_vectors():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(4000, 6))
