@@ -34,23 +34,29 @@ def wallet_events(taps: DataFrame, accepted_topups: DataFrame, applied_refunds:
 
     Columns: ``rfid, kind, event_id, ts, amount`` (credit or price),
     ``has_wallet``, ``main0, bonus0`` (the opening wallet, if any) and
-    ``usable`` (taps: reader can charge).  Malformed taps are left out: they
-    are errors whatever the wallet holds.
+    ``usable`` (taps: well-formed, and the reader can charge).
+
+    A refund goes to the billed customer's own wallet.  If no card opens that
+    wallet (the customer has none, or shares one that charges a customer with
+    a lower id), ``rfid`` holds ``customer <id>`` instead of a card.
     """
-    wallets = opening_wallets(customers).select("rfid", "main0", "bonus0")
+    cards = opening_wallets(customers)
+    own = F.concat(F.lit("customer "), F.coalesce(F.col("id").cast("string"), F.lit("unknown")))
+    wallets = (cards.unionByName(opening_wallets(customers.withColumn("rfid", own)))
+               .select("rfid", "main0", "bonus0"))
     r = broadcast_bounded(readers.select("device_mac", "price", "device_ok"))
-    tap_ev = (parse_taps(distinct_events(taps)).filter(F.col("valid"))
+    tap_ev = (parse_taps(distinct_events(taps))
               .join(r, "device_mac", "left")
               .select("rfid", F.lit(TAP).alias("kind"), "event_id", "ts",
                       F.col("price").alias("amount"),
-                      F.coalesce(F.col("device_ok") & (F.col("price") >= 0), F.lit(False))
-                      .alias("usable")))
+                      F.coalesce(F.col("valid") & F.col("device_ok") & (F.col("price") >= 0),
+                                 F.lit(False)).alias("usable")))
     top_ev = accepted_topups.select("rfid", F.lit(TOPUP).alias("kind"), "event_id", "ts",
                                     F.col("credit").alias("amount"), F.lit(True).alias("usable"))
-    holders = (customers.filter(F.col("rfid").isNotNull()).groupBy("id")
-               .agg(F.min("rfid").alias("rfid")))
-    ref_ev = (applied_refunds.join(holders, applied_refunds["customer_id"] == holders["id"])
-              .select("rfid", F.lit(REFUND).alias("kind"), "event_id",
+    holders = (cards.groupBy(F.col("customer_id").alias("id"))
+               .agg(F.min("rfid").alias("card")))
+    ref_ev = (applied_refunds.withColumnRenamed("customer_id", "id").join(holders, "id", "left")
+              .select(F.coalesce("card", own).alias("rfid"), F.lit(REFUND).alias("kind"), "event_id",
                       F.col("refund_at").alias("ts"), "amount", F.lit(True).alias("usable")))
     events = tap_ev.unionByName(top_ev).unionByName(ref_ev)
     return (events.join(wallets, "rfid", "left")
@@ -301,7 +307,7 @@ def _fold_from_starts(rows: DataFrame, n_parts: int) -> DataFrame:
 
 
 def replay_closing_wallets(decisions: DataFrame) -> DataFrame:
-    """Closing wallet of each card: the state after its last applied event."""
+    """Closing wallet of each card or customer: the state after its last applied event."""
     return (decisions.filter(F.col("decision") != "ERROR")
             .groupBy("rfid")
             .agg(F.max_by(F.struct("main_after", "bonus_after", "ts"),

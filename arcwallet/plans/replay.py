@@ -1,4 +1,8 @@
-"""Runnable wallet replay: top-ups, refunds and taps in order per card."""
+"""Runnable wallet replay: top-ups, refunds and taps in order per card.
+
+``replay_wallets_job`` writes two outputs: ``decisions`` (one row per distinct
+tap, accepted top-up and applied refund) and ``wallets`` (the closing wallets).
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from arcwallet.operators import orders as od
 from arcwallet.operators import refunds as rf
 from arcwallet.operators import taps as tp
 from arcwallet.operators import replay as rp
+from arcwallet.session import checkpoint_root, fresh_run_dir
+from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import load
 
 
@@ -24,15 +30,28 @@ def replay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 readers)
 
 
-def replay_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every wallet event with its decision and the wallet before and after."""
+def replay_wallets_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write every decision and the closing wallets under ``out_dir``."""
+    checkpoint_root(spark)
+    decisions = rp.replay_wallets(replay_events(spark, tables_dir)).checkpoint(eager=True)
     kind = (F.when(F.col("kind") == rp.TOPUP, "TOPUP")
             .when(F.col("kind") == rp.REFUND, "REFUND").otherwise("TAP"))
-    return (rp.replay_wallets(replay_events(spark, tables_dir))
-            .withColumn("kind", kind))
+    paths = {k: f"{out_dir}/{k}" for k in ("decisions", "wallets")}
+    write_once(decisions.withColumn("kind", kind), paths["decisions"])
+    write_once(rp.replay_closing_wallets(decisions), paths["wallets"])
+    return paths
+
+
+def replay_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wallet event with its decision and the wallet before and after.
+
+    The closing wallets are written beside the decisions, in a new run folder.
+    """
+    paths = replay_wallets_job(spark, tables_dir, fresh_run_dir(spark, "wallet-replay"))
+    return spark.read.parquet(paths["decisions"])
 
 
 def replay_closing_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closing wallet of every card after the replay."""
-    return rp.replay_closing_wallets(
-        rp.replay_wallets(replay_events(spark, tables_dir)))
+    """Closing wallet of every card or customer with an applied event."""
+    paths = replay_wallets_job(spark, tables_dir, fresh_run_dir(spark, "wallet-replay"))
+    return spark.read.parquet(paths["wallets"])

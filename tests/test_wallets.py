@@ -13,6 +13,7 @@ from arcwallet.operators import refunds as rf
 from arcwallet.operators import replay
 from arcwallet.operators.debits import debit_wallets
 from arcwallet.operators.settlement import settle_taps
+from arcwallet.plans.replay import replay_wallets_job
 from arcwallet.sources.ledger import append_ledger, committed, write_once
 from arcwallet.sources.tables import load
 from tests.conftest import sample_dir
@@ -251,6 +252,35 @@ def test_replay_conserves_money(spark):
     assert closing["{NEW}"] == 100
 
 
+def test_replay_keeps_malformed_taps_and_credits_the_billed_customer(spark):
+    # Made-up taps, two of them malformed; customers 1 and 2 share a card, 3 has none.
+    taps = spark.createDataFrame([(1, T0, "{A}<m1>", None), (2, T0, "{A}", None), (3, T0, "", None)],
+                                 "event_id long, ts timestamp, message string, device_ip string")
+    customers = spark.createDataFrame([(1, "{A}", 100, 0), (2, "{A}", 200, 5), (3, None, 300, 0)],
+                                      "id long, rfid string, balance_main long, balance_bonus long")
+    topups = spark.createDataFrame([], "rfid string, event_id long, ts timestamp, credit long")
+    refunds = spark.createDataFrame([(c, 10 + c, T0, 7) for c in (1, 2, 3, 4)],
+                                    "customer_id long, event_id long, refund_at timestamp, amount long")
+    decisions = replay.replay_wallets(replay.wallet_events(taps, topups, refunds, customers, _readers(spark)))
+    assert {r.event_id: (r.decision, r.main_after) for r in decisions.collect()} == {
+        1: ("APPROVED", 57), 2: ("ERROR", None), 3: ("ERROR", None), 11: ("CREDITED", 107),
+        12: ("CREDITED", 207), 13: ("CREDITED", 307), 14: ("CREDITED", 7)}
+    assert {(r.rfid, r.balance_main, r.balance_bonus) for r in replay.replay_closing_wallets(decisions).collect()} == {
+        ("{A}", 57, 0), ("customer 2", 207, 5), ("customer 3", 307, 0), ("customer 4", 7, 0)}
+
+
+def test_replay_job_writes_every_decision_and_the_closing_wallets(spark, tmp_path):
+    folder = sample_dir("sf0.01")
+    paths = replay_wallets_job(spark, folder, str(tmp_path))
+    decisions, wallets = (spark.read.parquet(paths[k]) for k in ("decisions", "wallets"))
+    taps = load(spark, folder, "taps").select("event_id").distinct().count()
+    assert decisions.filter("kind = 'TAP'").count() == taps
+    applied = decisions.filter("decision <> 'ERROR'")
+    assert wallets.count() == applied.select("rfid").distinct().count()
+    last = applied.select("rfid", F.col("main_after").alias("balance_main"), F.col("bonus_after").alias("balance_bonus"))
+    assert wallets.join(last, ["rfid", "balance_main", "balance_bonus"], "left_anti").count() == 0
+
+
 def _made_up_events(seed: int, n: int = 700):
     """Made-up wallet events: a hot card with a third of them, top-ups and refunds
     mixed in, a card without a wallet, a negative opening balance, unusable readers."""
