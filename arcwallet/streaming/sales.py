@@ -1,12 +1,10 @@
 """Per-day, per-customer top-up sales kept current from a payment stream.
 
-A watermarked, windowed aggregation: one-day tumbling windows aligned to
-local midnight (for ``+05:30`` they start at 18:30 UTC), keyed by customer.
-Rows up to ``late`` behind the newest event time still update their day;
-older state is dropped, so state stays bounded.  In ``update`` mode every
-micro-batch writes the groups it changed to its own folder (a batch replayed
-after a restart finds its committed folder and writes nothing again); the
-current figures are the latest row of each group.
+Every micro-batch writes the counts and sums of its own payments, per local day
+and customer, to its own folder (a batch replayed after a restart finds its
+committed folder and writes nothing again).  The current figures are the sums
+over all batches.  The stream keeps no state and needs no watermark, so a
+payment counts however late it arrives, and a wrongly dated one affects no other.
 """
 
 from __future__ import annotations
@@ -14,36 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcwallet.functions.periods import VENUE_TZ, local_day, offset_seconds
+from arcwallet.functions.periods import VENUE_TZ, local_day
 from arcwallet.functions.plays import is_live
 from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import read_stream
 
-LATE_ARRIVALS = "3 days"
 REFRESH = "5 minutes"
 
 
-def day_window(col: str, tz: str = VENUE_TZ):
-    """Tumbling one-day windows that start at local midnight of ``tz``."""
-    start = (-offset_seconds(tz)) % 86400
-    return F.window(col, "1 day", "1 day", f"{start} seconds")
-
-
-def daily_customer_sales(payments: DataFrame, tz: str = VENUE_TZ,
-                         late: str = LATE_ARRIVALS) -> DataFrame:
-    """Streaming aggregate: transactions and sales per local day and customer."""
+def daily_customer_sales(payments: DataFrame, tz: str = VENUE_TZ) -> DataFrame:
+    """Transactions and sales per local day and customer."""
     return (payments.filter(is_live())
-            .withWatermark("created_at", late)
-            .groupBy(day_window("created_at", tz).alias("w"), "customer_id")
+            .groupBy(local_day("created_at", tz).alias("local_day"), "customer_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("transactions"),
-                 F.sum("recharge_amount").cast("bigint").alias("sales"))
-            .select(local_day(F.col("w.start"), tz).alias("local_day"), "customer_id",
-                    "transactions", "sales"))
+                 F.sum("recharge_amount").cast("bigint").alias("sales")))
 
 
-def _write_batch(out_dir: str):
+def _write_batch(out_dir: str, tz: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("batch_id", F.lit(batch_id)),
+        write_once(daily_customer_sales(batch, tz).withColumn("batch_id", F.lit(batch_id)),
                    f"{out_dir}/batch_id={batch_id}")
     return write
 
@@ -52,8 +39,8 @@ def start_daily_sales(spark: SparkSession, source: str, out_dir: str, checkpoint
                       tz: str = VENUE_TZ, processing_time: str | None = REFRESH,
                       max_files_per_trigger: int | None = None):
     """Start the stream; ``processing_time=None`` processes what is there and stops."""
-    agg = daily_customer_sales(read_stream(spark, "payments", source, max_files_per_trigger), tz)
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir))
+    payments = read_stream(spark, "payments", source, max_files_per_trigger)
+    writer = (payments.writeStream.foreachBatch(_write_batch(out_dir, tz))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
@@ -76,12 +63,9 @@ def _child_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("local_day", "customer_id")
-            .agg(F.max_by(F.struct("transactions", "sales"), F.col("batch_id")).alias("r"))
-            .select(F.col("local_day").cast("date").alias("local_day"), "customer_id",
-                    F.col("r.transactions").alias("transactions"),
-                    F.col("r.sales").alias("sales")))
+def _added_up(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(F.col("local_day").cast("date").alias("local_day"), "customer_id")
+            .agg(F.sum("transactions").alias("transactions"), F.sum("sales").alias("sales")))
 
 
 def _rows_since(spark: SparkSession, out_dir: str, after: int) -> DataFrame | None:
@@ -104,7 +88,7 @@ def _rows_since(spark: SparkSession, out_dir: str, after: int) -> DataFrame | No
 
 
 def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest figures of each (local day, customer) written by the stream.
+    """The figures of each (local day, customer) over all payments the stream has read.
 
     Reads the newest compacted snapshot and only the batches written after
     it, so the read does not grow with the age of the stream.
@@ -114,7 +98,7 @@ def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "local_day date, customer_id bigint, "
                                          "transactions bigint, sales bigint")
-    return _latest(rows)
+    return _added_up(rows)
 
 
 def compact_daily_sales(spark: SparkSession, out_dir: str) -> int | None:
@@ -133,5 +117,5 @@ def compact_daily_sales(spark: SparkSession, out_dir: str) -> int | None:
         return snaps[-1]
     rows = _rows_since(spark, out_dir, snaps[-1] if snaps else -1)
     rows = rows.filter(F.col("batch_id") <= last)
-    write_once(_latest(rows), f"{out_dir}/snapshots/upto={last}")
+    write_once(_added_up(rows), f"{out_dir}/snapshots/upto={last}")
     return last

@@ -133,3 +133,21 @@ def test_daily_sales_stream_equals_batch(spark, tmp_path):
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.sum("recharge_amount").alias("sales")))
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_wrongly_dated_payment_hides_no_other(spark, tmp_path):
+    folder, src = sample_dir("sf0.001"), tmp_path / "src"
+    src.mkdir()
+    live = pq.read_table(os.path.join(folder, "payments.parquet"))
+    live = live.filter(pc.equal(live["is_deleted"], "NO")).slice(0, 3)
+    at = live.schema.get_field_index("created_at")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    # Made-up times: the second payment is dated years ahead, the third is on time.
+    for i, day in enumerate(("2024-03-01", "2031-01-01", "2024-03-02")):
+        time_of = pc.cast(pc.strptime([day], format="%Y-%m-%d", unit="us"), live.schema.field(at).type)
+        pq.write_table(live.slice(i, 1).set_column(at, live.schema.field(at), time_of), src / f"{i}.parquet")
+        sales.start_daily_sales(spark, str(src), out, cp, processing_time=None).awaitTermination()
+        if i == 1:
+            sales.compact_daily_sales(spark, out)
+    got = sales.current_daily_sales(spark, out).agg(F.sum("transactions"), F.sum("sales")).first()
+    assert tuple(got) == (3, pc.sum(live["recharge_amount"]).as_py())
