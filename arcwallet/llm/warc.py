@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.llm.tables import read_table, written
 from arcwallet.session import fresh_run_dir
 
@@ -141,7 +142,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     near = placed.join(cut.select("file").distinct(), "file", "left_semi").select("file", "block", "row", "at")
     near = near.join(cut.select("file", "at", F.col("at").alias("begins"), F.col("next").alias("until")), ["file", "at"], "left")
     owned = running(near, F.when(F.col("begins").isNotNull(), F.struct("begins", "until")), F.max, "record", F.greatest).where("at < record.until")
-    texts = (owned.select("row", "file", "record.begins", "at").join(pieces.select("row", "value"), "row").groupBy("file", "begins")
+    owned = broadcast_bounded(written(owned.select("row", "file", "record.begins", "at"), "cut-pieces"))      # usually few, so texts stay in place
+    texts = (pieces.select("row", "value").join(owned, "row").groupBy("file", "begins")
              .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
              .select(F.array_join(F.transform("parts", lambda p: p.value), MAGIC).alias("text")))
     return records.where("next = end").select(*fields).unionAll(texts.select(*parsed(F.col("text"))).select(*fields))
