@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arcwallet.session import checkpoint_root
+
 DEFAULT_BLOCK_SECONDS = 3600
-# Rows per block aimed at by ``sized_blocks``: large enough that ordinary keys
-# form a single block, small enough that one block fits a task comfortably.
+# Rows per block aimed at: large enough that ordinary keys form a single block,
+# small enough that one block fits a task comfortably.
 DEFAULT_BLOCK_ROWS = 50_000
 
 
@@ -66,26 +68,37 @@ def running_sums(df: DataFrame, keys: list[str], block: str, order: list[str],
     return out.drop(*[f"_v_{o}" for o in vals], *[f"_o_{o}" for o in vals])
 
 
-def sized_blocks(df: DataFrame, keys: list[str], ts: str, block: str = "blk",
-                 target_rows: int = DEFAULT_BLOCK_ROWS, min_seconds: int = 1) -> DataFrame:
-    """Add a block number sized per key from its row count and time span.
+def row_blocks(df: DataFrame, keys: list[str], order: list[str], block: str = "blk",
+               target_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Number blocks of about ``target_rows`` rows along ``(keys, order)``.
+
+    Rows are range-partitioned by key and order, and the partition is the
+    block.  So blocks hold equal numbers of rows however unevenly these are
+    spread in time, and a busy key covers as many blocks as it needs.  The
+    result is checkpointed, since another run could draw other bounds.
+    """
+    checkpoint_root(df.sparkSession)
+    blocks = max(1, -(-df.count() // target_rows))
+    return (df.repartitionByRange(blocks, *keys, *order)
+            .withColumn(block, F.spark_partition_id().cast("bigint")).checkpoint(eager=True))
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
+                  target_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``previous_<column>`` from the row before, per ``keys`` in ``order``.
 
-    A key with ``n`` rows spread over ``span`` seconds gets blocks
-    ``span * target_rows / n`` seconds wide, so an ordinary key is a single
-    block (0) and a very busy key is cut into about ``n / target_rows``
-    time blocks.  Also adds ``n_blocks``, the number of blocks of the key.
+    The row before the first one of a block is the last one of the key's
+    block before; those are carried forward over the small table of blocks.
     """
-    sec = F.unix_seconds(F.col(ts))
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_t0"), F.max(sec).alias("_t1")))
-    span = F.col("_t1") - F.col("_t0") + 1
-    width = F.greatest(F.lit(min_seconds),
-                       F.ceil(span * F.lit(target_rows) / F.col("_n")).cast("bigint"))
-    stats = stats.select(*keys, "_t0", width.alias("_w"),
-                         (F.floor((span - 1) / width) + 1).cast("bigint").alias("n_blocks"))
-    return (df.join(stats, on=keys, how="inner")
-            .withColumn(block, F.floor((sec - F.col("_t0")) / F.col("_w")).cast("bigint"))
-            .drop("_t0", "_w"))
+    rows = row_blocks(df, keys, order, "_blk", target_rows)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    last = (rows.groupBy(*keys, "_blk")
+            .agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
+            .withColumn("_carried", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")))
+            .where("_carried is not null").drop("_last"))
+    found = (rows.withColumn("_inside", F.lag(F.struct(*columns)).over(inside))
+             .join(last, [*keys, "_blk"], "left").withColumn("_before", F.coalesce("_inside", "_carried")))
+    return found.select(*df.columns, *(F.col(f"_before.{c}").alias(f"previous_{c}") for c in columns))
 
 
 def running_sum_and_max(df: DataFrame, keys: list[str], block: str, order: list[str],
@@ -131,10 +144,11 @@ def blocks_for(df: DataFrame, keys: list[str], ts: str, block: str = "blk",
     """Block numbers for ``df`` and whether any key spans several blocks.
 
     When no key has more than ``target_rows`` rows every key is one block
-    (number 0) and no per-key statistics are joined back; otherwise this is
-    ``sized_blocks``.
+    (number 0) and nothing is shuffled for it; otherwise the blocks are those of
+    ``row_blocks``.  ``n_blocks`` is the number of blocks of the key.
     """
     if largest_group(df, keys) <= target_rows:
         return (df.withColumn(block, F.lit(0).cast("bigint"))
                 .withColumn("n_blocks", F.lit(1).cast("bigint")), False)
-    return sized_blocks(df, keys, ts, block, target_rows), True
+    rows = row_blocks(df, keys, [ts], block, target_rows)
+    return rows.join(rows.groupBy(*keys).agg(F.count_distinct(block).alias("n_blocks")), keys), True

@@ -9,7 +9,7 @@ changes whose key is absent from the snapshot (an anti join).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,76 +98,84 @@ def set_balances(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return out.drop("_cid", "_ts", "_main", "_bonus")
 
 
+def stripped(name: Column) -> Column:
+    """Without white space of any kind at both ends."""
+    return F.regexp_replace(name, r"^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$", "")
+
+
 def game_change_checks(changes: DataFrame) -> DataFrame:
     """Name and status checks of game CREATE and UPDATE changes.
 
-    The trimmed name must be non-empty and at most 100 characters; the
-    status must be exactly ACTIVE or INACTIVE.  Adds ``name_ok``,
-    ``status_ok``, ``valid`` and the list of ``errors``.
+    The name without white space around it must have 1 to 100 characters; the
+    status must be exactly ACTIVE or INACTIVE.  Adds ``name_error`` and
+    ``status_error`` (null if fine), ``name_ok``, ``status_ok`` and ``valid``.
     """
-    name = F.trim(F.col("game_name"))
-    name_ok = F.coalesce((F.length(name) > 0) & (F.length(name) <= MAX_GAME_NAME), F.lit(False))
-    status_ok = F.coalesce(F.col("status").isin(*GAME_STATUSES), F.lit(False))
-    errors = F.array_compact(F.array(
-        F.when(F.col("game_name").isNull() | (F.length(name) == 0), F.lit("NAME_REQUIRED")),
-        F.when(F.length(name) > MAX_GAME_NAME, F.lit("NAME_TOO_LONG")),
-        F.when(~status_ok, F.lit("INVALID_STATUS"))))
+    name, status = (F.coalesce(stripped(F.col(c)), F.lit("")) for c in ("game_name", "status"))
+    name_error = (F.when(name == "", "Game name is required")
+                  .when(F.length(name) > MAX_GAME_NAME, f"Game name must be less than {MAX_GAME_NAME} characters"))
+    status_error = (F.when(status == "", "Status is required")
+                    .when(~F.col("status").isin(*GAME_STATUSES), "Status must be either ACTIVE or INACTIVE"))
     return (changes.filter(F.col("action").isin("CREATE", "UPDATE"))
-            .withColumn("name_ok", name_ok).withColumn("status_ok", status_ok)
-            .withColumn("valid", name_ok & status_ok).withColumn("errors", errors))
+            .withColumn("name_error", name_error).withColumn("status_error", status_error)
+            .withColumn("name_ok", F.col("name_error").isNull()).withColumn("status_ok", F.col("status_error").isNull())
+            .withColumn("valid", F.col("name_ok") & F.col("status_ok")))
 
 
 _GAME_STATE = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("game_name", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("updated_by", T.StringType()),
-    T.StructField("updated_at_dt", T.TimestampType()), T.StructField("exists", T.BooleanType()),
-    T.StructField("applied", T.LongType()),
+    T.StructField("_created", T.TimestampType()), T.StructField("_changed", T.TimestampType()),
 ])
 
 
+class _Game:
+    """One game while its changes are applied.
+
+    ``created`` is set if a change created it, ``changed`` if one changed it since.
+    """
+
+    def __init__(self, row=None):
+        self.exists = row is not None
+        self.name, self.status, self.by = (row.game_name, row.status, row.updated_by) if self.exists else (None, None, None)
+        self.created = self.changed = None
+
+    def apply(self, c) -> None:
+        if c.action == "CREATE":
+            if c.valid and not self.exists:
+                self.__init__(c)
+                self.created = c.ts
+        elif not self.exists or c.action == "UPDATE" and not c.valid:
+            return
+        elif c.action == "UPDATE":
+            self.name, self.status, self.by, self.changed = c.game_name, c.status, c.updated_by, c.ts
+        elif c.action == "TOGGLE":
+            self.status, self.by, self.changed = "INACTIVE" if self.status == "ACTIVE" else "ACTIVE", c.updated_by, c.ts
+        elif c.action == "DELETE":
+            self.__init__()
+
+
 def _fold_games(batches):
     """Apply each game's changes in order, streaming games sorted by id.
 
-    Rows arrive sorted by ``(gid, kind, ts, change_id)``: the current game
-    row (kind 0, the first of repeated rows by name, status and author) and
-    then its changes (kind 1).  Only the current game's state is held.
+    Rows arrive sorted by ``(gid, kind, ts, change_id)``: the current game row
+    (kind 0, the first of repeated rows by name, status and author) and then its
+    changes (kind 1).  Only the current game is held.
     """
     names = [f.name for f in _GAME_STATE.fields]
     out: list[tuple] = []
-    cur = None
-    state: list = []
+    gid, game = None, _Game()
 
     def emit():
-        if cur is not None:
-            out.append((cur, *state))
+        if game.exists:
+            out.append((gid, game.name, game.status, game.by, game.created, game.changed))
 
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            if r.gid != cur:
+            if r.gid != gid:
                 emit()
-                cur = r.gid
-                if r.kind == 0:
-                    state = [r.game_name, r.status, r.updated_by, r.ts, True, 0]
-                    continue
-                state = [None, None, None, None, False, 0]
-            if r.kind == 0:
-                continue
-            name, status, by, at, exists, applied = state
-            if r.action == "CREATE":
-                if r.valid and not exists:
-                    state = [r.game_name.strip(" "), r.status, r.updated_by, r.ts, True,
-                             applied + 1]
-            elif not exists:
-                continue
-            elif r.action == "UPDATE":
-                if r.valid:
-                    state = [r.game_name.strip(" "), r.status, r.updated_by, r.ts, True,
-                             applied + 1]
-            elif r.action == "TOGGLE":
-                state = [name, "INACTIVE" if status == "ACTIVE" else "ACTIVE", r.updated_by,
-                         r.ts, True, applied + 1]
-            elif r.action == "DELETE":
-                state = [name, status, by, at, False, applied + 1]
+                gid, game = r.gid, _Game(r if r.kind == 0 else None)
+            if r.kind == 1:
+                game.apply(r)
         if len(out) >= 10_000:
             yield pd.DataFrame(out, columns=names)
             out = []
@@ -185,41 +193,39 @@ def merge_games(games: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     each partition is folded in one sorted pass, holding one game's state at a
     time.  Returns the new games snapshot and the rejected changes with their
     errors.
+
+    Only games that a change was applied to get new audit stamps.  A created
+    game, also one that was deleted before, starts with the model's defaults.
     """
     ship_package(changes.sparkSession)
     checked = game_change_checks(changes)
-    valid = checked.select("change_id", "valid")
     ch = (changes.filter(F.col("game_id").isNotNull())
-          .join(valid, "change_id", "left")
+          .join(checked.select("change_id", "valid"), "change_id", "left")
           .select(F.col("game_id").alias("gid"), F.lit(1).alias("kind"), "change_id", "ts",
-                  "action", "game_name", "status", "updated_by",
+                  "action", stripped(F.col("game_name")).alias("game_name"), "status", "updated_by",
                   F.coalesce("valid", F.lit(False)).alias("valid")))
     base = games.select(F.col("id").alias("gid"), F.lit(0).alias("kind"),
                         F.lit(None).cast("bigint").alias("change_id"),
-                        F.col("updated_at_dt").alias("ts"),
+                        F.lit(None).cast("timestamp").alias("ts"),
                         F.lit(None).cast("string").alias("action"), "game_name", "status",
                         "updated_by", F.lit(True).alias("valid"))
     n_parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order_ts = F.when(F.col("kind") == 1, F.col("ts"))
-    folded = (base.unionByName(ch).withColumn("o_ts", order_ts)
-              .repartition(n_parts, "gid")
-              .sortWithinPartitions("gid", "kind", "o_ts", "change_id", "game_name", "status",
-                                    "updated_by")
-              .drop("o_ts")
-              .mapInPandas(_fold_games, _GAME_STATE)
-              .filter(F.col("exists")))
-    old = (games.drop("game_name", "status", "updated_by", "updated_at_dt")
-           .withColumn("_old", F.lit(True)))
-    model = {c: F.when(F.col("_old").isNull(), F.lit(v)).otherwise(F.col(c))
-             for c, v in model_defaults("games").items()
-             if c in old.columns and c != "updated_at_unixtime"}
-    snapshot = (folded.drop("exists", "applied").join(old, "id", "left")
-                .withColumns(model).drop("_old")
-                .withColumn("updated_at", F.col("updated_at_dt"))
-                .withColumn("updated_at_unixtime", F.unix_seconds("updated_at_dt"))
-                .withColumn("created_at", F.coalesce("created_at", "updated_at_dt")))
-    rejected = checked.filter(~F.col("valid")).select("change_id", "action", "game_id",
-                                                      "game_name", "status", "errors")
+    folded = (base.unionByName(ch).repartition(n_parts, "gid")
+              .sortWithinPartitions("gid", "kind", "ts", "change_id", "game_name", "status", "updated_by")
+              .mapInPandas(_fold_games, _GAME_STATE))
+    # A created game keeps nothing of an older row with its id.
+    old = games.drop("game_name", "status", "updated_by")
+    made, changed = F.col("_created").isNotNull(), F.col("_changed").isNotNull()
+    stamps = {"created_at": F.col("_created"), "updated_at_dt": F.col("_created")}
+    model = model_defaults("games")
+    fresh = {f.name: stamps.get(f.name, F.lit(model.get(f.name))).cast(f.dataType) for f in old.schema.fields if f.name != "id"}
+    snapshot = folded.join(old, "id", "left").withColumns({c: F.when(made, v).otherwise(F.col(c)) for c, v in fresh.items()})
+    snapshot = snapshot.withColumns({
+        "updated_at": F.when(changed, F.col("_changed")).otherwise(F.col("updated_at")),
+        "updated_at_dt": F.when(changed, F.col("_changed")).otherwise(F.col("updated_at_dt")),
+        "updated_at_unixtime": F.when(changed, F.unix_seconds("_changed")).otherwise(F.col("updated_at_unixtime"))}).select(*games.columns)
+    rejected = checked.filter(~F.col("valid")).select("change_id", "action", "game_id", "game_name", "status", "updated_by",
+                                                      "name_error", "status_error")
     return snapshot, rejected
 
 

@@ -151,7 +151,7 @@ def topup_billing_rows(accepted: DataFrame) -> DataFrame:
         F.col("pre_main").alias("pre_amount"), "amount", F.col("post_main").alias("post_amount"),
         F.concat(F.lit("Package Recharge - Rs "), F.col("amount").cast("string")).alias("log_game"),
         "name", "email", "phone", F.lit("NO").alias("is_deleted"),
-        F.lit("NO").alias("is_refund"), F.col("ts").alias("created_at"), "center_code")
+        F.lit("NO").alias("is_refund"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at_dt"), "center_code")
 
 
 def topup_payment_rows(accepted: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def topup_payment_rows(accepted: DataFrame) -> DataFrame:
         F.col("bonus").alias("bonus_amount"), F.col("credit").alias("main_amount"),
         F.col("post_main").alias("post_amount"), "name", "email", "phone",
         F.lit("NO").alias("is_deleted"), "payment_mode",
-        F.col("gst").alias("gst_amount"), F.col("ts").alias("created_at"), "center_code")
+        F.col("gst").alias("gst_amount"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at_dt"), "center_code")
 
 
 def customer_key(rfid: Column) -> Column:

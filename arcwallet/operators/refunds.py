@@ -7,9 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.functions.periods import VENUE_TZ, as_date, local_midnight, on_days
 from arcwallet.functions.plays import is_live, refundable_play
 from arcwallet.functions.scan import DEFAULT_BLOCK_ROWS, blocks_for, running_sums
+from arcwallet.session import checkpoint_root
 
 LARGE_REFUND = 1000
 
@@ -52,31 +54,24 @@ def refund_decisions(requests: DataFrame, billing: DataFrame, customers: DataFra
     the full amount to main in ``(ts, event_id)`` order, starting from the
     main balance of the lowest customers row with that id (0 if missing).
     Returns ``(applied, not_applied)``; the latter lists every other request
-    with a reason (``REPEATED``, ``UNKNOWN_BILLING``, ``NOT_REFUNDABLE``).
-    Refunded rows are no longer refundable, so applying the same requests
-    again changes nothing.
+    with a reason, whether its billing row is ``known`` and whether it is
+    ``repeated`` (an earlier request names the same row).  Refunded rows are no longer
+    refundable, so applying the same requests again changes nothing.
+
+    Billing is read once, for the requested rows alone.
     """
-    first = (requests.groupBy("billing_id")
-             .agg(F.min_by(F.struct("event_id", "ts", "refund_by"),
-                           F.struct("ts", "event_id")).alias("r"))
-             .select("billing_id", "r.*"))
-    repeated = (requests.join(first.select("billing_id", F.col("event_id").alias("_first")),
-                              "billing_id")
-                .filter(F.col("event_id") != F.col("_first")).drop("_first")
-                .withColumn("reason", F.lit("REPEATED")))
-    plays = billing.select(F.col("id").alias("billing_id"), "customer_id", "amount",
-                           F.coalesce(is_live() & (F.col("is_refund") == "NO")
-                                      & refundable_play(), F.lit(False)).alias("_ok"),
-                           F.lit(True).alias("_found"))
-    matched = first.join(plays, "billing_id", "left")
-    reason = (F.when(F.col("_found").isNull(), F.lit("UNKNOWN_BILLING"))
-              .when(~F.col("_ok"), F.lit("NOT_REFUNDABLE")))
-    matched = matched.withColumn("reason", reason)
-    not_applied = (matched.filter(F.col("reason").isNotNull())
-                   .select("event_id", "ts", "billing_id", "refund_by", "reason")
-                   .unionByName(repeated.select("event_id", "ts", "billing_id", "refund_by",
-                                                "reason")))
-    good = matched.filter(F.col("reason").isNull()).drop("_ok", "_found", "reason")
+    checkpoint_root(requests.sparkSession)
+    first = requests.groupBy("billing_id").agg(F.min_by("event_id", F.struct("ts", "event_id")).alias("_first"))
+    named = broadcast_bounded(first.withColumnRenamed("billing_id", "id"))
+    plays = (billing.where("id is not null").join(named, "id")
+             .select(F.col("id").alias("billing_id"), "customer_id", "amount", F.coalesce(
+                 is_live() & (F.col("is_refund") == "NO") & refundable_play(), F.lit(False)).alias("_ok")))
+    matched = (requests.join(first, "billing_id").join(plays, "billing_id", "left")
+               .withColumn("known", F.col("_ok").isNotNull()).withColumn("repeated", F.col("event_id") != F.col("_first"))
+               .withColumn("_ok", F.coalesce("_ok", F.lit(False)) & ~F.col("repeated")).checkpoint(eager=True))
+    reason = (F.when(F.col("repeated"), "REPEATED").when(~F.col("known"), "UNKNOWN_BILLING").otherwise("NOT_REFUNDABLE"))
+    not_applied = matched.where("not _ok").select("event_id", "ts", "billing_id", "refund_by", "known", "repeated", reason.alias("reason"))
+    good = matched.where("_ok").select("billing_id", "event_id", "ts", "refund_by", "customer_id", "amount")
     opening = (customers.groupBy("id")
                .agg(F.min_by("balance_main", F.col("id")).alias("main0"),
                     F.min_by("balance_bonus", F.col("id")).alias("bonus0"))

@@ -49,8 +49,7 @@ def wallet_events(taps: DataFrame, accepted_topups: DataFrame, applied_refunds:
               .join(r, "device_mac", "left")
               .select("rfid", F.lit(TAP).alias("kind"), "event_id", "ts",
                       F.col("price").alias("amount"),
-                      F.coalesce(F.col("valid") & F.col("device_ok") & (F.col("price") >= 0),
-                                 F.lit(False)).alias("usable")))
+                      F.coalesce(F.col("valid") & F.col("device_ok"), F.lit(False)).alias("usable")))
     top_ev = accepted_topups.select("rfid", F.lit(TOPUP).alias("kind"), "event_id", "ts",
                                     F.col("credit").alias("amount"), F.lit(True).alias("usable"))
     holders = (cards.groupBy(F.col("customer_id").alias("id"))
@@ -306,12 +305,25 @@ def _fold_from_starts(rows: DataFrame, n_parts: int) -> DataFrame:
             .mapInPandas(_replay_from_starts, REPLAY_OUTPUT))
 
 
-def replay_closing_wallets(decisions: DataFrame) -> DataFrame:
-    """Closing wallet of each card or customer: the state after its last applied event."""
-    return (decisions.filter(F.col("decision") != "ERROR")
-            .groupBy("rfid")
-            .agg(F.max_by(F.struct("main_after", "bonus_after", "ts"),
-                          F.struct("ts", "kind", "event_id")).alias("w"))
-            .select("rfid", F.col("w.main_after").alias("balance_main"),
-                    F.col("w.bonus_after").alias("balance_bonus"),
-                    F.col("w.ts").alias("last_event_at")))
+def replay_closing_wallets(decisions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every wallet after its last event: customer_id, rfid, balance_main, balance_bonus, events.
+
+    ``events`` counts approved taps, top-ups and refunds.  Customers without any
+    keep their balances.  A card that was first seen at a top-up has no
+    customer_id, and a refunded customer that is not on the list no rfid.
+    """
+    last = (decisions.where("decision != 'ERROR'").groupBy("rfid")
+            .agg(F.max_by(F.struct("main_after", "bonus_after"), F.struct("ts", "kind", "event_id")).alias("w"),
+                 F.count_if(F.col("decision") != "DECLINED").alias("events")))
+    held = opening_wallets(customers).select("rfid", F.col("customer_id").alias("holder"))
+    last = (last.join(held, "rfid", "left")
+            .withColumn("holder", F.coalesce("holder", F.regexp_extract("rfid", r"^customer (-?\d+)$", 1).try_cast("long")))
+            .select(F.col("rfid").alias("card"), "holder", "w.*", "events"))
+    own = customers.select(F.col("id").alias("customer_id"), "rfid", "balance_main", "balance_bonus")
+    joined = own.join(last, F.col("customer_id") == F.col("holder"), "full")
+    return joined.select(
+        F.coalesce("customer_id", "holder").alias("customer_id"),
+        F.when(F.col("customer_id").isNotNull(), F.col("rfid")).when(F.col("holder").isNull(), F.col("card")).alias("rfid"),
+        F.coalesce("main_after", "balance_main", F.lit(0)).alias("balance_main"),
+        F.coalesce("bonus_after", F.when(F.col("main_after").isNull(), F.col("balance_bonus")), F.lit(0)).alias("balance_bonus"),
+        F.coalesce("events", F.lit(0)).alias("events"))

@@ -9,14 +9,16 @@ figure.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcwallet.functions.periods import (
     VENUE_TZ, as_date, days_in_month, local_day, month_start,
-    on_days, prev_month_range, week_start)
-from arcwallet.functions.plays import is_live
+    on_days, period_range, prev_month_range, week_start)
+from arcwallet.functions.plays import is_live, report_play
 
 VIP_MIN_AMOUNT = 3000
 
@@ -288,3 +290,54 @@ def kpis_from_daily(daily: DataFrame, as_of) -> DataFrame:
         *[F.coalesce(F.sum(f"c_{n}"), F.lit(0)).cast("bigint").alias(f"{n}_customers")
           for n in cust_names])
     return out.withColumn("projected", _projection(F.col("month_to_date"), d))
+
+
+def customer_retention(payments: DataFrame, tz: str = VENUE_TZ) -> DataFrame:
+    """Share of each month's new paying customers who top up again in later months.
+
+    A customer belongs to the cohort of the month of its first live payment.
+    One row per cohort and month in which any of it paid.  Payments are read
+    once: each customer's months are gathered as a set, which has no more
+    members than the ledger has months.
+    """
+    month = F.trunc(local_day("created_at", tz), "month")
+    months = payments.where(is_live()).groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    paid = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+            .groupBy("cohort_month", "month").agg(F.count("*").alias("customers")))
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("month"))     # all pay in their own month
+    return (paid.withColumn("cohort_size", size)
+            .select("cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")))
+
+
+SUMMARY_PERIODS = {"today": "today", "yesterday": "yesterday", "thisMonth": "this_month", "lastMonth": "last_month"}
+
+
+def period_summary(payments: DataFrame, billing: DataFrame, as_of, tz: str = VENUE_TZ) -> DataFrame:
+    """Totals of top-ups, plays and refunds for today, yesterday, this month and last month.
+
+    Always four rows.  Periods overlap, so a row counts in each that it falls in;
+    a refund counts where the play or its refund does.  Each ledger is read once,
+    and only from the first day of last month on.
+    """
+    ranges = {name: period_range(preset, as_of) for name, preset in SUMMARY_PERIODS.items()}
+    first, last = min(r[0] for r in ranges.values()), max(r[1] for r in ranges.values())
+
+    def periods(*times: str) -> Column:
+        inside = [F.when(reduce(or_, (on_days(t, *days, tz) for t in times)), F.lit(name)) for name, days in ranges.items()]
+        return F.explode(F.array_compact(F.array(*inside))).alias("period")
+
+    paid = (payments.where(is_live() & on_days("created_at", first, last, tz)).select(periods("created_at"), "customer_id", "recharge_amount")
+            .groupBy("period", "customer_id").agg(F.count("*").alias("n"), F.sum("recharge_amount").alias("s"))
+            .groupBy("period").agg(F.sum("n").alias("transactions"), F.sum("s").alias("sales"), F.count("*").alias("customers")))
+    billed = billing.where(is_live() & (on_days("created_at", first, last, tz) | on_days("refund_at", first, last, tz)))
+    refunded = F.col("is_refund") == "YES"
+    rows = billed.where(report_play() | refunded).select("amount", refunded.alias("refund"), "created_at",
+                                                         F.when(refunded, F.col("refund_at")).alias("refund_at"))
+    billed = (rows.select(periods("created_at", "refund_at"), "amount", "refund").groupBy("period")
+              .agg(F.count_if(~F.col("refund")).alias("sessions"), F.sum(F.when(~F.col("refund"), F.col("amount"))).alias("play_revenue"),
+                   F.count_if("refund").alias("refunds"), F.sum(F.when(F.col("refund"), F.col("amount"))).alias("refunded")))
+    every = F.array(*(F.struct(F.lit(n).alias("period"), F.lit(a).alias("first_day"), F.lit(b).alias("last_day")) for n, (a, b) in ranges.items()))
+    counts = ["transactions", "sales", "customers", "sessions", "play_revenue", "refunds", "refunded"]
+    return (payments.sparkSession.range(1).select(F.inline(every)).join(paid, "period", "left").join(billed, "period", "left")
+            .select("period", "first_day", "last_day", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)))

@@ -21,8 +21,9 @@ taps:
 * When no card has more than ``block_rows`` taps (found by one small
   aggregate), every card is a single block and only the sorted fold runs.
 
-Negative prices would break the bounded tail, so readers whose setup has a
-negative price count as unusable (ERROR).
+A tap with a negative price adds money.  That would break the running sum and
+the bounded tail, so while any reader has such a price every card is folded in
+one pass.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ _CARRY = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.Stri
 _TAIL_OUT = T.StructType([T.StructField(n, t) for n, t in _CARRY] + [
     T.StructField("approved", T.BooleanType()),
     T.StructField("t_before", T.LongType()), T.StructField("t_after", T.LongType()),
-    T.StructField("flag_before", T.BooleanType()), T.StructField("flag_after", T.BooleanType()),
+    T.StructField("main_before", T.LongType()), T.StructField("main_after", T.LongType()),
 ])
 _SETTLED_COLS = [f.name for f in _TAIL_OUT.fields]
 
@@ -102,7 +103,7 @@ def _replay_sorted(batches):
     and ``start_flag`` (an approval happened before).  Only the current
     block's state is held, so a partition streams through in Arrow batches.
     """
-    key, t, flag = None, 0, False
+    key, t, main = None, 0, 0
     names = [name for name, _ in _CARRY]
     for pdf in batches:
         rfid = pdf["rfid"].to_numpy()
@@ -110,26 +111,28 @@ def _replay_sorted(batches):
         prices = pdf["price"].to_numpy()
         start = pdf["start_state"].to_numpy()
         start_flag = pdf["start_flag"].to_numpy()
+        main0, bonus0 = pdf["main0"].to_numpy(), pdf["bonus0"].to_numpy()
         n = len(pdf)
         approved = np.zeros(n, dtype=bool)
         t_before = np.zeros(n, dtype=np.int64)
         t_after = np.zeros(n, dtype=np.int64)
-        f_before = np.zeros(n, dtype=bool)
-        f_after = np.zeros(n, dtype=bool)
+        m_before = np.zeros(n, dtype=np.int64)
+        m_after = np.zeros(n, dtype=np.int64)
         for i in range(n):
             k = (rfid[i], blk[i])
             if k != key:
-                key, t, flag = k, int(start[i]), bool(start_flag[i])
+                key, t = k, int(start[i])
+                main = max(t - int(bonus0[i]), -1) if start_flag[i] else int(main0[i])
             p = int(prices[i])
-            t_before[i], f_before[i] = t, flag
+            t_before[i], m_before[i] = t, main
             if t >= p:
                 approved[i] = True
                 t -= p
-                flag = True
-            t_after[i], f_after[i] = t, flag
+                main = max(main - p, -1)
+            t_after[i], m_after[i] = t, main
         out = pdf[names].copy()
         out["approved"], out["t_before"], out["t_after"] = approved, t_before, t_after
-        out["flag_before"], out["flag_after"] = f_before, f_after
+        out["main_before"], out["main_after"] = m_before, m_after
         yield out
 
 
@@ -145,14 +148,16 @@ def settle_taps(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     """
     ship_package(taps.sparkSession)
     checkpoint_root(taps.sparkSession)
-    readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
     screened = screen_taps(taps, customers, readers).checkpoint(eager=True)
     errors = screened.filter(F.col("error"))
     ok = (screened.filter(~F.col("error"))
           .withColumn("t0", (F.col("main0") + F.col("bonus0")).cast("bigint"))
           .select("event_id", "ts", "rfid", "device_mac", "customer_id", "main0", "bonus0",
                   "t0", "setup_id", "price", "game_id", "game_name"))
-    ok, split = blocks_for(ok, ["rfid"], "ts", "blk", block_rows)
+    if readers.where("device_ok and price < 0").isEmpty():
+        ok, split = blocks_for(ok, ["rfid"], "ts", "blk", block_rows)
+    else:
+        ok, split = ok.withColumn("blk", F.lit(0).cast("bigint")).withColumn("n_blocks", F.lit(1).cast("bigint")), False
 
     carry = [name for name, _ in _CARRY]
     # A card in a single block is folded from its opening wallet directly.
@@ -187,8 +192,9 @@ def _settle_split_cards(ok: DataFrame, single: DataFrame, readers: DataFrame,
             .withColumn("approved", F.lit(True))
             .withColumn("t_before", F.col("t0") - F.col("cum") + F.col("price"))
             .withColumn("t_after", F.col("t0") - F.col("cum"))
-            .withColumn("flag_before", F.col("n_before") > 0)
-            .withColumn("flag_after", F.lit(True)))
+            .withColumn("main_before", F.when(F.col("n_before") > 0, F.greatest(F.col("t_before") - F.col("bonus0"), F.lit(-1)))
+                        .otherwise(F.col("main0")))
+            .withColumn("main_after", F.greatest(F.col("t_after") - F.col("bonus0"), F.lit(-1))))
     # ... and after the first decline, per-block transition tables over the
     # bounded states are chained to give each block its start state.
     tail = scanned.filter(~fast_ok)
@@ -209,17 +215,11 @@ def _settle_split_cards(ok: DataFrame, single: DataFrame, readers: DataFrame,
 
 def _finish_settlement(settled: DataFrame, errors: DataFrame) -> DataFrame:
     """Decisions, balances and replies from the settled totals and the errors."""
-    def main_of(t, flag):
-        return F.when(flag, F.greatest(t - F.col("bonus0"), F.lit(-1))).otherwise(F.col("main0"))
-    main_before = main_of(F.col("t_before"), F.col("flag_before"))
-    main_after = main_of(F.col("t_after"), F.col("flag_after"))
     decided = (settled
                .withColumn("decision", F.when(F.col("approved"), "APPROVED").otherwise("DECLINED"))
                .withColumn("balance_before", F.col("t_before"))
-               .withColumn("main_before", main_before)
-               .withColumn("bonus_before", F.col("t_before") - main_before)
-               .withColumn("main_after", main_after)
-               .withColumn("bonus_after", F.col("t_after") - main_after))
+               .withColumn("bonus_before", F.col("t_before") - F.col("main_before"))
+               .withColumn("bonus_after", F.col("t_after") - F.col("main_after")))
     err = errors.select(
         "event_id", "ts", "rfid", "device_mac", "customer_id",
         F.lit("ERROR").alias("decision"), *[F.lit(None).cast("bigint").alias(c) for c in (
@@ -258,16 +258,16 @@ def play_billing_rows(settled: DataFrame) -> DataFrame:
         (F.col("main_before") - F.col("main_after")).alias("main_debited"),
         (F.col("bonus_before") - F.col("bonus_after")).alias("bonus_debited"),
         F.lit("NO").alias("is_deleted"), F.lit("NO").alias("is_refund"),
-        F.col("ts").alias("created_at"), F.unix_seconds("ts").alias("created_at_unix"))
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at_dt"), F.unix_seconds("ts").alias("created_at_unix"))
 
 
 def closing_wallets(customers: DataFrame, settled: DataFrame) -> DataFrame:
-    """The customer snapshot with each card's balances after its last tap.
+    """The customer snapshot with each card's balances after its last approved tap.
 
     Only the lowest-id customer of a card holds its wallet; other rows are
-    unchanged.
+    unchanged, and so are customers without an approved tap.
     """
-    last = (settled.filter(F.col("decision") != "ERROR")
+    last = (settled.filter(F.col("decision") == "APPROVED")
             .groupBy("customer_id")
             .agg(F.max_by(F.struct("main_after", "bonus_after", "ts"),
                           F.struct("ts", "event_id")).alias("w"))

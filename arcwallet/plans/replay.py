@@ -38,7 +38,7 @@ def replay_wallets_job(spark: SparkSession, tables_dir: str, out_dir: str) -> di
             .when(F.col("kind") == rp.REFUND, "REFUND").otherwise("TAP"))
     paths = {k: f"{out_dir}/{k}" for k in ("decisions", "wallets")}
     write_once(decisions.withColumn("kind", kind), paths["decisions"])
-    write_once(rp.replay_closing_wallets(decisions), paths["wallets"])
+    write_once(rp.replay_closing_wallets(decisions, load(spark, tables_dir, "customers")), paths["wallets"])
     return paths
 
 
@@ -52,6 +52,6 @@ def replay_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_closing_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closing wallet of every card or customer with an applied event."""
+    """Replay all wallet events; every wallet after its last one."""
     paths = replay_wallets_job(spark, tables_dir, fresh_run_dir(spark, "wallet-replay"))
     return spark.read.parquet(paths["wallets"])

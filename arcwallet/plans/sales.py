@@ -208,3 +208,47 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str,
                       window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The dashboard row for ``window.as_of`` from one scan of payments."""
     return sales.dashboard(_payments(spark, tables_dir), window.as_of, window.tz)
+
+
+def customer_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohorts of paying customers by month, and how many of each came back."""
+    return sales.customer_retention(load(spark, tables_dir, "payments"))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {LOCAL_DAY_SQL}) AS DATE) AS month
+           FROM payments WHERE is_deleted = 'NO'),
+     c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m)
+SELECT cohort_month, month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS customers, s.n AS cohort_size, count(*) / s.n AS retention
+FROM c JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS n FROM c GROUP BY 1) s USING (cohort_month)
+GROUP BY 1, 2, s.n
+"""
+
+
+def period_summary_report(spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Totals of all reports for today, yesterday, this month and last month."""
+    return sales.period_summary(load(spark, tables_dir, "payments"), load(spark, tables_dir, "billing"), window.as_of, window.tz)
+
+
+_REFUND_DAY_SQL = LOCAL_DAY_SQL.replace("created_at", "refund_at")
+PERIOD_SUMMARY_SQL = f"""
+WITH r(period, first_day, last_day) AS (
+       VALUES ('today', DATE '2024-03-12', DATE '2024-03-12'), ('yesterday', DATE '2024-03-11', DATE '2024-03-11'),
+              ('thisMonth', DATE '2024-03-01', DATE '2024-03-12'), ('lastMonth', DATE '2024-02-01', DATE '2024-02-29')),
+     p AS (SELECT period, count(*) AS transactions, sum(recharge_amount) AS sales, count(DISTINCT customer_id) AS customers
+           FROM r JOIN payments ON {LOCAL_DAY_SQL} BETWEEN first_day AND last_day WHERE is_deleted = 'NO' GROUP BY 1),
+     g AS (SELECT period, count(*) AS sessions, sum(amount) AS play_revenue
+           FROM r JOIN billing ON {LOCAL_DAY_SQL} BETWEEN first_day AND last_day
+           WHERE is_deleted = 'NO' AND is_refund = 'NO' AND log_game <> '' AND log_game NOT ILIKE '%recharge%'
+             AND log_game NOT ILIKE '%package%' GROUP BY 1),
+     f AS (SELECT period, count(*) AS refunds, sum(amount) AS refunded
+           FROM r JOIN billing ON {LOCAL_DAY_SQL} BETWEEN first_day AND last_day
+                               OR {_REFUND_DAY_SQL} BETWEEN first_day AND last_day
+           WHERE is_deleted = 'NO' AND is_refund = 'YES' GROUP BY 1)
+SELECT period, first_day, last_day, COALESCE(transactions, 0) AS transactions, CAST(COALESCE(sales, 0) AS BIGINT) AS sales,
+       COALESCE(customers, 0) AS customers, COALESCE(sessions, 0) AS sessions,
+       CAST(COALESCE(play_revenue, 0) AS BIGINT) AS play_revenue, COALESCE(refunds, 0) AS refunds,
+       CAST(COALESCE(refunded, 0) AS BIGINT) AS refunded
+FROM r LEFT JOIN p USING (period) LEFT JOIN g USING (period) LEFT JOIN f USING (period)
+"""

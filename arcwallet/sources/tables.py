@@ -7,17 +7,20 @@ pushes filters into the Parquet scan, so a job that needs two columns of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwallet.sources.schemas import LEDGER_AND_MASTER, TABLE_COLUMNS, schema_of
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Project ``df`` onto the fixed schema of table ``name``.
 
     Present columns are cast to their declared type; absent ones get the
-    model default (or null).  Extra columns are dropped.
+    model default (or null).  Extra columns are dropped, but for those in
+    ``keep``, which follow.
     """
     present = set(df.columns)
     cols: list[Column] = []
@@ -26,7 +29,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
         else:
             cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def table_path(tables_dir: str, name: str) -> str:

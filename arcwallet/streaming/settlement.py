@@ -1,16 +1,18 @@
-"""Tap settlement on a stream, with per-card wallet state.
+"""Tap settlement on a stream, with the wallet of every card kept as state.
 
 Malformed taps, unknown cards and unusable readers are decided without
 state (they never enter the shuffle by card, so an empty card id is not a hot
-key).  Other taps are grouped by a hash bucket of their card;
-``applyInPandasWithState`` keeps, for every card of the bucket, its wallet
-(main, bonus) and the position ``(ts, event_id)`` of its last applied tap.
-Bucketing keeps the number of Python calls per micro-batch at the number of
-buckets instead of the number of active cards; each bucket's state holds its
-cards' wallets (a few numbers per card).  Within a micro-batch a card's taps
-apply in ``(ts, event_id)`` order; a tap at or before the card's last applied
-position is not applied and goes to the rejected output instead (an exact
-resend of the last tap is simply dropped).  State never times out.
+key).  Other taps are grouped by a hash bucket of their card, and each bucket
+keeps a map from card to wallet (main, bonus) and the position
+``(ts, event_id)`` of the last tap applied.  A trigger reads and writes only
+the wallets of cards that were tapped; bucketing keeps the number of Python
+calls at the number of buckets instead of the number of active cards.
+
+Within a micro-batch a card's taps apply in ``(ts, event_id)`` order.  A tap
+before the card's last one is either a resend or late.  Resends are identical,
+so they carry their old time: the events settled so far are listed by day, and
+only the days of such taps are looked up.  What is found there is dropped; the
+rest goes to the rejected output.  State never times out.
 
 Every micro-batch writes decisions, rejected taps and play billing rows to
 folders keyed by its batch id; a batch replayed after a restart finds its
@@ -20,16 +22,22 @@ loses a decision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from arcwallet.functions.cards import reader_reply
-from arcwallet.operators.taps import opening_wallets, screen_taps
+from arcwallet.functions.periods import local_day
 from arcwallet.operators.settlement import play_billing_rows
+from arcwallet.operators.taps import opening_wallets, screen_taps
 from arcwallet.session import checkpoint_root, ship_package
 from arcwallet.sources.ledger import write_once
 from arcwallet.sources.tables import read_tap_stream
@@ -42,82 +50,62 @@ _FIELDS = [("event_id", T.LongType()), ("ts", T.TimestampType()), ("rfid", T.Str
            ("bonus_before", T.LongType()), ("main_after", T.LongType()),
            ("bonus_after", T.LongType()), ("status", T.StringType())]
 OUTPUT = T.StructType([T.StructField(n, t) for n, t in _FIELDS])
-STATE = T.StructType([
-    T.StructField("cards", T.ArrayType(T.StringType())),
-    T.StructField("mains", T.ArrayType(T.LongType())),
-    T.StructField("bonuses", T.ArrayType(T.LongType())),
-    T.StructField("last_ts", T.ArrayType(T.LongType())),
-    T.StructField("last_events", T.ArrayType(T.LongType())),
-])
-# Hash buckets of card ids per shuffle partition used as state keys.
+CARD = T.StructType([T.StructField("rfid", T.StringType())])
+WALLET = T.StructType([T.StructField(n, T.LongType()) for n in ("main", "bonus", "last_ts", "last_event")])
 #: State keys of a stream. Fixed, so that a restart under other session settings finds its wallets.
 BUCKETS = 128
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+MAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COLUMNS = [n for n, _ in _FIELDS]
+_NUMBERS = COLUMNS[10:15]
+
+
+class Wallets(StatefulProcessor):
+    """Settles the taps of one bucket of cards; each card's wallet is an entry of its own."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.wallets = handle.getMapState("wallets", CARD, WALLET)
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        taps = pd.concat(list(rows), ignore_index=True)
+        taps["at"] = taps["ts"].to_numpy("datetime64[us]").astype(np.int64)
+        taps = taps.drop_duplicates(["rfid", "at", "event_id"]).sort_values(["rfid", "at", "event_id"], ignore_index=True)
+        decided: list[tuple] = []
+        columns = (taps[c].tolist() for c in ("rfid", "main0", "bonus0", "at", "event_id", "price"))
+        for card, own in groupby(zip(*columns, strict=True), key=itemgetter(0)):
+            opened = self.wallets.getValue((card,)) if self.wallets.containsKey((card,)) else None
+            wallet = settle_card(list(own), opened, decided)
+            if wallet != opened:
+                self.wallets.updateValue((card,), wallet)
+        results = pd.DataFrame(decided, columns=["decision", *_NUMBERS, "status"]).astype(dict.fromkeys(_NUMBERS, "Int64"))
+        out = pd.concat([taps[COLUMNS[:9]], results], axis=1)
+        yield out[out["status"].notna()]
 
+    def close(self) -> None:
+        pass
 
-def _fold_bucket(key, batches, state):
-    """Apply this micro-batch's taps of one bucket of cards to their wallets."""
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    codes, _ = pd.factorize(pdf["rfid"])
-    eids = pdf["event_id"].to_numpy(dtype=np.int64)
-    ts_ns = pdf["ts"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    order = np.lexsort((eids, ts_ns, codes))
-    keep = np.ones(len(order), dtype=bool)
-    oc, oe, ot = codes[order], eids[order], ts_ns[order]
-    keep[1:] = (oc[1:] != oc[:-1]) | (oe[1:] != oe[:-1]) | (ot[1:] != ot[:-1])   # resends
-    order = order[keep]
-    wallets: dict[str, list] = {}
-    if state.exists:
-        cards, mains, bonuses, lts, levs = state.get
-        wallets = {c: [int(m), int(b), int(t), int(e)]
-                   for c, m, b, t, e in zip(cards, mains, bonuses, lts, levs)}
-    rfids = pdf["rfid"].to_numpy()
-    prices = pdf["price"].to_numpy()
-    main0, bonus0 = pdf["main0"].to_numpy(), pdf["bonus0"].to_numpy()
-    n = len(order)
-    status = np.empty(n, dtype=object)
-    decision = np.empty(n, dtype=object)
-    nums = np.zeros((n, 5), dtype=np.int64)
-    valid = np.zeros(n, dtype=bool)
-    emit = np.ones(n, dtype=bool)
-    for j, i in enumerate(order):
-        card = rfids[i]
-        w = wallets.get(card)
-        if w is None:
-            w = wallets[card] = [int(main0[i]), int(bonus0[i]), None, None]
-        pos = (int(ts_ns[i]), int(eids[i]))
-        if w[2] is not None and pos <= (w[2], w[3]):
-            emit[j] = pos != (w[2], w[3])      # an exact resend of the last tap is dropped
-            status[j] = "REJECTED"
+
+def settle_card(taps: list[tuple], wallet: tuple | None, decided: list[tuple]) -> tuple | None:
+    """Apply one card's taps, in order, to its wallet (main, bonus, last time, last event).
+
+    Taps are (card, opening main, opening bonus, time, event, price); without a
+    wallet yet, the card opens with its opening balances.  Adds a row to
+    ``decided`` for each tap.  Its status is APPLIED, EARLIER for taps before the
+    last one, and null for the last one itself, sent again.
+    """
+    main, bonus, *last = wallet or (*taps[0][1:3], None, None)
+    for *_, at, event, price in taps:
+        if last[0] is not None and (at, event) <= tuple(last):
+            decided.append((*[None] * 6, "EARLIER" if (at, event) < tuple(last) else None))
             continue
-        main, bonus = w[0], w[1]
-        price = int(prices[i])
-        total = main + bonus
-        if total >= price:
-            new_main = max(main - price, -1)
-            w[1] = total - price - new_main
-            w[0] = new_main
-            decision[j] = "APPROVED"
-        else:
-            decision[j] = "DECLINED"
-        nums[j] = (total, main, bonus, w[0], w[1])
-        w[2], w[3] = pos
-        status[j] = "APPLIED"
-        valid[j] = True
-    applied = {c: w for c, w in wallets.items() if w[2] is not None}
-    state.update((list(applied), [w[0] for w in applied.values()],
-                  [w[1] for w in applied.values()], [w[2] for w in applied.values()],
-                  [w[3] for w in applied.values()]))
-    out = pdf.iloc[order][["event_id", "ts", "rfid", "device_mac", "customer_id", "setup_id",
-                           "price", "game_id", "game_name"]].reset_index(drop=True)
-    out["decision"] = decision
-    for k, c in enumerate(("balance_before", "main_before", "bonus_before", "main_after",
-                           "bonus_after")):
-        out[c] = pd.array(np.where(valid, nums[:, k], 0), dtype="Int64")
-        out.loc[~valid, c] = pd.NA
-    out["status"] = status
-    yield out[emit][COLUMNS]
+        total, before = main + bonus, (main, bonus)
+        approved = total >= price
+        if approved:
+            main = max(main - price, -1)
+            bonus = total - price - main
+        last = [at, event]
+        decided.append(("APPROVED" if approved else "DECLINED", total, *before, main, bonus, "APPLIED"))
+    return None if last[0] is None else (main, bonus, *last)
 
 
 def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
@@ -128,7 +116,6 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
     fixed by the first run of a checkpoint and must not change afterwards.
     """
     ship_package(taps.sparkSession)
-    readers = readers.withColumn("device_ok", F.col("device_ok") & (F.col("price") >= 0))
     # The static sides are fixed for the life of the stream: compute the
     # opening wallets once instead of re-aggregating customers every trigger.
     checkpoint_root(taps.sparkSession)
@@ -145,20 +132,36 @@ def settle_stream(taps: DataFrame, customers: DataFrame, readers: DataFrame,
                      "game_id", "game_name", "main0", "bonus0",
                      F.pmod(F.xxhash64("rfid"), F.lit(buckets)).alias("bucket"))
              .groupBy("bucket")
-             .applyInPandasWithState(_fold_bucket, OUTPUT, STATE, "append",
-                                     GroupStateTimeout.NoTimeout))
+             .transformWithStateInPandas(Wallets(), OUTPUT, "append", "none"))
     return cards.unionByName(errors.select(*COLUMNS))
 
 
+def new_events(earlier: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Those taps of ``earlier`` (with ``day``) that no micro-batch before this one has settled or rejected.
+
+    The events of this micro-batch are listed already, so each of their days has a folder.
+    """
+    spark = earlier.sparkSession
+    days = [r.day for r in earlier.select("day").distinct().collect()]      # calendar days, however many taps
+    if not days:
+        return earlier
+    listed = (spark.read.schema("event_id long, day string, batch_id long").option("basePath", f"{out_dir}/events")
+              .parquet(*(f"{out_dir}/events/day={day}" for day in days)))
+    return earlier.join(listed.where(F.col("batch_id") < batch_id).select("event_id", "day"), ["event_id", "day"], "left_anti")
+
+
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(batch.sparkSession)
-        batch = batch.checkpoint(eager=True)
-        applied = (batch.filter(F.col("status") == "APPLIED")
+        batch = batch.withColumn("day", local_day("ts").cast("string")).checkpoint(eager=True)
+        # A replayed batch lists its events twice, which changes no answer.
+        (batch.select("event_id", "day", F.lit(batch_id).alias("batch_id")).hint("rebalance", "day")
+         .write.mode("append").partitionBy("day", "batch_id").parquet(f"{out_dir}/events"))
+        applied = (batch.where("status = 'APPLIED'").drop("day")
                    .withColumn("response", reader_reply(F.col("decision"), F.col("balance_before"))))
+        earlier = batch.where("status = 'EARLIER'").withColumn("status", F.lit("REJECTED"))
         write_once(applied, f"{out_dir}/decisions/batch_id={batch_id}")
-        write_once(batch.filter(F.col("status") == "REJECTED"),
-                   f"{out_dir}/rejected/batch_id={batch_id}")
+        write_once(new_events(earlier, out_dir, batch_id).drop("day"), f"{out_dir}/rejected/batch_id={batch_id}")
         write_once(play_billing_rows(applied), f"{out_dir}/billing/batch_id={batch_id}")
     return write
 
@@ -174,7 +177,12 @@ def start_tap_settlement(spark: SparkSession, source: str, customers: DataFrame,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, MAP_STATE_STORE)        # the stream keeps the setting it starts with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -115,6 +115,34 @@ def test_late_tap_goes_to_rejected_output(spark, tmp_path):
     assert rejected.join(decided, "event_id", "left_semi").count() == 0
 
 
+def test_old_resends_are_neither_settled_nor_reported(spark, tmp_path):
+    """The first half of all taps arrives again after the second half."""
+    folder = sample_dir("sf0.001")
+    src, table = str(tmp_path / "src"), os.path.join(folder, "taps.parquet")
+    customers, readers = load(spark, folder, "customers"), _readers(spark, folder)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    _split_by_time(table, "ts", src, 2)
+    settlement.start_tap_settlement(spark, src, customers, readers, out, cp, max_files_per_trigger=1).awaitTermination()
+    before = sorted(map(tuple, settlement.read_decisions(spark, out).collect()), key=str)
+    os.rename(_split_by_time(table, "ts", str(tmp_path / "again"), 2)[0], f"{src}/again.parquet")
+    settlement.start_tap_settlement(spark, src, customers, readers, out, cp).awaitTermination()
+    assert sorted(map(tuple, settlement.read_decisions(spark, out).collect()), key=str) == before
+    rejected = spark.read.parquet(f"{out}/rejected/batch_id=*")
+    assert rejected.select("event_id").distinct().count() == rejected.count() == 0
+
+
+def test_a_card_is_settled_in_order():
+    """Prices below zero add money; resends and earlier taps leave the wallet alone."""
+    decided = []
+    taps = [("{A}", 50, 20, at, event, price) for at, event, price in ((1, 1, 60), (1, 2, 40), (2, 1, -10), (3, 1, 15))]
+    wallet = settlement.settle_card(taps, None, decided)
+    assert wallet == (-1, 6, 3, 1)
+    assert [d[0] for d in decided] == ["APPROVED", "DECLINED", "APPROVED", "APPROVED"]
+    again = []
+    assert settlement.settle_card([taps[1], taps[3]], wallet, again) == wallet
+    assert [d[-1] for d in again] == ["EARLIER", None]
+
+
 def test_daily_sales_stream_equals_batch(spark, tmp_path):
     folder = sample_dir("sf0.001")
     src = str(tmp_path / "src")
