@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from arcwallet.plans import audit as pa
 from arcwallet.plans import customers as pc
 from arcwallet.plans import games as pg
 from arcwallet.plans import ledgers as pl
@@ -131,6 +132,20 @@ CASES = [
      ["refund_by", "refunds", "amount", "customers"]),
     ("package_mix", pv.package_mix_report, pv.PACKAGE_MIX_SQL,
      ["center_code", "amount", "topups", "revenue", "share"]),
+    ("linked_customers", pa.linked_customers, pa.LINKED_CUSTOMERS_SQL, ["id", "group_id", "members", "group_balance"]),
+    ("cloned_cards", pa.cloned_cards, pa.CLONED_CARDS_SQL,
+     ["event_id", "rfid", "ts", "center_code", "previous_event_id", "previous_ts", "previous_center_code"]),
+    ("wallet_reconciliation", pa.wallet_reconciliation, pa.WALLET_RECONCILIATION_SQL,
+     ["customer_id", "registered", "credits", "charges", "wallet", "difference"]),
+    ("customer_retention", ps.customer_retention_report, ps.CUSTOMER_RETENTION_SQL,
+     ["cohort_month", "month", "months_since", "customers", "cohort_size", "retention"]),
+    ("period_summary", ps.period_summary_report, ps.PERIOD_SUMMARY_SQL,
+     ["period", "first_day", "last_day", "transactions", "sales", "customers", "sessions", "play_revenue", "refunds", "refunded"]),
+    ("refused_game_changes", pm.refused_game_changes, pm.REFUSED_GAME_CHANGES_SQL,
+     ["change_id", "action", "game_id", "game_name", "status", "updated_by", "name_error", "status_error"]),
+    ("upserted_customers", pm.upserted_customers, pm.UPSERTED_CUSTOMERS_SQL,
+     ["id", "dob", "email", "payment_mode", "created_at", "updated_at_dt", "is_vip", "card_sno", "is_first_punch_done",
+      "is_free_time", "is_sync", "center_code"]),
 ]
 
 
@@ -151,6 +166,13 @@ JOB_CASES = [
     ("ledger_append", pl.ledger_append, pl.LEDGER_APPEND_SQL,
      ["id", "guid", "customer_id", "recharge_amount", "created_at", "local_day"]),
     ("tap_settlement", st.tap_settlement, st.TAP_SETTLEMENT_SQL, st.DECISION_COLUMNS),
+    ("settled_plays", st.settled_plays, st.SETTLED_PLAYS_SQL, None),
+    ("settled_customers", st.settled_customers, st.SETTLED_CUSTOMERS_SQL, None),
+    ("checkout_customers", pl.checkout_customers, pl.CHECKOUT_CUSTOMERS_SQL, None),
+    ("checkout_ledger", pl.checkout_ledger, pl.CHECKOUT_LEDGER_SQL, None),
+    ("refunded_billing", pl.refunded_billing, pl.REFUNDED_BILLING_SQL, None),
+    ("refunded_customers", pl.refunded_customers, pl.REFUNDED_CUSTOMERS_SQL, None),
+    ("refused_refunds", pl.refused_refunds, pl.REFUSED_REFUNDS_SQL, None),
 ]
 
 

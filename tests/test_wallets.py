@@ -13,7 +13,11 @@ from arcwallet.operators import refunds as rf
 from arcwallet.operators import replay
 from arcwallet.operators.debits import debit_wallets
 from arcwallet.operators.settlement import settle_taps
+from arcwallet.operators.taps import authorize_taps
+from arcwallet.plans.ledgers import recharge_checkout_job, refund_processing_job
 from arcwallet.plans.replay import replay_wallets_job
+from arcwallet.plans.settlement import tap_settlement_job
+from arcwallet.session import fresh_run_dir
 from arcwallet.sources.ledger import append_ledger, committed, write_once
 from arcwallet.sources.tables import load
 from tests.conftest import sample_dir
@@ -129,6 +133,48 @@ def test_sequential_approval_example(spark):
     assert got == [("APPROVED", 20), ("DECLINED", 20), ("APPROVED", 0)]
 
 
+def test_negative_prices_add_money_everywhere(spark):
+    """Authorisation, settlement and replay agree on a reader with a price below zero."""
+    taps = spark.createDataFrame([(i, T0 + timedelta(minutes=i), f"{{K}}<{m}>", None) for i, m in enumerate(["fee", "gift", "fee", "fee"])],
+                                 "event_id long, ts timestamp, message string, device_ip string")
+    readers = spark.createDataFrame([("fee", 1, 60, 1, "G", True), ("gift", 2, -10, 1, "G", True)],
+                                    "device_mac string, setup_id long, price long, game_id long, game_name string, device_ok boolean")
+    customers = spark.createDataFrame([(1, "{K}", 50, 60)], "id long, rfid string, balance_main long, balance_bonus long")
+    want = [(0, "APPROVED", -1, 51), (1, "APPROVED", 9, 51), (2, "APPROVED", -1, 1), (3, "DECLINED", -1, 1)]
+    columns = ["event_id", "decision", "main_after", "bonus_after"]
+    assert [tuple(r) for r in settle_taps(taps, customers, readers, block_rows=2).select(*columns).orderBy("event_id").collect()] == want
+    credits = spark.createDataFrame([], "rfid string, event_id long, ts timestamp, credit long")
+    refunds = spark.createDataFrame([], "customer_id long, event_id long, refund_at timestamp, amount long")
+    events = replay.wallet_events(taps, credits, refunds, customers, readers)
+    assert [tuple(r) for r in replay.replay_wallets(events, block_rows=2).select(*columns).orderBy("event_id").collect()] == want
+    assert authorize_taps(taps, customers, readers).where("decision = 'APPROVED'").count() == 4
+
+
+def test_replay_neither_makes_nor_loses_money(spark):
+    """All closing wallets hold the opening balances plus credits less approved prices."""
+    folder = sample_dir("odd")
+    paths = replay_wallets_job(spark, folder, fresh_run_dir(spark, "replay"))
+    closing, decisions = (spark.read.parquet(paths[k]) for k in ("wallets", "decisions"))
+    opening = load(spark, folder, "customers").agg(F.sum(F.col("balance_main") + F.coalesce("balance_bonus", F.lit(0)))).first()[0]
+    moved = decisions.agg(F.sum(F.when(F.col("decision") == "CREDITED", F.col("amount")).when(F.col("decision") == "APPROVED", -F.col("amount")))).first()[0]
+    assert closing.agg(F.sum(F.col("balance_main") + F.col("balance_bonus"))).first()[0] == opening + moved
+    assert closing.agg(F.sum("events")).first()[0] == decisions.where("decision in ('CREDITED', 'APPROVED')").count()
+
+
+def test_jobs_run_again_add_nothing(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    for job, ledgers in ((recharge_checkout_job, ("billing", "payments", "customers")), (tap_settlement_job, ("billing", "customers")),
+                         (refund_processing_job, ("billing", "customers"))):
+        counts = []
+        for _ in range(2):
+            paths = job(spark, folder, str(tmp_path / job.__name__))
+            counts.append([spark.read.parquet(paths[k]).count() for k in ledgers])
+        assert counts[0] == counts[1]
+        if job is recharge_checkout_job:
+            ids = [{(r.event_id, r.customer_id) for r in spark.read.parquet(paths[k]).collect()} for k in ledgers[:2]]
+            assert ids[0] == ids[1] and len(ids[0]) == counts[0][0]
+
+
 def test_debit_wallets_matches_fold(spark):
     rng = random.Random(7)
     plays, main0 = [], {1: -5, 2: 30, 3: 0, 4: 1000}
@@ -240,7 +286,7 @@ def test_replay_conserves_money(spark):
     events = replay.wallet_events(tdf, topups, refunds, cdf, _readers(spark))
     decisions = replay.replay_wallets(events)
     closing = {r.rfid: r.balance_main + r.balance_bonus
-               for r in replay.replay_closing_wallets(decisions).collect()}
+               for r in replay.replay_closing_wallets(decisions, cdf).where("events > 0").collect()}
     rows = decisions.collect()
     opening = {}
     for cid, rfid, main, bonus in sorted(customers):
@@ -265,8 +311,8 @@ def test_replay_keeps_malformed_taps_and_credits_the_billed_customer(spark):
     assert {r.event_id: (r.decision, r.main_after) for r in decisions.collect()} == {
         1: ("APPROVED", 57), 2: ("ERROR", None), 3: ("ERROR", None), 11: ("CREDITED", 107),
         12: ("CREDITED", 207), 13: ("CREDITED", 307), 14: ("CREDITED", 7)}
-    assert {(r.rfid, r.balance_main, r.balance_bonus) for r in replay.replay_closing_wallets(decisions).collect()} == {
-        ("{A}", 57, 0), ("customer 2", 207, 5), ("customer 3", 307, 0), ("customer 4", 7, 0)}
+    assert {tuple(r) for r in replay.replay_closing_wallets(decisions, customers).collect()} == {
+        (1, "{A}", 57, 0, 2), (2, "{A}", 207, 5, 1), (3, None, 307, 0, 1), (4, None, 7, 0, 1)}
 
 
 def test_replay_job_writes_every_decision_and_the_closing_wallets(spark, tmp_path):
@@ -276,9 +322,10 @@ def test_replay_job_writes_every_decision_and_the_closing_wallets(spark, tmp_pat
     taps = load(spark, folder, "taps").select("event_id").distinct().count()
     assert decisions.filter("kind = 'TAP'").count() == taps
     applied = decisions.filter("decision <> 'ERROR'")
-    assert wallets.count() == applied.select("rfid").distinct().count()
+    assert wallets.where("events > 0").count() == applied.where("decision <> 'DECLINED'").select("rfid").distinct().count()
+    assert wallets.join(load(spark, folder, "customers"), wallets["customer_id"] == F.col("id"), "right").where("events is null").isEmpty()
     last = applied.select("rfid", F.col("main_after").alias("balance_main"), F.col("bonus_after").alias("balance_bonus"))
-    assert wallets.join(last, ["rfid", "balance_main", "balance_bonus"], "left_anti").count() == 0
+    assert wallets.where("events > 0").join(last, ["rfid", "balance_main", "balance_bonus"], "left_anti").count() == 0
 
 
 def _made_up_events(seed: int, n: int = 700):
