@@ -18,32 +18,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcwallet.llm.hashindex import HashIndex
 from arcwallet.llm.tables import file_text, map_batches, read_table
+from arcwallet.llm.words import hash_spans, text_slices
 
 #: How texts are split into words before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 1_500_000
+#: White space that \\s knows and units are not cut at; where it meets a cut, the words around depend on each other.
+WIDE_SPACE = r"[^\S \t\n\x0b\f\r]"
+UNSURE = np.array([-1], np.int32)
+CACHE_WORDS = 300_000
+CACHE_UNITS = 1_000_000
+LONG_WORD = 64
+MERGED_TOGETHER = 8_000     # words of one query, which keeps the rows of all its rounds
 SLICE_TEXTS = 500
 
-#: One round merges all occurrences of a word's lowest pair; where they overlap, every second one from the left.
+#: Tokens are linked to the next one of their word.  One round contracts each word's leftmost lowest pair; words without a
+#: pair are final and take no further part.
 MERGE_SQL = """
-WITH RECURSIVE state(step, word, pos, token) AS (
-    SELECT 0, word, pos, token FROM letters
+WITH RECURSIVE state(word, spot, follower, token, final) AS (
+    SELECT word, spot, follower, token, false FROM letters
   UNION ALL
-    (WITH line AS (
-        SELECT *, lead(token) OVER w AS after, lead(pos) OVER w AS after_pos, row_number() OVER w AS place
-        FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)),
-      lowest AS (
-        SELECT word, pos, after_pos, place, merged FROM line JOIN merges ON token = first AND after = second
-        QUALIFY merged = min(merged) OVER (PARTITION BY word)),
-      runs AS (SELECT *, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM lowest),
-      chosen AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY place) % 2 = 1)
-    SELECT step + 1, line.word, line.pos, coalesce(chosen.merged, token)
-    FROM line LEFT JOIN chosen ON line.word = chosen.word AND line.pos = chosen.pos
-    WHERE line.word IN (SELECT word FROM chosen) AND (line.word, line.pos) NOT IN (SELECT (word, after_pos) FROM chosen))
+    (WITH lowest AS (
+        SELECT a.word, min(merged * 4294967296 + a.spot) AS pair FROM state a JOIN state b ON a.follower = b.spot
+        JOIN merges ON pair = a.token * 4294967296 + b.token WHERE NOT a.final GROUP BY a.word),
+      chosen AS (
+        SELECT a.word, a.spot, a.follower AS gone, b.follower, pair >> 32 AS merged
+        FROM lowest JOIN state a ON a.spot = pair & 4294967295 JOIN state b ON a.follower = b.spot)
+    SELECT s.word, s.spot, coalesce(c.follower, s.follower), coalesce(c.merged, s.token), lowest.word IS NULL
+    FROM state s LEFT JOIN lowest ON s.word = lowest.word LEFT JOIN chosen c ON s.spot = c.spot
+    WHERE NOT s.final AND s.spot NOT IN (SELECT gone FROM chosen))
 )
-SELECT word, token FROM state
-QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos
+SELECT word, token FROM state WHERE final ORDER BY spot
+"""
+
+#: The same for long words, which would take a round for every merge: contracts all occurrences of the lowest pair together
+#: and, where they touch, every second one from the left.
+MERGE_LONG_SQL = """
+WITH RECURSIVE state(word, spot, follower, token, final) AS (
+    SELECT word, spot, follower, token, false FROM letters
+  UNION ALL
+    (WITH pairs AS MATERIALIZED (
+        SELECT a.word, a.spot, b.spot AS gone, b.follower, merged FROM state a JOIN state b ON a.follower = b.spot
+        JOIN merges ON pair = a.token * 4294967296 + b.token WHERE NOT a.final),
+      lowest AS (SELECT pairs.* FROM pairs JOIN (SELECT word, min(merged) AS merged FROM pairs GROUP BY word) USING (word, merged)),
+      linked AS (SELECT *, lag(gone) OVER w IS NOT DISTINCT FROM spot AS touches FROM lowest WINDOW w AS (PARTITION BY word ORDER BY spot)),
+      runs AS (SELECT *, count(*) FILTER (NOT touches) OVER (PARTITION BY word ORDER BY spot) AS run FROM linked),
+      chosen AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY spot) % 2 = 1)
+    SELECT s.word, s.spot, coalesce(c.follower, s.follower), coalesce(c.merged, s.token), open.word IS NULL
+    FROM state s LEFT JOIN (SELECT DISTINCT word FROM chosen) open ON s.word = open.word LEFT JOIN chosen c ON s.spot = c.spot
+    WHERE NOT s.final AND s.spot NOT IN (SELECT gone FROM chosen))
+)
+SELECT word, token FROM state WHERE final ORDER BY spot
 """
 
 DECODE_SQL = """
@@ -52,6 +78,19 @@ FROM ids JOIN tokens ON ids.token = tokens.token GROUP BY text
 """
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def unit_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places between units: behind every run of other bytes than white space, and around each text."""
+    space = _SPACE[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 class BytePairs:
     """One vocabulary in one Python process, with the words merged so far."""
 
@@ -61,11 +100,11 @@ class BytePairs:
 
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in content.splitlines() if line.strip())}
         merges = [(ranks[t[:i]], ranks[t[i:]], n) for t, n in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.letter = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.find = regex.compile(SPLIT).findall
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
-        first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        self._table("merges", first=first, second=second, merged=merged)
+        self.letter = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.find, self.wide_space = regex.compile(SPLIT).findall, regex.compile(WIDE_SPACE).search
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        first, second, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._table("merges", pair=first << 32 | second, merged=merged)
         self._table("tokens", token=np.array(list(ranks.values()), np.int32), letters=[t.hex() for t in ranks])
         self.clear()
 
@@ -75,38 +114,77 @@ class BytePairs:
         self.db.unregister("given")
 
     def clear(self) -> None:
-        self.words: dict[str, int] = {}
+        """Forget everything seen so far."""
+        self.words: dict[str, np.ndarray] = {}
+        self.units = HashIndex()            # hash of a unit's bytes -> its row
         self.begin, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _merge(self, words: list[str]) -> None:
-        for lo in range(0, len(words), 20_000):
-            some = words[lo:lo + 20_000]
+        """Learn the ids of new words, some thousands at a time, long ones by themselves."""
+        words = sorted(words, key=len)
+        short = sum(len(w) <= LONG_WORD for w in words)
+        for query, lo, hi in [*((MERGE_SQL, lo, min(lo + MERGED_TOGETHER, short)) for lo in range(0, short, MERGED_TOGETHER)),
+                              *((MERGE_LONG_SQL, i, i + 1) for i in range(short, len(words)))]:
+            some = words[lo:hi]
             data = "".join(some).encode()
             sizes = np.array([len(w.encode()) for w in some], np.int64)
-            word = np.repeat(np.arange(len(some)), sizes)
-            pos = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            self._table("letters", word=word, pos=pos, token=self.letter[np.frombuffer(data, np.uint8)])
-            out = self.db.sql(MERGE_SQL).to_arrow_table()
+            spot = np.arange(len(data))
+            follower = np.where(spot + 1 < np.repeat(np.cumsum(sizes), sizes), spot + 1, -1)
+            self._table("letters", word=np.repeat(np.arange(len(some)), sizes), spot=spot, follower=follower,
+                        token=self.letter[np.frombuffer(data, np.uint8)])
+            out = self.db.sql(query).to_arrow_table()
             count = np.bincount(out["word"].to_numpy(), minlength=len(some))
-            self.words.update(zip(some, range(len(self.words), len(self.words) + len(some)), strict=True))
-            self.begin = np.concatenate([self.begin, np.cumsum(count) - count + len(self.ids)])
-            self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, out["token"].to_numpy().astype(np.int32)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and the range of each text."""
-        split = [self.find(t) for t in texts]
+            self.words.update(zip(some, np.split(out["token"].to_numpy().astype(np.int32), np.cumsum(count)[:-1]), strict=True))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.concatenate([self.words[w] for w in self.find(text)]) if text else np.zeros(0, np.int32)
+
+    def _learn(self, units: list[str]) -> None:
+        """Ids of units, -1 alone for those whose words depend on the text around them."""
         if len(self.words) > CACHE_WORDS:
-            self.clear()
-        new = set().union(*split) - self.words.keys()
-        if new:
-            self._merge(sorted(new))
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter((i for words in split for i in map(self.words.__getitem__, words)), np.int64, int(sizes.sum()))
-        begin, count = self.begin[at], self.count[at]
+            self.words = {}
+        split = [None if self.wide_space(u) else self.find(u) for u in units]
+        self._merge(list(set().union(*(s for s in split if s is not None)) - self.words.keys()))
+        found = [UNSURE if s is None else self.words[s[0]] if len(s) == 1 else np.concatenate([self.words[w] for w in s]) for s in split]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        self.begin = np.concatenate([self.begin, np.cumsum(count) - count + len(self.ids)])
+        self.count = np.concatenate([self.count, count])
+        self.ids = np.concatenate([self.ids, *found])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a slice, one after another, and the range of each text.
+
+        A *unit* is a run of white space and what follows it up to the next
+        space.  Words never reach beyond one, so a unit's ids are looked up
+        whole once it was met before.
+        """
+        cut = unit_cuts(data, offsets)
+        hashes = hash_spans(data, cut[:-1], cut[1:])
+        row = self.units.get(hashes)
+        new = np.flatnonzero(row < 0)
+        if len(new):
+            if self.units.size > CACHE_UNITS:
+                self.clear()
+                new = np.arange(len(hashes))
+            fresh, at = np.unique(hashes[new], return_index=True)
+            raw, at = data.tobytes(), new[at]
+            before = len(self.begin)
+            self._learn([raw[a:b].decode() for a, b in zip(cut[at].tolist(), cut[at + 1].tolist(), strict=True)])
+            self.units.add(fresh, np.arange(before, len(self.begin)))
+            row[new] = self.units.get(hashes[new])
+        count = self.count[row]
         upto = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(begin - upto[:-1], count) + np.arange(upto[-1])]
-        return ids, upto[np.concatenate([[0], np.cumsum(sizes)])]
+        ids = self.ids[np.repeat(self.begin[row] - upto[:-1], count) + np.arange(upto[-1])]
+        bounds = upto[np.searchsorted(cut, offsets)]
+        unsure = np.unique(np.searchsorted(bounds, np.flatnonzero(ids == UNSURE[0]), side="right") - 1)
+        return self._whole(data, offsets, ids, bounds, unsure) if len(unsure) else (ids, bounds)
+
+    def _whole(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode some texts again without cutting them into units."""
+        texts = {d: data[offsets[d]:offsets[d + 1]].tobytes().decode() for d in docs.tolist()}
+        self._merge(list(set().union(*map(self.find, texts.values())) - self.words.keys()))
+        parts = [self._ids(texts[d]) if d in texts else ids[bounds[d]:bounds[d + 1]] for d in range(len(bounds) - 1)]
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """Bytes of each range of ids."""
@@ -138,10 +216,9 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, SLICE_TEXTS):
-                some = batch.slice(lo, SLICE_TEXTS)
-                ids, bounds = _pairs(content.value).encode(some.column(1).fill_null("").to_pylist())
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
+            for lo, hi, data, offsets in text_slices(batch.column(1)):
+                ids, bounds = _pairs(content.value).encode(data, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
                                                  ["doc_id", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, ids array<int>")

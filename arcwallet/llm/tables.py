@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,9 +20,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available on every executor."""
+    """``mapInArrow`` with this package available on every executor.
+
+    Python workers serve one task after another, so each task gives the memory
+    that it no longer uses back to the system.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        release_memory()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # in the GNU C library only
+    if trim:
+        trim(0)
 
 
 def filter_batches(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
