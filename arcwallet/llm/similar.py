@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcwallet.functions.joins import broadcast_bounded
 from arcwallet.llm.components import components
 from arcwallet.llm.tables import map_batches, packets, read_table, regroup, shuffle_partitions, written
 from arcwallet.llm.words import find_words, mix, text_slices, window_hashes, windows_inside
@@ -37,6 +38,7 @@ COMMON_SHARE = 0.001
 CHUNK_BYTES = 24_000_000
 LONGEST = 4             # largest number of matches asked for
 KEPT = 5                # bytes kept of each shingle hash while two sets are compared
+NAMED_AT_ONCE = 4_000_000   # doc_ids or set names, of 8 bytes each, that are broadcast to pick out their rows; more are joined
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
 BITMAP = [f"bits{k}" for k in range(8)]     # 64 bits each
 
@@ -255,11 +257,15 @@ def verified(pairs: DataFrame, texts: DataFrame, first: DataFrame, common) -> Da
                 ok.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(ok, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
+    wanted = broadcast_bounded(wanted, NAMED_AT_ONCE)      # texts then stay where they are
     sets = written(map_batches(texts.join(wanted, "doc_id", "left_semi").select("text"), build,
                                "name long, size long, bitmap binary, shingles binary"), "sets")
 
     def both(pairs: DataFrame, column: str) -> DataFrame:
-        x, y = (sets.select(F.col("name").alias(k), F.col(column).alias(v), F.col("size").alias(f"size_{k}")) for k, v in (("a", "x"), ("b", "y")))
+        """Attach a column of the sets to each side of the pairs; only sets in a pair are sent."""
+        sides = (("a", "x"), ("b", "y"))
+        some = (sets.join(broadcast_bounded(pairs.select(F.col(k).alias("name")).distinct(), NAMED_AT_ONCE), "name", "left_semi") for k, _ in sides)
+        x, y = (own.select(F.col("name").alias(k), F.col(column).alias(v), F.col("size").alias(f"size_{k}")) for own, (k, v) in zip(some, sides, strict=True))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("size_a") + F.col("size_b")).alias("sizes"))
 
     near = written(map_batches(both(pairs, "bitmap"), screen, "a long, b long"), "near")
