@@ -290,10 +290,12 @@ def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
             .select(F.col("name").alias("a"), F.col("hub").alias("b")))      # a hub's set stays, its many partners come
     links = verified(hubs, texts, first, common)
     labels = components(links)
-    e = written(shared.drop("hub", "hub_size", "hub_place").join(labels.withColumnRenamed("node", "name"), "name", "left")
+    e = written(shared.drop("hub", "hub_size", "hub_place")
+                .join(broadcast_bounded(labels.withColumnRenamed("node", "name"), NAMED_AT_ONCE), "name", "left")
                 .withColumn("label", F.coalesce("label", "name")), "labelled")
     mixed = (e.groupBy("h", "label").agg(F.count("*").alias("n")).groupBy("h")
              .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("h", "main"))
+    mixed = broadcast_bounded(written(mixed, "mixed-shingles"), NAMED_AT_ONCE)
     mixed = written(e.join(mixed, "h").join(first.drop("doc_id"), "name"), "mixed")
     x, y = mixed.where("label != main").alias("x"), mixed.alias("y")
     differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in BITMAP)
