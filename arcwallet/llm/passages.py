@@ -212,11 +212,12 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         doc = np.repeat(np.arange(len(table)), np.diff(w.first))
         until = np.append(w.starts[1:], len(data))[:len(w.starts)]
         until = np.minimum(until, offsets[doc + 1])
-        edge = np.zeros(len(data) + 1, np.int32)
+        edge = np.zeros(len(data) + 1, np.int8)         # removed stretches never overlap
         np.add.at(edge, w.starts[removed], 1)
         np.add.at(edge, until[removed], -1)
-        keep = np.cumsum(edge[:-1]) == 0
-        ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
+        keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
+        del edge
+        ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(keep, dtype=np.int32)])[offsets]
         text = pa.LargeStringArray.from_buffers(len(table), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep]))
         text = pa.compute.if_else(table["text"].combine_chunks().is_valid(), text, None).cast(pa.string())
         out = table.set_column(table.schema.get_field_index("text"), "text", text)
