@@ -325,7 +325,11 @@ def test_replay_job_writes_every_decision_and_the_closing_wallets(spark, tmp_pat
     assert wallets.where("events > 0").count() == applied.where("decision <> 'DECLINED'").select("rfid").distinct().count()
     assert wallets.join(load(spark, folder, "customers"), wallets["customer_id"] == F.col("id"), "right").where("events is null").isEmpty()
     last = applied.select("rfid", F.col("main_after").alias("balance_main"), F.col("bonus_after").alias("balance_bonus"))
-    assert wallets.where("events > 0").join(last, ["rfid", "balance_main", "balance_bonus"], "left_anti").count() == 0
+    # A refund to a customer whose card charges someone else is kept under the customer's id.
+    balances = ["balance_main", "balance_bonus"]
+    unexplained = wallets.where("events > 0").join(last, ["rfid", *balances], "left_anti")
+    unexplained = unexplained.select(F.concat(F.lit("customer "), F.col("customer_id").cast("string")).alias("rfid"), *balances)
+    assert unexplained.join(last, ["rfid", *balances], "left_anti").isEmpty()
 
 
 def _made_up_events(seed: int, n: int = 700):
