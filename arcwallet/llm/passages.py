@@ -35,6 +35,8 @@ from arcwallet.llm.words import Words, find_words, text_slices, window_hashes, w
 WINDOW = 20
 PHRASE = 8
 BLOCK_BYTES = 10_000_000
+SHARD_PHRASES = 30_000      # in one automaton, which then takes about 40 MB
+TEXT_WORDS = 200_000        # spelled at once
 _PACKET = "to int, sender int, payload binary"
 
 
@@ -52,7 +54,8 @@ def phrase_occurrences(w: Words, examples: np.ndarray) -> np.ndarray:
     """Start of every occurrence, in any document, of the phrases that start at ``examples``.
 
     Words are written with three characters from separate alphabets, which keeps
-    the automaton's nodes narrow and its matches aligned.
+    the automata's nodes narrow and their matches aligned.  The phrases are
+    compiled shard by shard, and all documents pass through each shard.
     """
     import ahocorasick
 
@@ -66,12 +69,17 @@ def phrase_occurrences(w: Words, examples: np.ndarray) -> np.ndarray:
         digits = np.stack([code % base, code // base % base + base, code // base ** 2 + 2 * base], axis=-1)
         return (digits + 48).astype("<u4").tobytes().decode("utf-32-le")
 
-    automaton, text = ahocorasick.Automaton(), spell(patterns)
-    for i in range(0, len(text), 3 * PHRASE):
-        automaton.add_word(text[i:i + 3 * PHRASE], 0)
-    automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(spell(w.hashes))), np.int64)
-    return (ends + 1) // 3 - PHRASE
+    texts = [(lo, spell(w.hashes[lo:lo + TEXT_WORDS + PHRASE - 1])) for lo in range(0, len(w.hashes), TEXT_WORDS)]
+    starts = [np.zeros(0, np.int64)]
+    for shard in range(0, len(patterns), SHARD_PHRASES):
+        automaton, phrases = ahocorasick.Automaton(), spell(patterns[shard:shard + SHARD_PHRASES])
+        for i in range(0, len(phrases), 3 * PHRASE):
+            automaton.add_word(phrases[i:i + 3 * PHRASE], 0)
+        automaton.make_automaton()
+        for lo, text in texts:
+            ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+            starts.append((ends + 1) // 3 - PHRASE + lo)
+    return np.concatenate(starts)
 
 
 def _pack(batch: pa.RecordBatch) -> bytes:
@@ -207,6 +215,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         stays = np.zeros(len(at), bool)
         stays[first[~np.isin(hashes, earlier)]] = True
         gone = at[~stays]
+        del at, hashes, first, stays, earlier
         covered = np.bincount(gone, minlength=len(w.hashes) + 1) - np.bincount(gone + window, minlength=len(w.hashes) + 1)
         removed = np.cumsum(covered)[:-1] > 0
         doc = np.repeat(np.arange(len(table)), np.diff(w.first))
@@ -217,8 +226,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         np.add.at(edge, until[removed], -1)
         keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
         del edge
-        ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(keep, dtype=np.int32)])[offsets]
-        text = pa.LargeStringArray.from_buffers(len(table), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep]))
+        less = np.bincount(doc[removed], (until - w.starts)[removed], len(table)).astype(np.int64)
+        ends = offsets - np.concatenate([np.zeros(1, np.int64), np.cumsum(less)])
+        text = pa.LargeStringArray.from_buffers(len(table), pa.py_buffer(ends), pa.py_buffer(data[keep]))
         text = pa.compute.if_else(table["text"].combine_chunks().is_valid(), text, None).cast(pa.string())
         out = table.set_column(table.schema.get_field_index("text"), "text", text)
         out = out.append_column("n_words", pa.array(np.diff(w.first)))
