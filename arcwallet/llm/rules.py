@@ -28,8 +28,8 @@ COMMON = 48
 LANGUAGE_SHARE = 0.001
 MIN_WORDS = 10
 MAX_REPEATED = 20           # per cent of words
-MIN_CHARS = 500             # for character classes
-MIN_COMMON_WORDS = 100      # for common words
+MIN_CHARS = 100             # for character classes
+MIN_COMMON_WORDS = 20       # for common words
 #: Largest distance of a very long text, and what the noise of short ones adds, divided by the root of their length.
 MAX_CLASS_DISTANCE = 0.11, 3.0
 MAX_WORD_DISTANCE = 0.12, 2.8
