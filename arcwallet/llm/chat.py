@@ -49,12 +49,15 @@ def paths(messages: DataFrame) -> DataFrame:
     up = written(messages.where("parent_id is not null").select("message_id", F.col("parent_id").alias("above")), "replies")
     found = messages.select("message_id").join(up.select(F.col("above").alias("message_id")), "message_id", "left_anti")
     found = written(found.select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("steps")), "paths")
-    reach = 1
-    while not up.isEmpty():
+    reach, waiting = 1, up.count()
+    while waiting:
         further = found.join(up, "message_id").select("leaf", F.col("above").alias("message_id"), (F.col("steps") + reach).alias("steps"))
-        found = written(found.unionAll(further), "paths")
         above = up.select(F.col("message_id").alias("above"), F.col("above").alias("top"))
         up = written(up.join(above, "above").select("message_id", F.col("top").alias("above")), "replies")
+        before, waiting = waiting, up.count()
+        if waiting == before:       # every chain that ends gets shorter, so only circles are left
+            return found.join(up.select(F.col("message_id").alias("leaf")), "leaf", "left_anti")
+        found = written(found.unionAll(further), "paths")
         reach *= 2
     return found
 
@@ -65,7 +68,9 @@ def format_conversations(messages: DataFrame, branches: int = 1, trained_role: s
     ``messages`` needs conv_id, message_id (unique), parent_id (null for a first
     message), role, text and score; other columns are ignored.  ``trained`` holds
     one flag a turn: whether the loss covers its text.  A reply whose parent is
-    missing is on no complete path and its branch starts there.
+    missing is on no complete path and its branch starts there.  Messages that
+    reply to each other in a circle have no first message: they and the branches
+    below them are left out.  An empty table gives an empty result.
     """
     parts = messages.select("conv_id", "message_id", escaped(F.coalesce("role", F.lit(""))).alias("role"),
                             escaped(F.coalesce("text", F.lit(""))).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
