@@ -41,6 +41,8 @@ KEPT = 5                # bytes kept of each shingle hash while two sets are com
 NAMED_AT_ONCE = 4_000_000   # doc_ids or set names, of 8 bytes each, that are broadcast to pick out their rows; more are joined
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
 BITMAP = [f"bits{k}" for k in range(8)]     # 64 bits each
+#: Any two sets of more shingles may differ in half of these bits, so the short bitmaps cannot tell them apart.
+BITMAP_TELLS = 2 * 64 * len(BITMAP)
 
 
 def raw_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,16 +150,35 @@ _ENTRY = np.dtype([("h", "<u8"), ("name", "<i8"), ("size", "<i4"), ("place", "<i
 _SHARED = "h long, name long, size int, place int, matches int, hub long, hub_size int, hub_place int"
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Numbers that are not negative in as few bytes each as the largest needs, led by that width."""
+    kind = np.min_scalar_type(int(values.max()))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
 def _packed(entries: np.ndarray) -> bytes:
-    """Field after field, which compresses well: a document's entries follow each other."""
-    return b"".join(np.ascontiguousarray(entries[c]).tobytes() for c in _ENTRY.names)
+    """Entries field by field.  Those of a set follow each other, so what belongs to the set is written once."""
+    new = np.ones(len(entries), bool)
+    new[1:] = (entries["name"][1:] != entries["name"][:-1]) | (entries["size"][1:] != entries["size"][:-1])
+    sets = entries[new]
+    h = np.ascontiguousarray(entries["h"]).view(np.uint8).reshape(-1, 8)
+    return b"".join([len(entries).to_bytes(4, "little"), len(sets).to_bytes(4, "little"), h[:, :7].tobytes(), h[:, 7].tobytes(), sets["name"].tobytes(),
+                     _narrow(np.diff(np.flatnonzero(np.append(new, True)))), *(_narrow(sets[c]) for c in ("size", "matches")), _narrow(entries["place"])])
 
 
 def _unpacked(payload: pa.Buffer) -> np.ndarray:
-    out, at = np.empty(payload.size // _ENTRY.itemsize, _ENTRY), 0
-    for c in _ENTRY.names:
-        out[c] = np.frombuffer(payload, _ENTRY[c], len(out), at)
-        at += out[c].nbytes
+    n, sets = np.frombuffer(payload, "<u4", 2).tolist()
+    out, h, at = np.empty(n, _ENTRY), np.empty((n, 8), np.uint8), 8 + 8 * n
+    h[:, :7] = np.frombuffer(payload, np.uint8, 7 * n, 8).reshape(n, 7)
+    h[:, 7] = np.frombuffer(payload, np.uint8, n, 8 + 7 * n)
+    out["h"], names = h.view("<u8").ravel(), np.frombuffer(payload, "<i8", sets, at)
+    at, found = at + 8 * sets, []
+    for count in (sets, sets, sets, n):
+        width = np.frombuffer(payload, np.uint8, 1, at)[0]
+        found.append(np.frombuffer(payload, f"<u{width}", count, at + 1))
+        at += 1 + count * int(width)
+    repeats, size, matches, out["place"] = found
+    out["name"], out["size"], out["matches"] = (np.repeat(c, repeats) for c in (names, size, matches))
     return out
 
 
@@ -290,18 +311,25 @@ def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
             .select(F.col("name").alias("a"), F.col("hub").alias("b")))      # a hub's set stays, its many partners come
     links = verified(hubs, texts, first, common)
     labels = components(links)
-    e = written(shared.drop("hub", "hub_size", "hub_place")
-                .join(broadcast_bounded(labels.withColumnRenamed("node", "name"), NAMED_AT_ONCE), "name", "left")
-                .withColumn("label", F.coalesce("label", "name")), "labelled")
-    mixed = (e.groupBy("h", "label").agg(F.count("*").alias("n")).groupBy("h")
-             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("h", "main"))
-    mixed = broadcast_bounded(written(mixed, "mixed-shingles"), NAMED_AT_ONCE)
-    mixed = written(e.join(mixed, "h").join(first.drop("doc_id"), "name"), "mixed")
-    x, y = mixed.where("label != main").alias("x"), mixed.alias("y")
+    labels = broadcast_bounded(labels, NAMED_AT_ONCE)
+    e = written(shared.drop("hub_size", "hub_place").join(labels.select(F.col("node").alias("name"), "label"), "name", "left")
+                .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
+                .withColumn("label", F.coalesce("label", "name")).withColumn("hub_label", F.coalesce("hub_label", "hub")).drop("hub"), "labelled")
+    # A shingle's hub shows whether it is shared across groups.  The group met most often is compared as a
+    # whole; only groups met twice or more need counting for that, else the hub's will do.
+    mixed = written(e.where("label != hub_label").select("h").distinct(), "mixed-shingles")
+    e = written(e.join(broadcast_bounded(mixed, NAMED_AT_ONCE), "h", "left_semi"), "mixed-entries")
+    main = written(e.groupBy("h", "label").agg(F.count("*").alias("n")).where("n > 1")
+                   .groupBy("h").agg(F.max_by("label", F.struct("n", "label")).alias("main")), "main-groups")
+    e = (e.join(broadcast_bounded(main, NAMED_AT_ONCE), "h", "left").withColumn("other", F.col("label") != F.coalesce("main", "hub_label"))
+         .drop("main", "hub_label"))
+    tells = F.col("size") <= BITMAP_TELLS
+    mixed = written(e.where(tells).join(first.drop("doc_id"), "name").unionByName(e.where(~tells), allowMissingColumns=True), "mixed")
+    x, y = mixed.where("other").alias("x"), mixed.alias("y")
     differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in BITMAP)
-    met = x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (y.label = y.main or x.name < y.name)
+    met = x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (not y.other or x.name < y.name)
         and {_enough_left("x.size", "x.place", "y.size", "y.place", "least(x.matches, y.matches)")}
-        and 7 * ({differ}) <= x.size + y.size"""))
+        and coalesce(7 * ({differ}) <= x.size + y.size, true)"""))
     pairs = (met.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
              .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("m")).where("n >= m").select("a", "b"))
     return links.unionAll(verified(pairs, texts, first, common))

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arcwallet.llm import bytepairs, chat, neighbours, packing, passages, quality, rules, sharding, similar, tokenfiles
@@ -163,6 +164,16 @@ def test_similar_groups_equal_brute_force(docs, rows, empty):
     assert similar.group_similar(empty).count() == 0
 
 
+def test_prefix_entries_travel_in_few_bytes():
+    rng, sets = np.random.default_rng(5), np.repeat(np.arange(500), 2)
+    entries = np.zeros(len(sets), similar._ENTRY)
+    entries["h"], entries["place"] = rng.integers(0, 2**63, len(sets)), rng.integers(0, 90, len(sets))
+    entries["name"], entries["size"], entries["matches"] = rng.integers(-2**63, 2**63, 500)[sets], rng.integers(90, 400, 500)[sets], 1
+    packed = similar._packed(entries)
+    assert (similar._unpacked(pa.py_buffer(packed)) == entries).all()
+    assert len(packed) < 16 * len(entries)
+
+
 def test_rules_count_and_guard(docs, rows):
     got = {r.doc_id: r for r in rules.judge_documents(docs).collect()}
     for d, t, *_ in rows:
