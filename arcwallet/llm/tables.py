@@ -23,9 +23,11 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     """``mapInArrow`` with this package available on every executor.
 
     Python workers serve one task after another, so each task gives the memory
-    that it no longer uses back to the system.
+    that it no longer uses back to the system, and the first task of another
+    stage also what was kept for the stage before.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept(TaskContext.get().stageId())
         yield from fn(batches)
         release_memory()
 
@@ -33,6 +35,20 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(run, schema)
 
 
+#: What a Python worker keeps from one task to the next of the same stage.
+KEPT: dict[str, tuple] = {}
+_STAGE: list[int] = []
+
+
+def drop_kept(stage: int) -> None:
+    """Forget what tasks of other stages kept."""
+    if _STAGE != [stage]:
+        _STAGE[:] = [stage]
+        if KEPT:
+            KEPT.clear()
+            release_memory()
+
+
 def release_memory() -> None:
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # in the GNU C library only

@@ -2,7 +2,7 @@
 
 The tokenizer files meant here drop white space and never join text across it,
 so the ids of a text are the ids of its words in order.  Corpora repeat most of
-their words; each distinct word is encoded once per Python worker and texts are
+their words; each distinct word is encoded once per stage and Python worker and texts are
 put together from the cached ids with array operations.  Words made of letters
 and trailing punctuation are cached by their lower-case letters, so "Word",
 "word" and "word," share one encoding.
@@ -18,6 +18,7 @@ from unicodedata import is_normalized
 import numpy as np
 
 from arcwallet.llm.hashindex import HashIndex
+from arcwallet.llm.tables import KEPT
 from arcwallet.llm.words import find_words
 
 CACHE_WORDS = 1_500_000
@@ -119,13 +120,10 @@ class WordEncoder:
         self.parts = np.concatenate([self.parts, p.reshape(-1, 2)])
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
 def encoder(content: str) -> WordEncoder:
-    """The encoder of this Python process for a tokenizer file's content."""
+    """The encoder for a tokenizer file's content, kept with its words for the next tasks of the stage."""
     key = hash(content)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(content)
-    return _ENCODERS[key]
+    found = KEPT.get("encoder")
+    if found is None or found[0] != key:
+        found = KEPT["encoder"] = key, WordEncoder(content)
+    return found[1]

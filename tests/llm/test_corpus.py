@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from arcwallet.llm import bytepairs, chat, neighbours, packing, passages, quality, rules, sharding, similar, tokenfiles
+from arcwallet.llm import bytepairs, chat, neighbours, packing, passages, quality, rules, sharding, similar, tables, tokenfiles
 from arcwallet.llm.eliasfano import EliasFano, encode
 from arcwallet.llm.tables import file_text
+from arcwallet.llm.wordpiece import encoder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, n_words int"      # n_words clashes with an output column
@@ -174,6 +175,15 @@ def test_prefix_entries_travel_in_few_bytes():
     assert len(packed) < 16 * len(entries)
 
 
+def test_workers_keep_an_encoder_for_one_stage_only(vocabulary):
+    tables.drop_kept(1)
+    first = encoder(vocabulary)
+    tables.drop_kept(1)
+    assert encoder(vocabulary) is first
+    tables.drop_kept(2)
+    assert not tables.KEPT
+
+
 def test_rules_count_and_guard(docs, rows):
     got = {r.doc_id: r for r in rules.judge_documents(docs).collect()}
     for d, t, *_ in rows:
