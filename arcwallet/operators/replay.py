@@ -114,6 +114,7 @@ def replay_wallets_serial(events: DataFrame, partitions: int | None = None) -> D
 # REPLAY_STATES non-negative totals and REPLAY_NEGATIVE_STATES below zero.
 REPLAY_STATES = 16384
 REPLAY_NEGATIVE_STATES = 1024
+_REPLAY_STEP = 32                     # events that are tabulated at once for a busy card
 _NEG = -(1 << 62)                     # "no floor yet" in the main-balance transform
 _REPLAY_TABLE = T.StructType([
     T.StructField("rfid", T.StringType()), T.StructField("blk", T.LongType()),
@@ -130,6 +131,32 @@ _REPLAY_STARTS = T.StructType([
 ])
 
 
+def _replay_step(t: np.ndarray, kinds: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Effect of a few events on each total of ``t``: the main balance becomes ``max(main + add, floor)``.
+
+    The total changes by ``add`` too.  All totals that cover every tap fare alike,
+    so only one of them and those below it are followed.
+    """
+    change = np.where(kinds == TAP, -amounts, amounts)
+    low = int(t.min())
+    enough = int((amounts - np.cumsum(change) + change)[kinds == TAP].max(initial=low))
+    at: np.ndarray | slice = slice(None)
+    if enough - low < len(t):
+        t, at = np.arange(low, enough + 1), np.minimum(t, enough) - low
+    add = np.zeros(len(t), dtype=np.int64)
+    floor = np.full(len(t), _NEG, dtype=np.int64)
+    for k, amt in zip(kinds, amounts):
+        if k == TAP:
+            ok = t + add >= amt
+            add = np.where(ok, add - amt, add)
+            floor = np.where(ok, np.maximum(np.where(floor > _NEG, floor - amt, _NEG), -1),
+                             floor)
+        else:
+            add = add + amt
+            floor = np.where(floor > _NEG, floor + amt, floor)
+    return add[at], floor[at]
+
+
 def _replay_table(n_states: int):
     """Effect of one (card, block) of events on the wallet, for every start.
 
@@ -155,17 +182,10 @@ def _replay_table(n_states: int):
         t[-1] = lin_start
         add = np.zeros(len(t), dtype=np.int64)
         floor = np.full(len(t), _NEG, dtype=np.int64)
-        for k, amt in zip(kinds, amounts):
-            if k == TAP:
-                ok = t >= amt
-                t = np.where(ok, t - amt, t)
-                add = np.where(ok, add - amt, add)
-                floor = np.where(ok, np.maximum(np.where(floor > _NEG, floor - amt, _NEG), -1),
-                                 floor)
-            else:
-                t = t + amt
-                add = add + amt
-                floor = np.where(floor > _NEG, floor + amt, floor)
+        for lo in range(0, len(kinds), _REPLAY_STEP):
+            more, least = _replay_step(t, kinds[lo:lo + _REPLAY_STEP], amounts[lo:lo + _REPLAY_STEP])
+            t, add = t + more, add + more
+            floor = np.maximum(np.where(floor > _NEG, floor + more, _NEG), least)
         return pd.DataFrame({"rfid": [pdf["rfid"].iloc[0]], "blk": [pdf["blk"].iloc[0]],
                              "t_next": [t[:-1]], "m_add": [add[:-1]], "m_floor": [floor[:-1]],
                              "h": [h], "lin_dt": [int(t[-1] - lin_start)],

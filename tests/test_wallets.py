@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -369,6 +370,22 @@ def test_parallel_replay_equals_serial_fold(spark, seed, block_rows, n_states):
     assert len(got) == len(rows)
 
 
+def test_a_few_events_act_alike_on_every_total():
+    rng = np.random.default_rng(4)
+    for totals in (np.arange(-40, 3000), np.array([-7, 90, 10**9])):
+        kinds = rng.choice([replay.TOPUP, replay.TAP, replay.TAP], 30)
+        amounts = rng.choice([-10, 0, 20, 50, 250], 30)
+        add, floor = replay._replay_step(totals, kinds, amounts)
+        for total, more, least in zip(totals.tolist(), add.tolist(), floor.tolist(), strict=True):
+            now, main = total, 15
+            for kind, amount in zip(kinds.tolist(), amounts.tolist(), strict=True):
+                if kind != replay.TAP:
+                    now, main = now + amount, main + amount
+                elif now >= amount:
+                    now, main = now - amount, max(main - amount, -1)
+            assert (now, main) == (total + more, max(15 + more, least))
+
+
 def test_running_balances_do_not_depend_on_block_size(spark):
     folder = sample_dir("sf0.01")
     customers = load(spark, folder, "customers")
