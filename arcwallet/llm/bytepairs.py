@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwallet.llm.hashindex import HashIndex
-from arcwallet.llm.tables import file_text, map_batches, read_table
+from arcwallet.llm.tables import KEPT, file_text, map_batches, read_table, release_memory
 from arcwallet.llm.words import hash_spans, text_slices
 
 #: How texts are split into words before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that \\s knows and units are not cut at; where it meets a cut, the words around depend on each other.
 WIDE_SPACE = r"[^\S \t\n\x0b\f\r]"
-UNSURE = np.array([-1], np.int32)
-CACHE_WORDS = 300_000
-CACHE_UNITS = 1_000_000
+UNSURE = -1
+CACHE_WORDS = 250_000       # both caches take about 50 MB together when full
+CACHE_UNITS = 500_000
+LEARNED_TOGETHER = 20_000   # units, whose texts and words are Python objects meanwhile
 LONG_WORD = 64
 MERGED_TOGETHER = 8_000     # words of one query, which keeps the rows of all its rounds
 SLICE_TEXTS = 500
@@ -91,6 +93,43 @@ def unit_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _ranges(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of ids, one after another, and the bounds of each."""
+    upto = np.concatenate([[0], np.cumsum(count)])
+    return ids[np.repeat(begin - upto[:-1], count) + np.arange(upto[-1])], upto
+
+
+class Learned:
+    """Ids of up to ``most`` words or units met so far, found by the hashes of their bytes."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows = HashIndex()
+        self.begin, self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def look_up(self, hashes: np.ndarray, learn: Callable[[list[int]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and bounds for all hashes; ``learn`` gives ids and counts for the places of those not met before."""
+        row = self.rows.get(hashes)
+        new = np.flatnonzero(row < 0)
+        if len(new):
+            fresh, at = np.unique(hashes[new], return_index=True)
+            if self.rows.size and self.rows.size + len(fresh) > self.most:
+                self.clear()
+                return self.look_up(hashes, learn)
+            at = new[at]
+            for lo in range(0, len(at), LEARNED_TOGETHER):
+                ids, count = learn(at[lo:lo + LEARNED_TOGETHER].tolist())
+                self.rows.add(fresh[lo:lo + LEARNED_TOGETHER], np.arange(len(count)) + len(self.begin))
+                self.begin = np.concatenate([self.begin, (np.cumsum(count) - count + len(self.ids)).astype(np.int32)])
+                self.count = np.concatenate([self.count, count.astype(np.int32)])
+                self.ids = np.concatenate([self.ids, ids])
+            row[new] = self.rows.get(hashes[new])
+        return _ranges(self.ids, self.begin[row], self.count[row])
+
+
 class BytePairs:
     """One vocabulary in one Python process, with the words merged so far."""
 
@@ -99,57 +138,58 @@ class BytePairs:
         import regex
 
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in content.splitlines() if line.strip())}
-        merges = [(ranks[t[:i]], ranks[t[i:]], n) for t, n in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.letter = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.letter = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.find, self.wide_space = regex.compile(SPLIT).findall, regex.compile(WIDE_SPACE).search
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        first, second, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        merges = (x for t, n in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks for x in (ranks[t[:i]], ranks[t[i:]], n))
+        first, second, merged = np.fromiter(merges, np.int64).reshape(-1, 3).T
         self._table("merges", pair=first << 32 | second, merged=merged)
         self._table("tokens", token=np.array(list(ranks.values()), np.int32), letters=[t.hex() for t in ranks])
-        self.clear()
+        self.words, self.units = Learned(CACHE_WORDS), Learned(CACHE_UNITS)
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table({k: pa.array(v) for k, v in columns.items()}))
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def clear(self) -> None:
-        """Forget everything seen so far."""
-        self.words: dict[str, np.ndarray] = {}
-        self.units = HashIndex()            # hash of a unit's bytes -> its row
-        self.begin, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-
-    def _merge(self, words: list[str]) -> None:
-        """Learn the ids of new words, some thousands at a time, long ones by themselves."""
-        words = sorted(words, key=len)
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and how many each has; some thousands are merged at a time, long ones by themselves."""
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
         short = sum(len(w) <= LONG_WORD for w in words)
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for query, lo, hi in [*((MERGE_SQL, lo, min(lo + MERGED_TOGETHER, short)) for lo in range(0, short, MERGED_TOGETHER)),
                               *((MERGE_LONG_SQL, i, i + 1) for i in range(short, len(words)))]:
-            some = words[lo:hi]
-            data = "".join(some).encode()
-            sizes = np.array([len(w.encode()) for w in some], np.int64)
+            some = [words[i].encode() for i in order[lo:hi]]
+            data, sizes = b"".join(some), np.fromiter(map(len, some), np.int64, len(some))
             spot = np.arange(len(data))
             follower = np.where(spot + 1 < np.repeat(np.cumsum(sizes), sizes), spot + 1, -1)
             self._table("letters", word=np.repeat(np.arange(len(some)), sizes), spot=spot, follower=follower,
-                        token=self.letter[np.frombuffer(data, np.uint8)])
+                        token=self.letter[np.frombuffer(data, np.uint8)].astype(np.int64))
             out = self.db.sql(query).to_arrow_table()
-            count = np.bincount(out["word"].to_numpy(), minlength=len(some))
-            self.words.update(zip(some, np.split(out["token"].to_numpy().astype(np.int32), np.cumsum(count)[:-1]), strict=True))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.concatenate([self.words[w] for w in self.find(text)]) if text else np.zeros(0, np.int32)
-
-    def _learn(self, units: list[str]) -> None:
-        """Ids of units, -1 alone for those whose words depend on the text around them."""
-        if len(self.words) > CACHE_WORDS:
-            self.words = {}
-        split = [None if self.wide_space(u) else self.find(u) for u in units]
-        self._merge(list(set().union(*(s for s in split if s is not None)) - self.words.keys()))
-        found = [UNSURE if s is None else self.words[s[0]] if len(s) == 1 else np.concatenate([self.words[w] for w in s]) for s in split]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        self.begin = np.concatenate([self.begin, np.cumsum(count) - count + len(self.ids)])
-        self.count = np.concatenate([self.count, count])
-        self.ids = np.concatenate([self.ids, *found])
+            counts.append(np.bincount(out["word"].to_numpy(), minlength=len(some)))
+            ids.append(out["token"].to_numpy().astype(np.int32))
+        count = np.concatenate(counts)
+        back = np.argsort(order)
+        return _ranges(np.concatenate(ids), (np.cumsum(count) - count)[back], count[back])[0], count[back]
+
+    def _spell(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts, one after another, and how many each has."""
+        split = [self.find(t) for t in texts]
+        words = list(chain.from_iterable(split))
+        upto = np.concatenate([[0], np.cumsum([len(w.encode()) for w in words], dtype=np.int64)])
+        hashes = hash_spans(np.frombuffer("".join(words).encode(), np.uint8), upto[:-1], upto[1:])
+        ids, bounds = self.words.look_up(hashes, lambda at: self._merge([words[i] for i in at]))
+        return ids, np.diff(bounds[np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])])
+
+    def _learn(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units, UNSURE alone for those whose words depend on the text around them."""
+        sure = np.array([self.wide_space(u) is None for u in units])
+        ids, sizes = self._spell([u for u, s in zip(units, sure.tolist(), strict=True) if s])
+        count = np.ones(len(units), np.int64)
+        count[sure] = sizes
+        out = np.full(int(count.sum()), UNSURE, np.int32)
+        out[np.repeat(sure, count)] = ids
+        return out, count
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, one after another, and the range of each text.
@@ -159,31 +199,17 @@ class BytePairs:
         whole once it was met before.
         """
         cut = unit_cuts(data, offsets)
-        hashes = hash_spans(data, cut[:-1], cut[1:])
-        row = self.units.get(hashes)
-        new = np.flatnonzero(row < 0)
-        if len(new):
-            if self.units.size > CACHE_UNITS:
-                self.clear()
-                new = np.arange(len(hashes))
-            fresh, at = np.unique(hashes[new], return_index=True)
-            raw, at = data.tobytes(), new[at]
-            before = len(self.begin)
-            self._learn([raw[a:b].decode() for a, b in zip(cut[at].tolist(), cut[at + 1].tolist(), strict=True)])
-            self.units.add(fresh, np.arange(before, len(self.begin)))
-            row[new] = self.units.get(hashes[new])
-        count = self.count[row]
-        upto = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(self.begin[row] - upto[:-1], count) + np.arange(upto[-1])]
+        ids, upto = self.units.look_up(hash_spans(data, cut[:-1], cut[1:]),
+                                       lambda at: self._learn([data[cut[i]:cut[i + 1]].tobytes().decode() for i in at]))
         bounds = upto[np.searchsorted(cut, offsets)]
-        unsure = np.unique(np.searchsorted(bounds, np.flatnonzero(ids == UNSURE[0]), side="right") - 1)
+        unsure = np.unique(np.searchsorted(bounds, np.flatnonzero(ids == UNSURE), side="right") - 1)
         return self._whole(data, offsets, ids, bounds, unsure) if len(unsure) else (ids, bounds)
 
     def _whole(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode some texts again without cutting them into units."""
-        texts = {d: data[offsets[d]:offsets[d + 1]].tobytes().decode() for d in docs.tolist()}
-        self._merge(list(set().union(*map(self.find, texts.values())) - self.words.keys()))
-        parts = [self._ids(texts[d]) if d in texts else ids[bounds[d]:bounds[d + 1]] for d in range(len(bounds) - 1)]
+        own, count = self._spell([data[offsets[d]:offsets[d + 1]].tobytes().decode() for d in docs.tolist()])
+        again = dict(zip(docs.tolist(), np.split(own, np.cumsum(count)[:-1]), strict=True))
+        parts = [again[d] if d in again else ids[bounds[d]:bounds[d + 1]] for d in range(len(bounds) - 1)]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
@@ -195,15 +221,13 @@ class BytePairs:
         return out
 
 
-_KNOWN: dict[int, BytePairs] = {}
-
-
 def _pairs(content: str) -> BytePairs:
+    """The vocabulary of a rank file's content, kept with its words for the next tasks of the stage."""
     key = hash(content)
-    if key not in _KNOWN:
-        _KNOWN.clear()
-        _KNOWN[key] = BytePairs(content)
-    return _KNOWN[key]
+    found = KEPT.get("byte pairs")
+    if found is None or found[0] != key:
+        found = KEPT["byte pairs"] = key, BytePairs(content)
+    return found[1]
 
 
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
@@ -220,6 +244,8 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
                 ids, bounds = _pairs(content.value).encode(data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
                                                  ["doc_id", "ids"])
+                del ids, bounds
+                release_memory()        # what learning and merging took, which else adds up to the next slice's
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, ids array<int>")
 

@@ -132,6 +132,21 @@ def test_byte_pairs_equal_the_library(docs, rows):
         assert bytes(got[d].data) == (t or "").encode()
 
 
+def test_byte_pairs_bound_what_they_remember(rows):
+    ranks = file_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tables.drop_kept(1)
+    whole, small = bytepairs._pairs(ranks), bytepairs.BytePairs(ranks)
+    small.words, small.units = bytepairs.Learned(40), bytepairs.Learned(40)
+    for text in [*(t for _, t, *_ in rows if t), "\u00a0", "wide\u2003 space"]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, bounds = small.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == whole.encode(data, np.array([0, len(data)]))[0].tolist()
+        assert small.decode(ids, bounds) == [text.encode()]
+        assert small.units.rows.size <= max(40, len(text.split()) + 1)
+    tables.drop_kept(2)
+    assert bytepairs._pairs(ranks) is not whole
+
+
 def test_passages_equal_brute_force(docs, rows, empty):
     seen, want = set(), {}
     for d, t, *_ in sorted(rows, key=lambda r: r[0]):
