@@ -12,9 +12,10 @@ That joins large families of near copies by one link a member.  Pairs are then
 only formed between different groups, so no link between groups is missed and
 no family is expanded into all its pairs.
 
-Two cheap tests that no similar pair fails come before the exact comparison: a
-shared shingle must leave enough of both sets behind it, and short parity
-bitmaps of the sets must not differ in more places than similar sets can.
+Two cheap tests that no similar pair fails come before the exact comparison: the
+prefixes must share as many shingles as what lies behind them cannot make up
+for, and short parity bitmaps of the sets must not differ in more places than
+similar sets can.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcwallet.functions.joins import broadcast_bounded
@@ -40,9 +41,7 @@ LONGEST = 4             # largest number of matches asked for
 KEPT = 5                # bytes kept of each shingle hash while two sets are compared
 NAMED_AT_ONCE = 4_000_000   # doc_ids or set names, of 8 bytes each, that are broadcast to pick out their rows; more are joined
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
-BITMAP = [f"bits{k}" for k in range(8)]     # 64 bits each
-#: Any two sets of more shingles may differ in half of these bits, so the short bitmaps cannot tell them apart.
-BITMAP_TELLS = 2 * 64 * len(BITMAP)
+MOST_COUNTED = 16       # shared shingles asked of the prefixes of a pair; more would rule out few further pairs
 
 
 def raw_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,18 +81,6 @@ def set_names(bounds: np.ndarray, h: np.ndarray) -> np.ndarray:
     return mix(np.diff(total) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def parity_bitmaps(bounds: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """Per set, whether an odd number of its shingles falls on each bit, as 64-bit numbers.
-
-    A shingle in only one of two sets changes one bit, so bitmaps differ in no
-    more places than sets do.
-    """
-    sets, bits = len(bounds) - 1, 64 * len(BITMAP)
-    at = np.repeat(np.arange(sets), np.diff(bounds)) * bits + (h % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(at, minlength=sets * bits).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(sets, bits), axis=1).view(np.int64)
-
-
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of common shingles, sorted, and how common each is on a scale of 1 to 255.
 
@@ -228,7 +215,11 @@ def _widened(rows: np.ndarray) -> np.ndarray:
 
 
 def long_bitmap(h: np.ndarray) -> bytes:
-    """Parity bitmap as ``parity_bitmaps``, with about a bit for each shingle: sharp for long texts too."""
+    """Whether an odd number of shingles falls on each bit, with about a bit for each shingle.
+
+    A shingle in only one of two sets changes one bit, so bitmaps differ in no
+    more places than sets do.
+    """
     bits = 1 << max(9, int(len(h)).bit_length())
     return np.packbits(np.bincount((h % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
@@ -302,10 +293,19 @@ def _enough_left(size_a: str, place_a: str, size_b: str, place_b: str, matches:
     return f"least({size_a} - {place_a}, {size_b} - {place_b}) >= ceil(3 * ({size_a} + {size_b}) / 7) - {matches} + 1"
 
 
+def _due_in_prefixes(x: str, y: str) -> str:
+    """How many shingles similar sets share at least within both prefixes, counted up to MOST_COUNTED.
+
+    All that they share behind the prefixes fits into the longer of the two rests.
+    """
+    rests = ", ".join(f"ceil(3 * {side}.size / 4) - {side}.matches" for side in (x, y))
+    return f"least({MOST_COUNTED}, ceil(3 * ({x}.size + {y}.size) / 7) - greatest({rests}, 0))"
+
+
 def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
     """Links that connect every two sets joined by a chain of similar sets."""
     shared = shared_entries(texts, common)
-    first = written(names.groupBy("name").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in BITMAP)), "sets-named")
+    first = written(names.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "sets-named")
     hubs = (shared.where("name != hub").where(_enough_left("size", "place", "hub_size", "hub_place", "1")).groupBy("name", "hub").agg(F.count("*").alias("n"))
             .groupBy("name").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))      # the hub met most often
             .select(F.col("name").alias("a"), F.col("hub").alias("b")))      # a hub's set stays, its many partners come
@@ -316,22 +316,18 @@ def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
                 .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub", "left")
                 .withColumn("label", F.coalesce("label", "name")).withColumn("hub_label", F.coalesce("hub_label", "hub")).drop("hub"), "labelled")
     # A shingle's hub shows whether it is shared across groups.  The group met most often is compared as a
-    # whole; only groups met twice or more need counting for that, else the hub's will do.
+    # whole; if none is met twice, the hub's will do.  Entries move once, and both sides of the join start from there.
     mixed = written(e.where("label != hub_label").select("h").distinct(), "mixed-shingles")
-    e = written(e.join(broadcast_bounded(mixed, NAMED_AT_ONCE), "h", "left_semi"), "mixed-entries")
-    main = written(e.groupBy("h", "label").agg(F.count("*").alias("n")).where("n > 1")
-                   .groupBy("h").agg(F.max_by("label", F.struct("n", "label")).alias("main")), "main-groups")
-    e = (e.join(broadcast_bounded(main, NAMED_AT_ONCE), "h", "left").withColumn("other", F.col("label") != F.coalesce("main", "hub_label"))
-         .drop("main", "hub_label"))
-    tells = F.col("size") <= BITMAP_TELLS
-    mixed = written(e.where(tells).join(first.drop("doc_id"), "name").unionByName(e.where(~tells), allowMissingColumns=True), "mixed")
-    x, y = mixed.where("other").alias("x"), mixed.alias("y")
-    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in BITMAP)
+    mixed = (e.join(broadcast_bounded(mixed, NAMED_AT_ONCE), "h", "left_semi").repartition("h")
+             .withColumn("n", F.count("*").over(Window.partitionBy("h", "label")))
+             .withColumn("main", F.max(F.struct("n", "label")).over(Window.partitionBy("h")))
+             .withColumn("other", F.expr("label != if(main.n > 1, main.label, hub_label)")).drop("n", "main", "hub_label"))
+    x, y, due = mixed.where("other").alias("x"), mixed.alias("y"), _due_in_prefixes("x", "y")
     met = x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (not y.other or x.name < y.name)
-        and {_enough_left("x.size", "x.place", "y.size", "y.place", "least(x.matches, y.matches)")}
-        and coalesce(7 * ({differ}) <= x.size + y.size, true)"""))
+        and 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size)
+        and {_enough_left("x.size", "x.place", "y.size", "y.place", due)}"""))
     pairs = (met.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("m")).where("n >= m").select("a", "b"))
+             .agg(F.count("*").alias("n"), F.min(F.expr(due)).alias("due")).where("n >= due").select("a", "b"))
     return links.unionAll(verified(pairs, texts, first, common))
 
 
@@ -349,12 +345,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(1)):
                 bounds, h = shingle_sets(data, offsets, *common.value)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), pa.array(set_names(bounds, h)),
-                                                  *(pa.array(c) for c in parity_bitmaps(bounds, h).T.copy())],
-                                                 ["doc_id", "n_shingles", "name", *BITMAP])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.array(np.diff(bounds)), pa.array(set_names(bounds, h))],
+                                                 ["doc_id", "n_shingles", "name"])
 
-    fields = ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "name", *BITMAP])
-    names = written(map_batches(texts, run, fields), "set-names")
+    names = written(map_batches(texts, run, "doc_id long, n_shingles long, name long"), "set-names")
     full = names.where("n_shingles > 0")
     labels = written(full.groupBy("name").agg(F.min("doc_id").alias("least"))
                      .join(components(link_sets(texts, full, common)).withColumnRenamed("node", "name"), "name", "left")

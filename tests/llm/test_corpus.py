@@ -180,6 +180,33 @@ def test_similar_groups_equal_brute_force(docs, rows, empty):
     assert similar.group_similar(empty).count() == 0
 
 
+def test_a_shared_passage_alone_is_not_compared(spark, monkeypatch):
+    """Made-up long texts: six share a short passage only, the others are pairs on both sides of the limit."""
+    rng, compared, verified = np.random.default_rng(8), [], similar.verified
+
+    def words(n):
+        return rng.integers(0, 10**9, n).astype(str).tolist()
+    passage = words(40)
+    texts = [words(480) + passage + words(480) for _ in range(6)]
+    for changed in range(90, 170, 8):     # 1000 words each; sets are similar up to 138 changed words
+        base = words(1000)
+        texts += [base, base[:1000 - changed] + words(changed)]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    want = {i: i for i in range(len(texts))}
+    for i in range(6, len(texts), 2):
+        if 100 * len(sets[i] & sets[i + 1]) >= 75 * len(sets[i] | sets[i + 1]):
+            want[i + 1] = i
+    assert 3 < len(texts) - len(set(want.values())) < 10
+
+    def watched(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs.where("false") if len(compared) == 1 else pairs, *rest)      # leaves all to the comparison between groups
+    monkeypatch.setattr(similar, "verified", watched)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.group_similar(docs).collect()} == want
+    assert compared[1] <= 10
+
+
 def test_prefix_entries_travel_in_few_bytes():
     rng, sets = np.random.default_rng(5), np.repeat(np.arange(500), 2)
     entries = np.zeros(len(sets), similar._ENTRY)
