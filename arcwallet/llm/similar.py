@@ -42,6 +42,10 @@ KEPT = 5                # bytes kept of each shingle hash while two sets are com
 NAMED_AT_ONCE = 4_000_000   # doc_ids or set names, of 8 bytes each, that are broadcast to pick out their rows; more are joined
 VERIFY_COST = 20.0      # of comparing two sets, in prefix entries
 MOST_COUNTED = 16       # shared shingles asked of the prefixes of a pair; more would rule out few further pairs
+#: Summed sizes of a pair for each shared shingle asked beyond the first.  Each
+#: lets in matches one place further back.  In short sets these soon reach what
+#: all members of a family have in common, and every two of them would meet there.
+SIZES_PER_MATCH = 200
 
 
 def raw_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -294,12 +298,24 @@ def _enough_left(size_a: str, place_a: str, size_b: str, place_b: str, matches:
 
 
 def _due_in_prefixes(x: str, y: str) -> str:
-    """How many shingles similar sets share at least within both prefixes, counted up to MOST_COUNTED.
+    """How many shingles similar sets share at least within both prefixes, counted up to MOST_COUNTED, in short sets to fewer.
 
     All that they share behind the prefixes fits into the longer of the two rests.
     """
     rests = ", ".join(f"ceil(3 * {side}.size / 4) - {side}.matches" for side in (x, y))
-    return f"least({MOST_COUNTED}, ceil(3 * ({x}.size + {y}.size) / 7) - greatest({rests}, 0))"
+    return f"least({MOST_COUNTED}, 1 + ({x}.size + {y}.size) div {SIZES_PER_MATCH}, ceil(3 * ({x}.size + {y}.size) / 7) - greatest({rests}, 0))"
+
+
+def matches_across_groups(mixed: DataFrame) -> DataFrame:
+    """Pairs x, y of entries with one shingle, from sets of different groups whose sizes and places allow them to be similar.
+
+    ``due`` is the number of such matches that a similar pair has at least.
+    """
+    x, y, due = mixed.where("other").alias("x"), mixed.alias("y"), _due_in_prefixes("x", "y")
+    return x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (not y.other or x.name < y.name)
+        and 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size)
+        and {_enough_left("x.size", "x.place", "y.size", "y.place", due)}""")).select(
+            F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"), F.expr(due).alias("due"))
 
 
 def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
@@ -322,12 +338,7 @@ def link_sets(texts: DataFrame, names: DataFrame, common) -> DataFrame:
              .withColumn("n", F.count("*").over(Window.partitionBy("h", "label")))
              .withColumn("main", F.max(F.struct("n", "label")).over(Window.partitionBy("h")))
              .withColumn("other", F.expr("label != if(main.n > 1, main.label, hub_label)")).drop("n", "main", "hub_label"))
-    x, y, due = mixed.where("other").alias("x"), mixed.alias("y"), _due_in_prefixes("x", "y")
-    met = x.join(y, F.expr(f"""x.h = y.h and x.label != y.label and (not y.other or x.name < y.name)
-        and 4 * least(x.size, y.size) >= 3 * greatest(x.size, y.size)
-        and {_enough_left("x.size", "x.place", "y.size", "y.place", due)}"""))
-    pairs = (met.groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(F.expr(due)).alias("due")).where("n >= due").select("a", "b"))
+    pairs = matches_across_groups(mixed).groupBy("a", "b").agg(F.count("*").alias("n"), F.min("due").alias("due")).where("n >= due").select("a", "b")
     return links.unionAll(verified(pairs, texts, first, common))
 
 

@@ -207,6 +207,26 @@ def test_a_shared_passage_alone_is_not_compared(spark, monkeypatch):
     assert compared[1] <= 10
 
 
+def test_a_family_does_not_meet_in_all_its_pairs(spark, monkeypatch):
+    """Made-up family: 80 texts with one to three changed words, and 80 with so many that they are similar to none."""
+    rng, met, matches = np.random.default_rng(4), [], similar.matches_across_groups
+    base, texts = rng.integers(0, 10**9, 150).astype(str), []
+    for i in range(160):
+        text, changed = base.copy(), (1 if i < 80 else 6) + i % 3
+        text[rng.choice(30, changed, replace=False) * 5] = rng.integers(0, 10**9, changed).astype(str)
+        texts.append(text.tolist())
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    assert not any(100 * len(a & b) >= 75 * len(a | b) for i, a in enumerate(sets[80:], 80) for b in sets[:i])
+
+    def watched(mixed):
+        met.append(matches(mixed).count())
+        return matches(mixed)
+    monkeypatch.setattr(similar, "matches_across_groups", watched)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.group_similar(docs).collect()} == {i: 0 if i < 80 else i for i in range(160)}
+    assert met[0] <= 10 * len(texts)
+
+
 def test_prefix_entries_travel_in_few_bytes():
     rng, sets = np.random.default_rng(5), np.repeat(np.arange(500), 2)
     entries = np.zeros(len(sets), similar._ENTRY)
